@@ -124,7 +124,7 @@ def parse_account_tsv(lines: DataFrame, keep: tuple[str, ...] = ("path", "offset
     exactly 14 fields and a first field that, without surrounding spaces, is
     ASCII digits within the signed 64-bit range.
     """
-    text = F.regexp_replace(F.col("line"), "^﻿", "")
+    text = F.regexp_replace(F.col("line"), "^\ufeff", "")
     f = F.split(text, "\t", -1)
     inner = strict_int(F.trim(F.get(f, 0)), bits=64, allow_plus=False)
     inner = F.when(F.trim(F.get(f, 0)).rlike("^[0-9]+$"), inner)

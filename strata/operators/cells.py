@@ -69,6 +69,8 @@ def retain_versions(cells: DataFrame, max_versions: Mapping[str, int] | None = N
                     default: int = 1) -> DataFrame:
     """Keep the newest N versions of each column, N set per family.
 
+    Columns other than the cell's own are carried along unchanged.
+
     Filters first on the largest N (a constant, so Spark limits each window
     group before sorting it whole), then on each family's own N.
     """
@@ -79,8 +81,9 @@ def retain_versions(cells: DataFrame, max_versions: Mapping[str, int] | None = N
     limit = F.lit(default)
     for fam, n in sorted(limits.items()):
         limit = F.when(F.col("family") == F.lit(fam), F.lit(n)).otherwise(limit)
+    extra = [c for c in cells.columns if c not in CELL_COLUMNS]
     return ranked.where(F.col("_rank") <= limit).drop("_rank").dropDuplicates(CELL) \
-        .select(*CELL_COLUMNS)
+        .select(*CELL_COLUMNS, *extra)
 
 
 def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:

@@ -70,6 +70,13 @@ WHERE word <> ''
 GROUP BY word
 """
 
+WORD_TOTALS_SQL = """
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(string_split(line, ' ')) AS word FROM doc_lines)
+WHERE word <> ''
+GROUP BY word
+"""
+
 COMMA_WORD_COUNT_SQL = """
 SELECT word, count(*)::BIGINT AS count
 FROM (SELECT unnest(string_split(line, ',')) AS word FROM doc_lines)

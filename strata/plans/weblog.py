@@ -154,3 +154,7 @@ HEAVY_CLIENT_IPS_SQL = PARSED_CTE + """
 SELECT ip, hits, hits / (SELECT count(*) FROM req)::DOUBLE AS share FROM h
 WHERE hits > 0.05 * (SELECT count(*) FROM req)
 """
+
+DISTINCT_RECORDS_SQL = PARSED_CTE + """
+SELECT DISTINCT path, "offset", ip, date, method, url, status FROM recs
+"""

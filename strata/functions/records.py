@@ -19,8 +19,6 @@ ACCESS_LOG_PATTERN = (
     r'^(\d{1,3}(?:\.\d{1,3}){3}) \S+ \S+ \[([^\s\]]+) ([+-]\d{4})\] '
     r'"([^\s"]+) ([^\s"]+)[^"]*" (\S+)'
 )
-# The same pattern followed by the response-size field.
-ACCESS_LOG_WITH_BYTES_PATTERN = ACCESS_LOG_PATTERN + r' (\S+)'
 
 # English month names as written in log dates, full and three-letter forms.
 MONTHS = {
@@ -32,31 +30,48 @@ MONTHS = {
 }
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (),
+                     with_rest: bool = False) -> DataFrame:
     """Log lines -> ``(*keep, ip, date, method, url, status)`` for lines that match.
 
     ``date`` stays the text between ``[`` and the zone; ``status`` is an int,
     null when the field is not an integer. Lines that do not match (junk, a
-    request of ``"-"``) are dropped.
+    request of ``"-"``) are dropped. With ``with_rest``, ``rest`` holds the
+    text of the line after the status field.
+
+    The pattern runs once per line: it rewrites the matched prefix into a
+    tab-framed, space-joined list of the groups. None of the groups can
+    contain a blank, so splitting that list gives them back exactly, and a
+    line that does not match is left unchanged (a matching line starts with
+    a digit, its rewrite with a tab).
     """
     line = F.col(line_col)
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(line, ACCESS_LOG_PATTERN, i)
-
+    marked = F.regexp_replace(line, ACCESS_LOG_PATTERN, "\t$1 $2 $4 $5 $6\t")
+    head = F.split(F.col("_marked"), "\t", 3)
+    groups = F.split(F.get(head, 1), " ", -1)
+    rest = [F.get(head, 2).alias("rest")] if with_rest else []
     return (
-        lines.where(line.rlike(ACCESS_LOG_PATTERN))
+        lines.select(*keep, marked.alias("_marked"), line.alias("_line"))
+        .where(F.col("_marked") != F.col("_line"))
         .select(
             *keep,
-            g(1).alias("ip"),
-            g(2).alias("date"),
-            g(4).alias("method"),
-            g(5).alias("url"),
-            strict_int(g(6), bits=32).alias("status"),
+            F.get(groups, 0).alias("ip"),
+            F.get(groups, 1).alias("date"),
+            F.get(groups, 2).alias("method"),
+            F.get(groups, 3).alias("url"),
+            strict_int(F.get(groups, 4), bits=32).alias("status"),
+            *rest,
         )
     )
 
 
+def response_bytes(rest: Column | str) -> Column:
+    """The integer field right after the status (the text after it starts with one
+    space); null when it is ``-``, missing or not an integer."""
+    r = F.col(rest) if isinstance(rest, str) else rest
+    return strict_int(F.regexp_extract(r, r"^ (\S+)", 1), bits=64)
+
+
 def log_day(date_text: Column | str) -> Column:
     """Calendar date of a log date ``dd/Month/yyyy:HH:mm:ss`` (month full or short)."""
     d = F.col(date_text) if isinstance(date_text, str) else date_text

@@ -69,7 +69,12 @@ def document_frequency(lines: DataFrame, doc_col: str = "path", col: str = "line
 
 
 def approx_distinct_words(lines: DataFrame, col: str = "line", sep: str = " ",
-                          rsd: float = 0.005) -> DataFrame:
-    """One row ``distinct_words``: HyperLogLog++ estimate of the number of distinct tokens."""
+                          lg_k: int = 16) -> DataFrame:
+    """One row ``distinct_words``: HyperLogLog estimate of the number of distinct tokens.
+
+    Each task folds its tokens into a fixed-size sketch (2^lg_k registers,
+    about 1.04 / 2^(lg_k/2) relative standard error: 0.4% for the default),
+    and only the sketches are shuffled and merged.
+    """
     return explode_tokens(lines, col, sep).agg(
-        F.approx_count_distinct("word", rsd=rsd).cast("double").alias("distinct_words"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("distinct_words"))

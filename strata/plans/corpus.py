@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import base_name, byte_length_bucket, initial_bucket, split_fields
 from strata.operators import text as T
 from strata.operators.ordering import global_position, top_k_with_ties
-from strata.plans.common import stage, table, work_dir
+from strata.plans.common import spread, stage, table, work_dir
 from strata.sources.sinks import read_text, split_first, split_last, text_sink
 
 # Size limit for small files: a file is merged only when strictly smaller.
@@ -51,13 +51,13 @@ def read_word_counts(spark: SparkSession, path: str, with_bucket: bool = True) -
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over every corpus line, bucketed by initial, written as text."""
-    lines = table(spark, root, "doc_lines", ["line"])
+    lines = spread(table(spark, root, "doc_lines", ["line"]))
     return run_word_count(spark, lines, work_dir(spark, "word_count"))
 
 
 def comma_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Counts of comma-separated pieces (blanks kept inside pieces), written as text."""
-    lines = table(spark, root, "doc_lines", ["line"])
+    lines = spread(table(spark, root, "doc_lines", ["line"]))
     return run_word_count(spark, lines, work_dir(spark, "comma_word_count"), sep=",",
                           with_bucket=False)
 
@@ -87,7 +87,7 @@ GROUP BY word
 
 def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words with their rank; ties at the boundary included."""
-    counts = T.word_count(table(spark, root, "doc_lines", ["line"]))
+    counts = T.word_count(spread(table(spark, root, "doc_lines", ["line"])))
     return top_k_with_ties(counts, "count", k).select("word", "count", "rank")
 
 
@@ -104,7 +104,7 @@ WHERE rank <= 100
 
 def document_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per word: number of distinct files holding it and its total occurrences."""
-    return T.document_frequency(table(spark, root, "doc_lines", ["path", "line"]))
+    return T.document_frequency(spread(table(spark, root, "doc_lines", ["path", "line"])))
 
 
 DOCUMENT_FREQUENCY_SQL = """
@@ -117,14 +117,14 @@ GROUP BY word
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct words (HyperLogLog++, about 0.5% standard error)."""
-    return T.approx_distinct_words(table(spark, root, "doc_lines", ["line"]))
+    return T.approx_distinct_words(spread(table(spark, root, "doc_lines", ["line"])))
 
 
 # -------------------------------------------------------------- token listings
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per token with the path and offset of its line and its 1-based position."""
-    return T.tokenize(table(spark, root, "doc_lines", ["path", "offset", "line"]))
+    return T.tokenize(spread(table(spark, root, "doc_lines", ["path", "offset", "line"])))
 
 
 TOKENIZE_LINES_SQL = """
@@ -214,7 +214,7 @@ SELECT path, "offset", f[1] AS first, f[2] AS second FROM t WHERE len(f) = 2
 
 def inverted_index(spark: SparkSession, root: str) -> DataFrame:
     """``(word, path, n)``: occurrences of each word in each file."""
-    return T.inverted_index(table(spark, root, "doc_lines", ["path", "line"]))
+    return T.inverted_index(spread(table(spark, root, "doc_lines", ["path", "line"])))
 
 
 INVERTED_INDEX_SQL = """
@@ -227,7 +227,7 @@ GROUP BY word, path
 
 def inverted_index_packed(spark: SparkSession, root: str) -> DataFrame:
     """``(word, postings)`` with ``name--`` once per occurrence, written as text."""
-    packed = T.inverted_index_packed(table(spark, root, "doc_lines", ["path", "line"]))
+    packed = T.inverted_index_packed(spread(table(spark, root, "doc_lines", ["path", "line"])))
     out = work_dir(spark, "inverted_index_packed")
     text_sink(packed, out, ["word", "postings"])
     raw = read_text(spark, out)

@@ -12,30 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.records import (ACCESS_LOG_WITH_BYTES_PATTERN, log_day,
-                                      parse_access_log)
-from strata.functions.text import strict_int
+from strata.functions.records import log_day, parse_access_log, response_bytes
 from strata.operators.aggregates import approx_percentiles
 from strata.operators.ordering import top_k_with_ties
-from strata.plans.common import stage, table, work_dir
+from strata.plans.common import spread, table, work_dir
 
 
-def parsed_log(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def parsed_log(spark: SparkSession, root: str, keep: tuple[str, ...] = (),
+               spread_keys: tuple[str, ...] | None = None) -> DataFrame:
     """Parsed records ``(*keep, ip, date, method, url, status)``, repeats kept."""
-    lines = table(spark, root, "access_log", sorted({"line", *keep}))
+    lines = spread(table(spark, root, "access_log", sorted({"line", *keep})), spread_keys)
     return parse_access_log(lines, keep=keep)
 
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
     """Parsed records with ``day``, one per distinct (path, offset)."""
-    recs = parsed_log(spark, root, keep=("path", "offset"))
+    recs = parsed_log(spark, root, keep=("path", "offset"), spread_keys=("path", "offset"))
     return recs.dropDuplicates(["path", "offset"]).withColumn("day", log_day("date"))
 
 
 def run_access_log_to_parquet(lines: DataFrame, output: str) -> DataFrame:
     """Parse log lines and write ``(ip, date, method, url, status)`` Parquet,
     replacing earlier output. Returns the records read back."""
-    parse_access_log(lines).write.mode("overwrite").parquet(output)
+    parse_access_log(spread(lines)).write.mode("overwrite").parquet(output)
     return lines.sparkSession.read.parquet(output)
 
 
@@ -69,18 +68,26 @@ def status_counts_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heavy_client_ips(spark: SparkSession, root: str, share: float = 0.05) -> DataFrame:
-    """Client addresses making more than ``share`` of all requests."""
-    recs = requests(spark, root)
-    total = recs.agg(F.count(F.lit(1))).scalar()
-    per_ip = recs.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
+    """Client addresses making more than ``share`` of all requests.
+
+    The total is summed from the per-address counts, so both read the same
+    shuffle output instead of parsing the log twice.
+    """
+    per_ip = requests(spark, root).groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
+    total = per_ip.agg(F.sum("hits")).scalar()
     return per_ip.where(F.col("hits") > F.lit(share) * total) \
         .select("ip", "hits", (F.col("hits") / total).cast("double").alias("share"))
 
 
-def approx_unique_ips_per_day(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct client addresses per day (HyperLogLog++, about 1% error)."""
+def approx_unique_ips_per_day(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct client addresses per day.
+
+    One HyperLogLog sketch per day (2^lg_k registers, about 0.8% relative
+    standard error); sketches are merged across tasks, so a busy day costs
+    one fixed-size sketch per task, not its list of addresses.
+    """
     return requests(spark, root).groupBy("day").agg(
-        F.approx_count_distinct("ip", rsd=0.01).cast("double").alias("unique_ips"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("double").alias("unique_ips"))
 
 
 def approx_top_urls(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
@@ -89,9 +96,8 @@ def approx_top_urls(spark: SparkSession, root: str, share: float = 0.01) -> Data
     Counts are combined per task before the shuffle, so the exact count is
     as cheap as a sketch here and the reported hits carry no error.
     """
-    recs = requests(spark, root)
-    total = recs.agg(F.count(F.lit(1))).scalar()
-    per_url = recs.groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
+    per_url = requests(spark, root).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
+    total = per_url.agg(F.sum("hits")).scalar()
     return per_url.where(F.col("hits") > F.lit(share) * total) \
         .select("url", F.col("hits").cast("double").alias("hits"))
 
@@ -103,11 +109,10 @@ def approx_response_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _requests_with_bytes(spark: SparkSession, root: str) -> DataFrame:
-    lines = table(spark, root, "access_log", ["path", "offset", "line"])
-    size_text = F.regexp_extract("line", ACCESS_LOG_WITH_BYTES_PATTERN, 7)
-    recs = parse_access_log(lines.withColumn("_size", size_text), keep=("path", "offset", "_size"))
+    lines = spread(table(spark, root, "access_log", ["path", "offset", "line"]), ("path", "offset"))
+    recs = parse_access_log(lines, keep=("path", "offset"), with_rest=True)
     return recs.dropDuplicates(["path", "offset"]) \
-        .withColumn("bytes", strict_int("_size", bits=64)).drop("_size")
+        .withColumn("bytes", response_bytes("rest")).drop("rest")
 
 
 # Parsed records as DuckDB sees them; shared by the reference queries below.

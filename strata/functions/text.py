@@ -16,12 +16,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def tokens(line: Column | str, sep: str = " ") -> Column:
-    """Array of the non-empty pieces of ``line`` split at every ``sep``.
+def tokens(line: Column | str, sep: str = " ", keep_empty: bool = False) -> Column:
+    """Array of the pieces of ``line`` split at every ``sep``.
 
     Case, punctuation and every other character stay inside the tokens, so
-    ``Word``, ``word`` and ``word,`` are three different tokens.
+    ``Word``, ``word`` and ``word,`` are three different tokens. Empty
+    pieces are dropped unless ``keep_empty``, which keeps leading and inner
+    empty pieces like :func:`split_fields`.
     """
+    if keep_empty:
+        return split_fields(line, re.escape(sep))
     pieces = F.split(_col(line), re.escape(sep), -1)
     return F.filter(pieces, lambda t: t != F.lit(""))
 
@@ -30,10 +34,14 @@ def split_fields(line: Column | str, sep_regex: str) -> Column:
     """Fields of ``line`` split at ``sep_regex``, trailing empty fields dropped.
 
     Leading and inner empty fields are kept: with ``sep_regex=","`` the line
-    ``a,,b,,`` gives ``["a", "", "b"]`` and an empty line gives ``[""]``.
+    ``a,,b,,`` gives ``["a", "", "b"]``, an empty line gives ``[""]`` and a
+    line of separators only, such as ``,,``, gives no fields.
     """
-    stripped = F.regexp_replace(_col(line), f"(?:{sep_regex})+$", "")
-    return F.split(stripped, sep_regex, -1)
+    text = _col(line)
+    stripped = F.regexp_replace(text, f"(?:{sep_regex})+$", "")
+    only_separators = (stripped == F.lit("")) & (text != F.lit(""))
+    return F.when(only_separators, F.array().cast("array<string>")) \
+        .otherwise(F.split(stripped, sep_regex, -1))
 
 
 def base_name(path: Column | str) -> Column:

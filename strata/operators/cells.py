@@ -23,8 +23,12 @@ DEFAULT_MAX_VERSIONS = {"info": 3, "nature": 3, "social": 3, "data": 1}
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
-    """One row per (column, version)."""
-    return cells.dropDuplicates(CELL)
+    """One row per (column, version).
+
+    Rows sharing column and version are copies of one cell, so ``distinct``
+    over the whole row removes them with a hash aggregation.
+    """
+    return cells.distinct()
 
 
 def current_values(cells: DataFrame) -> DataFrame:
@@ -82,7 +86,9 @@ def retain_versions(cells: DataFrame, max_versions: Mapping[str, int] | None = N
     for fam, n in sorted(limits.items()):
         limit = F.when(F.col("family") == F.lit(fam), F.lit(n)).otherwise(limit)
     extra = [c for c in cells.columns if c not in CELL_COLUMNS]
-    return ranked.where(F.col("_rank") <= limit).drop("_rank").dropDuplicates(CELL) \
+    # Copies of a cell share their rank; they are equal rows, removed by distinct
+    # within the partitioning the window already established.
+    return ranked.where(F.col("_rank") <= limit).drop("_rank").distinct() \
         .select(*CELL_COLUMNS, *extra)
 
 

@@ -89,16 +89,17 @@ def daily_live_counts(target: DataFrame, changes: DataFrame) -> DataFrame:
     of every day it changes; a key contributes +1 or -1 on the days its
     liveness flips. Day totals are summed over a spine of all days.
     """
-    ch = changes.where(F.col("account_id").isNotNull()) \
-        .select("account_id", "change_seq", "op", utc_date("changed_at").alias("day"))
+    ch = changes.where(F.col("account_id").isNotNull()).select(
+        "account_id", "change_seq", (F.col("op") == F.lit("upsert")).cast("int").alias("live"),
+        utc_date("changed_at").alias("day"))
+    # Fixed-width aggregation buffers keep this a hash aggregation.
     per_day = ch.groupBy("account_id", "day").agg(
-        F.max_by("op", "change_seq").alias("op"), F.max("change_seq").alias("seq"))
+        F.max_by("live", "change_seq").alias("live"), F.max("change_seq").alias("seq"))
     start = target.select("account_id", F.lit(True).alias("_start_live"))
     keyed = per_day.join(start, "account_id", "left")
     by_key = Window.partitionBy("account_id").orderBy("day")
-    decided = keyed.withColumn(
-        "_op", F.max_by("op", "seq").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
-    live = decided.withColumn("_live", (F.col("_op") == F.lit("upsert")).cast("int"))
+    live = keyed.withColumn(
+        "_live", F.max_by("live", "seq").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
     prev = F.coalesce(F.lag("_live").over(by_key),
                       F.coalesce(F.col("_start_live"), F.lit(False)).cast("int"))
     deltas = live.select("day", (F.col("_live") - prev).alias("delta")) \

@@ -26,9 +26,15 @@ def parsed_log(spark: SparkSession, root: str, keep: tuple[str, ...] = (),
 
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed records with ``day``, one per distinct (path, offset)."""
+    """Parsed records with ``day``, one per distinct (path, offset).
+
+    Rows sharing (path, offset) are copies of one delivered line, so their
+    parsed records are equal and a plain ``distinct`` removes them: a hash
+    aggregation on the same keys the input was spread on, with no sort and
+    no further shuffle.
+    """
     recs = parsed_log(spark, root, keep=("path", "offset"), spread_keys=("path", "offset"))
-    return recs.dropDuplicates(["path", "offset"]).withColumn("day", log_day("date"))
+    return recs.distinct().withColumn("day", log_day("date"))
 
 
 def run_access_log_to_parquet(lines: DataFrame, output: str) -> DataFrame:
@@ -111,8 +117,7 @@ def approx_response_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def _requests_with_bytes(spark: SparkSession, root: str) -> DataFrame:
     lines = spread(table(spark, root, "access_log", ["path", "offset", "line"]), ("path", "offset"))
     recs = parse_access_log(lines, keep=("path", "offset"), with_rest=True)
-    return recs.dropDuplicates(["path", "offset"]) \
-        .withColumn("bytes", response_bytes("rest")).drop("rest")
+    return recs.distinct().withColumn("bytes", response_bytes("rest")).drop("rest")
 
 
 # Parsed records as DuckDB sees them; shared by the reference queries below.

@@ -19,12 +19,12 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import build_session
-from strata.sources.text import text_lines
+from strata.sources.text import text_scan_with_file
 
 
 def _lines(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "text":
-        return text_lines(spark, path)
+        return text_scan_with_file(spark, path)
     return spark.read.parquet(path)
 
 

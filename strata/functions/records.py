@@ -162,14 +162,70 @@ def parse_school(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     from rows with at least two fields and ``students(path, offset,
     student_id, name, class_id)`` from rows with at least three.
     """
-    from strata.functions.text import base_name
-
-    f = split_fields(F.col("line"), ",")
-    is_class = base_name("path").contains("class")
-    routed = lines.select("path", "offset", is_class.alias("is_class"), f.alias("f"))
-    classes = routed.where(F.col("is_class") & (F.size("f") >= 2)).select(
+    class_rows, student_rows = route_by_file(lines, "class")
+    cf = class_rows.select("path", "offset", split_fields(F.col("line"), ",").alias("f"))
+    sf = student_rows.select("path", "offset", split_fields(F.col("line"), ",").alias("f"))
+    classes = cf.where(F.size("f") >= 2).select(
         "path", "offset", F.get("f", 0).alias("class_id"), F.get("f", 1).alias("class_name"))
-    students = routed.where(~F.col("is_class") & (F.size("f") >= 3)).select(
+    students = sf.where(F.size("f") >= 3).select(
         "path", "offset", F.get("f", 0).alias("student_id"), F.get("f", 1).alias("name"),
         F.get("f", 2).alias("class_id"))
     return classes, students
+
+
+def filter_field_count(lines: DataFrame, sep_regex: str, n: int, col: str = "line") -> DataFrame:
+    """Lines with exactly ``n`` fields when split at ``sep_regex`` (trailing empty
+    fields dropped, a leading separator making an empty first field); other
+    lines are dropped silently. Adds the array column ``fields``."""
+    return lines.withColumn("fields", split_fields(F.col(col), sep_regex)) \
+        .where(F.size("fields") == F.lit(n))
+
+
+def parse_delimited(lines: DataFrame, sep_regex: str, schema: str, on_error: str = "fail",
+                    col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines -> typed positional fields per ``schema`` (a DDL string such as
+    ``"id bigint, name string"``).
+
+    Fields are taken by position; extra fields are ignored; empty trailing
+    fields are dropped first. Integer fields accept blanks around an optional
+    sign and ASCII digits (leading zeros allowed) within range. A missing
+    field or a bad number fails the job with ``on_error="fail"``, drops the
+    line with ``"drop"``, or is kept with a null field and a ``reason`` with
+    ``"keep"``.
+    """
+    from pyspark.sql.types import IntegerType, LongType, StructType
+
+    if on_error not in ("fail", "drop", "keep"):
+        raise ValueError("on_error must be 'fail', 'drop' or 'keep'")
+    struct = StructType.fromDDL(schema)
+    f = split_fields(F.col(col), sep_regex)
+    values, problems = [], []
+    for i, field in enumerate(struct.fields):
+        raw = F.get(f, i)
+        if isinstance(field.dataType, (IntegerType, LongType)):
+            bits = 32 if isinstance(field.dataType, IntegerType) else 64
+            v = strict_int(F.trim(raw), bits=bits)
+        elif field.dataType.simpleString() == "string":
+            v = raw
+        else:
+            v = raw.try_cast(field.dataType)
+        values.append(v.alias(field.name))
+        problems.append(F.when(raw.isNull(), F.lit(f"missing field {field.name}"))
+                        .when(v.isNull(), F.lit(f"bad value for {field.name}")))
+    reason = F.coalesce(*problems)
+    parsed = lines.select(*keep, *values, reason.alias("reason"))
+    if on_error == "keep":
+        return parsed
+    if on_error == "drop":
+        return parsed.where(F.col("reason").isNull()).drop("reason")
+    guard = F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("unparsable line: "), F.col("reason"))))
+    return parsed.where(guard.isNull()).drop("reason")
+
+
+def route_by_file(lines: DataFrame, marker: str, path_col: str = "path") -> tuple[DataFrame, DataFrame]:
+    """Split a mixed folder into ``(matching, other)`` rows by whether the file's
+    base name (not its folders) contains ``marker``."""
+    from strata.functions.text import base_name
+
+    hit = base_name(path_col).contains(marker)
+    return lines.where(hit), lines.where(~hit)

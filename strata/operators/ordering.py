@@ -115,3 +115,32 @@ def running_max(df: DataFrame, key: str, value: str, out: str = "running_max",
     out_df = local.join(F.broadcast(carry), "_pid", "left")
     return out_df.select(
         key, F.greatest(F.col("_local"), F.col("_carry")).cast(df.schema[value].dataType).alias(out))
+
+
+def sort_by_total(df: DataFrame, score_cols: Sequence[str], tie_cols: Sequence[str],
+                  total: str = "total", pos: str = "pos") -> DataFrame:
+    """Add ``total`` = sum of ``score_cols`` and ``pos`` = 1-based place when ordered
+    by total, then ``tie_cols``, all descending. Duplicate rows are kept."""
+    summed = df.withColumn(total, sum((F.col(c) for c in score_cols[1:]), F.col(score_cols[0])))
+    order = [F.col(total).desc(), *[F.col(c).desc() for c in tie_cols]]
+    return global_position(summed, order, out=pos)
+
+
+def sort_by_key(df: DataFrame, key: str, ascending: bool = True, numeric: bool = False) -> DataFrame:
+    """Rows in key order: text order by default, or by the key's integer value."""
+    k = F.col(key).try_cast("bigint") if numeric else F.col(key)
+    return df.orderBy(k.asc() if ascending else k.desc(), F.col(key).asc())
+
+
+def partition_by_initial(df: DataFrame, key: str, pivot: str = "m", out: str = "bucket") -> DataFrame:
+    """Tag rows with bucket 0 when the key's lower-cased first character is ``>= pivot``."""
+    from strata.functions.text import initial_bucket
+
+    return df.withColumn(out, initial_bucket(key, pivot))
+
+
+def partition_by_length(df: DataFrame, key: str, n: int = 11, out: str = "bucket") -> DataFrame:
+    """Tag rows with bucket 0 when the key is exactly ``n`` UTF-8 bytes long."""
+    from strata.functions.text import byte_length_bucket
+
+    return df.withColumn(out, byte_length_bucket(key, n))

@@ -126,3 +126,14 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, if_exists: str
     df.write.mode("overwrite").parquet(staging_path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.read.parquet(staging_path).write.format("parquet").saveAsTable(name)
+
+
+def sql_query(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
+    """Ad-hoc Spark SQL over published tables and views, with named parameters."""
+    return spark.sql(text, args=args)
+
+
+def with_uuid(df: DataFrame, out: str = "uuid") -> DataFrame:
+    """Add a random version-4 UUID per row. The values change on every
+    evaluation: store the result before using it as a key."""
+    return df.withColumn(out, F.expr("uuid()"))

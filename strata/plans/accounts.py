@@ -134,8 +134,7 @@ def table_publish(spark: SparkSession, root: str) -> DataFrame:
 def with_uuid(spark: SparkSession, root: str) -> DataFrame:
     """A random version-4 UUID per account, stored once so every later read agrees."""
     accounts = table(spark, root, "accounts", ["account_id"])
-    return stage(accounts.select("account_id", F.expr("uuid()").alias("uuid")),
-                 work_dir(spark, "with_uuid"))
+    return stage(K.with_uuid(accounts), work_dir(spark, "with_uuid"))
 
 
 def salted_row_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -319,14 +319,18 @@ GROUP BY name
 """
 
 
-def run_merge_then_count(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
-    """Two-stage chain: merge small files per name with a space separator and store
-    the merged copy; only after it is written, count the words of the merged
-    content (never the name) into two initial-letter buckets."""
-    run_small_file_merge(spark, lines, f"{output}/merged", sep=" ")
+def run_merge_then_count(spark: SparkSession, lines: DataFrame, output: str, sep: str = " ",
+                         with_bucket: bool = True) -> DataFrame:
+    """Two-stage chain: merge small files per name with ``sep`` after every line
+    and store the merged copy; only after it is written, count the ``sep``
+    separated words of the merged content (never the name), optionally into
+    two initial-letter buckets. Merging with the splitting separator keeps
+    words of different lines apart."""
+    run_small_file_merge(spark, lines, f"{output}/merged", sep=sep)
     merged = read_text(spark, f"{output}/merged")
     _, content = split_first("value", "\t")
-    return run_word_count(spark, merged.select(content.alias("line")), f"{output}/counts")
+    return run_word_count(spark, merged.select(content.alias("line")), f"{output}/counts", sep=sep,
+                          with_bucket=with_bucket)
 
 
 def merge_then_word_count(spark: SparkSession, root: str) -> DataFrame:
@@ -335,6 +339,22 @@ def merge_then_word_count(spark: SparkSession, root: str) -> DataFrame:
     return run_merge_then_count(spark, lines, work_dir(spark, "merge_then_word_count"))
 
 
+def merge_then_comma_count(spark: SparkSession, root: str) -> DataFrame:
+    """The comma chain: small files merged per name with commas, then the
+    comma-separated pieces of the merged content counted."""
+    lines = table(spark, root, "doc_lines", ["path", "file_size", "offset", "line"])
+    return run_merge_then_count(spark, lines, work_dir(spark, "merge_then_comma_count"), sep=",",
+                                with_bucket=False)
+
+
+MERGE_THEN_COMMA_COUNT_SQL = """
+WITH s AS (SELECT line, regexp_extract(path, '[^/]*$') AS name
+           FROM doc_lines WHERE file_size < 2097152),
+w AS (SELECT unnest(string_split(line, ',')) AS word FROM s
+      WHERE contains(name, '.txt') AND NOT starts_with(name, '_') AND NOT starts_with(name, '.'))
+SELECT word, count(*)::BIGINT AS count FROM w WHERE word <> '' GROUP BY word
+"""
+
 MERGE_THEN_WORD_COUNT_SQL = """
 WITH s AS (SELECT line, regexp_extract(path, '[^/]*$') AS name
            FROM doc_lines WHERE file_size < 2097152),
@@ -348,7 +368,7 @@ FROM w WHERE word <> '' GROUP BY word
 
 # ---------------------------------------------------------- line counter
 
-def add_line_count(lines: DataFrame, counters: DataFrame, counter_id: int) -> DataFrame:
+def line_count_accumulate(lines: DataFrame, counters: DataFrame, counter_id: int) -> DataFrame:
     """New counter rows: ``count + N`` for ``counter_id``, where N is the number of lines.
 
     N comes from one aggregate, so a retried task cannot add twice; a
@@ -369,6 +389,6 @@ def run_line_count_to_counter(spark: SparkSession, lines: DataFrame, counters_pa
     table is replaced from the staged copy (never from itself).
     """
     counters = spark.read.parquet(counters_path)
-    staged = stage(add_line_count(lines, counters, counter_id), staging_path)
+    staged = stage(line_count_accumulate(lines, counters, counter_id), staging_path)
     staged.write.mode("overwrite").parquet(counters_path)
     return spark.read.parquet(counters_path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.records import parse_scores, parse_sales
 from strata.functions.text import base_name
 from strata.operators import aggregates as A
-from strata.operators.ordering import global_position, running_max
+from strata.operators.ordering import running_max, sort_by_total
 from strata.plans.common import table, work_dir
 from strata.sources.sinks import read_text, split_last, text_append, text_sink
 
@@ -117,10 +117,8 @@ def score_ranking(spark: SparkSession, root: str) -> DataFrame:
     written as text in that order."""
     lines = table(spark, root, "score_lines", ["line"])
     scores = parse_scores(lines, keep=()).where(F.col("reason").isNull()) \
-        .select("chinese", "math", "english",
-                (F.col("chinese") + F.col("math") + F.col("english")).alias("total"))
-    ranked = global_position(
-        scores, [F.col("total").desc(), F.col("chinese").desc(), F.col("math").desc()], out="pos")
+        .select("chinese", "math", "english")
+    ranked = sort_by_total(scores, ["chinese", "math", "english"], ["chinese", "math"])
     ranked = ranked.select("pos", "chinese", "math", "english", "total")
     out = work_dir(spark, "score_ranking")
     ranked.write.mode("overwrite").parquet(f"{out}/table")

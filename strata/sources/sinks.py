@@ -77,3 +77,21 @@ def dataset_copy(spark: SparkSession, src: str, dst: str, fmt: str = "parquet",
     """
     spark.read.format(fmt).load(src).write.format(fmt).mode(mode).save(dst)
     return spark.read.format(fmt).load(dst)
+
+
+def text_to_parquet(lines: DataFrame, schema: str, path: str, sep_regex: str = "[ \t]+",
+                    col: str = "line") -> DataFrame:
+    """Whitespace-separated lines -> typed flat Parquet records per ``schema``.
+
+    Lines whose field count differs from the schema's are dropped silently,
+    as are lines whose numbers do not parse. Returns the records read back.
+    """
+    from pyspark.sql.types import StructType
+
+    from strata.functions.records import filter_field_count, parse_delimited
+
+    n = len(StructType.fromDDL(schema).fields)
+    kept = filter_field_count(lines, sep_regex, n, col)
+    parse_delimited(kept, sep_regex, schema, on_error="drop", col=col) \
+        .write.mode("overwrite").parquet(path)
+    return lines.sparkSession.read.parquet(path)

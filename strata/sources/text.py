@@ -2,9 +2,9 @@
 
 Two shapes are produced:
 
-- ``text_lines``: ``(path, name, line)`` for jobs where line order does not
+- ``text_scan_with_file``: ``(path, name, line)`` for jobs where line order does not
   matter; splittable, so large files are read by many tasks.
-- ``small_file_lines``: ``(path, file_size, offset, line)`` for files under a
+- ``small_file_scan``: ``(path, file_size, offset, line)`` for files under a
   size limit, read whole so that byte offsets (and therefore line order) are
   known. Files are selected by name and size from file metadata before any
   content is read.
@@ -23,7 +23,7 @@ def text_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths).withColumnRenamed("value", "line")
 
 
-def text_lines(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
+def text_scan_with_file(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
     """Files -> ``(path, name, line)``, one row per line, the file taken from metadata."""
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     df = reader.text(paths)
@@ -34,7 +34,7 @@ def text_lines(spark: SparkSession, paths: str | list[str], recursive: bool = Tr
     )
 
 
-def small_file_lines(spark: SparkSession, root: str, max_bytes: int = 2_097_152,
+def small_file_scan(spark: SparkSession, root: str, max_bytes: int = 2_097_152,
                      name_contains: str = ".txt") -> DataFrame:
     """Lines of the files under ``root`` smaller than ``max_bytes`` whose name contains a text.
 

@@ -280,3 +280,50 @@ def test_nested_first_element_of_empty_and_null(spark):
         "city string, ip string, time array<struct<ttl:int,ttl2:binary>>")
     got = rows(nested_project(df, ["city", "ip"], "time"), "city", "ttl", "ttl2")
     assert got == [("a", 1, "0_a"), ("b", None, None), ("c", None, None), ("d", None, "x")]
+
+
+def test_parse_delimited_modes(spark):
+    import pytest
+
+    from strata.functions.records import parse_delimited
+
+    df = spark.createDataFrame([("1,ann",), ("02 ,bo,extra",), ("x,cy",), ("4",)], "line string")
+    kept = parse_delimited(df, ",", "id int, name string", on_error="keep").collect()
+    assert [(r["id"], r["name"], r["reason"]) for r in kept] == [
+        (1, "ann", None), (2, "bo", None), (None, "cy", "bad value for id"), (4, None, "missing field name")]
+    dropped = parse_delimited(df, ",", "id int, name string", on_error="drop").collect()
+    assert [(r["id"], r["name"]) for r in dropped] == [(1, "ann"), (2, "bo")]
+    with pytest.raises(Exception) as err:
+        parse_delimited(df, ",", "id int, name string").collect()
+    assert "unparsable line" in str(err.value)
+
+
+def test_text_to_parquet_two_fields(spark):
+    from strata.session import new_work_dir
+    from strata.sources.sinks import text_to_parquet
+
+    df = spark.createDataFrame([("1 ann",), ("2  bo ",), ("3",), ("4 a b",), (" 5 cy",), ("x y",)], "line string")
+    got = text_to_parquet(df, "id int, name string", new_work_dir(spark, "test-t2p"))
+    assert rows(got, "id", "name") == [(1, "ann"), (2, "bo")]
+
+
+def test_route_by_file_uses_base_name(spark):
+    from strata.functions.records import route_by_file
+
+    df = spark.createDataFrame([("/classroom_exports/s1.csv", "a"), ("/classes/class_1.csv", "b")],
+                               "path string, line string")
+    hit, other = route_by_file(df, "class")
+    assert [r["line"] for r in hit.collect()] == ["b"] and [r["line"] for r in other.collect()] == ["a"]
+
+
+def test_sort_by_key_text_and_numeric(spark):
+    df = spark.createDataFrame([("10",), ("2",), ("1",)], "k string")
+    assert [r["k"] for r in O.sort_by_key(df, "k").collect()] == ["1", "10", "2"]
+    assert [r["k"] for r in O.sort_by_key(df, "k", numeric=True).collect()] == ["1", "2", "10"]
+    assert [r["k"] for r in O.sort_by_key(df, "k", ascending=False, numeric=True).collect()] == ["10", "2", "1"]
+
+
+def test_sql_query_over_a_view(spark):
+    spark.createDataFrame([(1, 35), (2, 36)], "id int, core int").createOrReplaceTempView("usage_view")
+    got = K.sql_query(spark, "SELECT id FROM usage_view WHERE core = :c", {"c": 35}).collect()
+    assert [r["id"] for r in got] == [1]

@@ -18,6 +18,7 @@ CASES = [
     (corpus.inverted_index_packed, corpus.INVERTED_INDEX_PACKED_SQL),
     (corpus.small_file_merge, corpus.SMALL_FILE_MERGE_SQL),
     (corpus.merge_then_word_count, corpus.MERGE_THEN_WORD_COUNT_SQL),
+    (corpus.merge_then_comma_count, corpus.MERGE_THEN_COMMA_COUNT_SQL),
     (corpus.tokenize_lines, corpus.TOKENIZE_LINES_SQL),
     (corpus.phone_length_buckets, corpus.PHONE_LENGTH_BUCKETS_SQL),
     (corpus.top_words, corpus.TOP_WORDS_SQL),

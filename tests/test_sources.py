@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.session import new_work_dir
 from strata.sources import sinks
-from strata.sources.text import small_file_lines, text_lines
+from strata.sources.text import small_file_scan, text_scan_with_file
 
 
 def write(path, data: bytes):
@@ -15,7 +15,7 @@ def write(path, data: bytes):
         f.write(data)
 
 
-def test_small_file_lines_offsets_and_selection(spark, tmp_path):
+def test_small_file_scan_offsets_and_selection(spark, tmp_path):
     root = str(tmp_path / "corpus")
     write(f"{root}/inbox/a.txt", b"hello henan\nhello world\n")
     write(f"{root}/inbox/sub/a.txt", b"x\r\ny")
@@ -24,16 +24,16 @@ def test_small_file_lines_offsets_and_selection(spark, tmp_path):
     write(f"{root}/inbox/_e.txt", b"hidden\n")
     write(f"{root}/inbox/big.txt", b"z" * 40 + b"\n")
     write(f"{root}/inbox/empty.txt", b"")
-    got = small_file_lines(spark, root, max_bytes=40).collect()
+    got = small_file_scan(spark, root, max_bytes=40).collect()
     rows = sorted((os.path.basename(r["path"]), r["offset"], r["line"]) for r in got)
     assert rows == [("a.txt", 0, "hello henan"), ("a.txt", 0, "x"), ("a.txt", 3, "y"),
                     ("a.txt", 12, "hello world"), ("c.txt.bak", 0, "bak")]
 
 
-def test_text_lines_carry_file_names(spark, tmp_path):
+def test_text_scan_with_file_carry_file_names(spark, tmp_path):
     root = str(tmp_path / "t")
     write(f"{root}/a/one.txt", b"a b\nc\n")
-    got = sorted((r["name"], r["line"]) for r in text_lines(spark, root).collect())
+    got = sorted((r["name"], r["line"]) for r in text_scan_with_file(spark, root).collect())
     assert got == [("one.txt", "a b"), ("one.txt", "c")]
 
 

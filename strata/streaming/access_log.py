@@ -9,6 +9,7 @@ provider so that the key state lives on local disk rather than the heap.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,41 +41,58 @@ def start_daily_page_views(spark: SparkSession, source: str, checkpoint: str, ou
                            available_now: bool = True) -> StreamingQuery:
     """Maintain requests and distinct client addresses per day.
 
-    State is a request count per (day, client address); no line is ever
-    dropped as late, so a line arriving days after later-dated ones still
-    updates its own day. Each batch appends the changed (day, address)
-    counts under ``<output>/ip_counts/batch_id=N/day=D`` and rewrites the
-    totals of the days it touched under ``<output>/daily/batch_id=N``.
+    After the stateful (path, offset) deduplication, each batch's records are
+    turned into per-day increments:
+
+    - ``<output>/views/batch_id=N``: requests per day in batch N;
+    - ``<output>/seen/batch_id=N/day=D``: (day, address) pairs first seen in
+      batch N, found by an anti join against the pairs of earlier batches
+      for the days the batch touches only (partition pruning on ``day``);
+    - ``<output>/new_ips/batch_id=N``: the number of such pairs per day.
+
+    No line is dropped as late: a line arriving days after later-dated ones
+    simply adds to its own day. Work per batch grows with the batch and the
+    distinct addresses of its days, not with the number of earlier batches.
     """
     lines = file_stream(spark, source, LOG_SCHEMA, max_files_per_trigger)
     recs = parse_access_log(lines.dropDuplicates(["path", "offset"]), keep=())
-    per_ip = recs.select("ip", log_day("date").alias("day")) \
-        .groupBy("day", "ip").agg(F.count(F.lit(1)).alias("n"))
+    visits = recs.select(log_day("date").alias("day"), "ip")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark_ = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("day").parquet(f"{output}/ip_counts/batch_id={batch_id}")
-        touched = spark_.read.parquet(f"{output}/ip_counts/batch_id={batch_id}").select("day").distinct()
-        history = spark_.read.parquet(f"{output}/ip_counts") \
-            .where(F.col("batch_id") <= F.lit(batch_id))
-        history = history.join(touched, history["day"].eqNullSafe(touched["day"]), "left_semi")
-        current = history.groupBy("day", "ip").agg(F.max_by("n", "batch_id").alias("n"))
-        daily = current.groupBy("day").agg(
-            F.sum("n").cast("bigint").alias("page_views"),
-            F.count(F.lit(1)).cast("bigint").alias("unique_ips"))
-        daily.write.mode("overwrite").parquet(f"{output}/daily/batch_id={batch_id}")
-
-    return start(per_ip, checkpoint, output_mode="update", batch_writer=write_batch,
+        batch.groupBy("day").agg(F.count(F.lit(1)).alias("page_views")) \
+            .write.mode("overwrite").parquet(f"{output}/views/batch_id={batch_id}")
+        pairs = batch.select("day", "ip").distinct()
+        days = [r["day"] for r in pairs.select("day").distinct().collect()]
+        try:
+            earlier = spark_.read.schema("day date, ip string, batch_id bigint") \
+                .parquet(f"{output}/seen").where(F.col("batch_id") < F.lit(batch_id))
+            known = [d for d in days if d is not None]
+            cond = F.col("day").isin(known) if known else F.lit(False)
+            if None in days:
+                cond = cond | F.col("day").isNull()
+            earlier = earlier.where(cond).select("day", "ip")
+            new = pairs.join(earlier, (pairs["day"].eqNullSafe(earlier["day"])) &
+                             (pairs["ip"] == earlier["ip"]), "left_anti")
+        except AnalysisException:
+            # The first batch: every pair is new.
+            new = pairs
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{output}/seen/batch_id={batch_id}")
+        stored_new = spark_.read.schema("day date, ip string") \
+            .parquet(f"{output}/seen/batch_id={batch_id}")
+        stored_new.groupBy("day").agg(F.count(F.lit(1)).alias("unique_ips")) \
+            .write.mode("overwrite").parquet(f"{output}/new_ips/batch_id={batch_id}")
+
+    return start(visits, checkpoint, output_mode="append", batch_writer=write_batch,
                  available_now=available_now)
 
 
 def read_daily_page_views(spark: SparkSession, output: str) -> DataFrame:
-    """Current per-day totals: for each day, its row from the latest batch that touched it."""
-    daily = spark.read.parquet(f"{output}/daily")
-    latest = daily.groupBy("day").agg(
-        F.max_by(F.struct("page_views", "unique_ips"), "batch_id").alias("_r"))
-    return latest.select(F.col("day").cast("date").alias("day"),
-                         F.col("_r.page_views").alias("page_views"),
-                         F.col("_r.unique_ips").alias("unique_ips"))
+    """Current per-day totals: the sums of every batch's increments."""
+    views = spark.read.parquet(f"{output}/views").groupBy("day").agg(
+        F.sum("page_views").cast("bigint").alias("page_views"))
+    ips = spark.read.parquet(f"{output}/new_ips").groupBy("day").agg(
+        F.sum("unique_ips").cast("bigint").alias("unique_ips"))
+    return views.join(ips, views["day"].eqNullSafe(ips["day"]), "left") \
+        .select(views["day"].cast("date").alias("day"), "page_views",
+                F.coalesce("unique_ips", F.lit(0)).cast("bigint").alias("unique_ips"))

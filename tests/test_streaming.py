@@ -52,7 +52,7 @@ def test_account_merge_ignores_lower_late_changes_and_replays(spark):
     schema = tables.CHANGE_SCHEMA
     late = spark.createDataFrame([(5, "delete", 1, None, None, None)], schema)
     older = spark.createDataFrame([(3, "upsert", 1, "b", "q", None), (4, "upsert", 2, "c", "r", None)], schema)
-    state1 = tables.merge_account_batch(spark.read.parquet(f"{store}/accounts/version=-1"), late)
+    state1 = tables.merge_account_batch(spark.read.parquet(f"{store}/base/version=-1"), late)
     state2 = tables.merge_account_batch(state1, older)
     again = tables.merge_account_batch(state2, older)
     assert live_rows(state2) == [(2, "c")] == live_rows(again)
@@ -76,3 +76,42 @@ def test_apply_changes_twice_is_a_no_op(spark, odd):
     once = K.apply_changes(target, changes, ["account_id"], "change_seq", "op", row_cols=mapping)
     twice = K.apply_changes(once, changes, ["account_id"], "change_seq", "op", row_cols=mapping)
     assert rows(once) == rows(twice)
+
+
+def test_account_stream_with_compactions_matches_batch(spark, odd):
+    base = new_work_dir(spark, "test-stream-accounts")
+    accounts = spark.read.parquet(f"{odd}/accounts.parquet")
+    changes = spark.read.parquet(f"{odd}/account_changes.parquet").repartition(6)
+    tables.init_account_store(accounts, f"{base}/store")
+    deliver(changes, f"{base}/in", lambda: tables.start_account_merge(
+        spark, f"{base}/in/*", f"{base}/ck", f"{base}/store", f"{base}/bad", compact_every=2), slices=4)
+    assert tables.latest_base(spark, f"{base}/store") >= 1
+    good = changes.where(F.col("account_id").isNotNull())
+    mapping = {"info_account": "info_account", "info_passwd": "info_passwd", "updated_at": "changed_at"}
+    expected = K.apply_changes(accounts, good, ["account_id"], "change_seq", "op", row_cols=mapping)
+    assert rows(tables.read_accounts(spark, f"{base}/store")) == rows(expected)
+    assert spark.read.parquet(f"{base}/bad").count() == changes.where(F.col("account_id").isNull()).count()
+
+
+def test_cell_stream_with_compactions_matches_batch(spark, odd):
+    base = new_work_dir(spark, "test-stream-cells")
+    cells = spark.read.parquet(f"{odd}/cells.parquet")
+    muts = spark.read.parquet(f"{odd}/cell_puts.parquet").repartition(6)
+    tables.init_cell_store(cells, f"{base}/store")
+    deliver(muts, f"{base}/in", lambda: tables.start_cell_mutations(
+        spark, f"{base}/in/*", f"{base}/ck", f"{base}/store", compact_every=3), slices=4)
+    assert tables.latest_base(spark, f"{base}/store") >= 2
+    assert rows(tables.read_cells(spark, f"{base}/store")) == rows(C.compact(cells, muts))
+
+
+def test_daily_views_stream_matches_batch(spark, odd):
+    from strata.functions.records import log_day, parse_access_log
+
+    base = new_work_dir(spark, "test-stream-daily")
+    logs = spark.read.parquet(f"{odd}/access_log.parquet").repartition(4)
+    deliver(logs, f"{base}/in", lambda: access_log.start_daily_page_views(
+        spark, f"{base}/in/*", f"{base}/ck", f"{base}/out"))
+    recs = parse_access_log(logs, keep=("path", "offset")).distinct().withColumn("day", log_day("date"))
+    expected = recs.groupBy("day").agg(F.count(F.lit(1)).alias("page_views"),
+                                       F.count_distinct("ip").alias("unique_ips"))
+    assert rows(access_log.read_daily_page_views(spark, f"{base}/out")) == rows(expected)

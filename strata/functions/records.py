@@ -31,13 +31,14 @@ MONTHS = {
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (),
-                     with_rest: bool = False) -> DataFrame:
+                     with_bytes: bool = False) -> DataFrame:
     """Log lines -> ``(*keep, ip, date, method, url, status)`` for lines that match.
 
     ``date`` stays the text between ``[`` and the zone; ``status`` is an int,
     null when the field is not an integer. Lines that do not match (junk, a
-    request of ``"-"``) are dropped. With ``with_rest``, ``rest`` holds the
-    text of the line after the status field.
+    request of ``"-"``) are dropped. With ``with_bytes``, ``bytes`` is the
+    integer field right after the status (one space after it), null when it
+    is ``-``, missing or not an integer.
 
     The pattern runs once per line: it rewrites the matched prefix into a
     tab-framed, space-joined list of the groups. None of the groups can
@@ -46,13 +47,21 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     a digit, its rewrite with a tab).
     """
     line = F.col(line_col)
-    marked = F.regexp_replace(line, ACCESS_LOG_PATTERN, "\t$1 $2 $4 $5 $6\t")
-    head = F.split(F.col("_marked"), "\t", 3)
-    groups = F.split(F.get(head, 1), " ", -1)
-    rest = [F.get(head, 2).alias("rest")] if with_rest else []
+    if with_bytes:
+        pattern, rewrite = ACCESS_LOG_PATTERN + r"(?: (\S+))?", "\t$1 $2 $4 $5 $6 $7\t"
+    else:
+        pattern, rewrite = ACCESS_LOG_PATTERN, "\t$1 $2 $4 $5 $6\t"
+    marked = F.regexp_replace(line, pattern, rewrite)
+    groups = F.split(F.get(F.split(F.col("_marked"), "\t", 3), 1), " ", -1)
+    size = [strict_int(F.get(groups, 5), bits=64).alias("bytes")] if with_bytes else []
+    # Keeping matched lines through a zero-or-one-element explode of the
+    # computed rewrite (rather than a filter) evaluates the pattern exactly
+    # once per line, where the rows are, instead of letting the test be
+    # pushed down and evaluated a second time.
+    kept = F.explode(F.when(F.col("_rewrite") != F.col("_line"), F.array(F.col("_rewrite"))))
     return (
-        lines.select(*keep, marked.alias("_marked"), line.alias("_line"))
-        .where(F.col("_marked") != F.col("_line"))
+        lines.select(*keep, marked.alias("_rewrite"), line.alias("_line"))
+        .select(*keep, kept.alias("_marked"))
         .select(
             *keep,
             F.get(groups, 0).alias("ip"),
@@ -60,18 +69,11 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str,
             F.get(groups, 2).alias("method"),
             F.get(groups, 3).alias("url"),
             strict_int(F.get(groups, 4), bits=32).alias("status"),
-            *rest,
+            *size,
         )
     )
 
 
-def response_bytes(rest: Column | str) -> Column:
-    """The integer field right after the status (the text after it starts with one
-    space); null when it is ``-``, missing or not an integer."""
-    r = F.col(rest) if isinstance(rest, str) else rest
-    return strict_int(F.regexp_extract(r, r"^ (\S+)", 1), bits=64)
-
-
 def log_day(date_text: Column | str) -> Column:
     """Calendar date of a log date ``dd/Month/yyyy:HH:mm:ss`` (month full or short)."""
     d = F.col(date_text) if isinstance(date_text, str) else date_text

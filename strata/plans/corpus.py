@@ -196,8 +196,12 @@ SELECT path, regexp_extract(path, '[^/]*$') AS name, "offset", line FROM doc_lin
 def two_field_records(spark: SparkSession, root: str) -> DataFrame:
     """Lines of exactly two blank-separated fields, stored as Parquet records."""
     lines = table(spark, root, "doc_lines", ["path", "offset", "line"])
+    # Exactly one blank run before the last field (trailing blanks aside): a
+    # linear test that rejects long lines at their third field, so only the
+    # kept lines are split.
+    two_fields = F.col("line").rlike("^[^ \t]*[ \t]+[^ \t]+[ \t]*$")
     f = split_fields(F.col("line"), "[ \t]+")
-    kept = lines.select("path", "offset", f.alias("f")).where(F.size("f") == 2) \
+    kept = lines.where(two_fields).select("path", "offset", f.alias("f")).where(F.size("f") == 2) \
         .select("path", "offset", F.get("f", 0).alias("first"), F.get("f", 1).alias("second"))
     return stage(kept, work_dir(spark, "two_field_records"))
 

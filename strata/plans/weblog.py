@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.records import log_day, parse_access_log, response_bytes
+from strata.functions.records import log_day, parse_access_log
 from strata.operators.aggregates import approx_percentiles
 from strata.operators.ordering import top_k_with_ties
 from strata.plans.common import spread, table, work_dir
@@ -116,8 +116,7 @@ def approx_response_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def _requests_with_bytes(spark: SparkSession, root: str) -> DataFrame:
     lines = spread(table(spark, root, "access_log", ["path", "offset", "line"]), ("path", "offset"))
-    recs = parse_access_log(lines, keep=("path", "offset"), with_rest=True)
-    return recs.distinct().withColumn("bytes", response_bytes("rest")).drop("rest")
+    return parse_access_log(lines, keep=("path", "offset"), with_bytes=True).distinct()
 
 
 # Parsed records as DuckDB sees them; shared by the reference queries below.

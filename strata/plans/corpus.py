@@ -147,10 +147,14 @@ def distinct_tokens(spark: SparkSession, root: str) -> DataFrame:
     positioned = global_position(toks, ["token"], out="position") \
         .withColumn("position", F.col("position").cast("int"))
     out = work_dir(spark, "distinct_tokens")
-    stored = stage(positioned, f"{out}/table")
-    stored.repartitionByRange("position").sortWithinPartitions("position") \
-        .select(F.col("token").alias("value")).write.mode("overwrite") \
+    # Computed once for two outputs; a lost cached block is recomputed from
+    # its lineage. The positioned rows are range-partitioned and sorted, so
+    # text part files in partition order list the tokens in order.
+    positioned.persist()
+    positioned.select(F.col("token").alias("value")).write.mode("overwrite") \
         .option("lineSep", "\n").text(f"{out}/text")
+    stored = stage(positioned, f"{out}/table")
+    positioned.unpersist()
     return stored.select("token", "position")
 
 

@@ -120,12 +120,14 @@ def score_ranking(spark: SparkSession, root: str) -> DataFrame:
         .select("chinese", "math", "english")
     ranked = sort_by_total(scores, ["chinese", "math", "english"], ["chinese", "math"])
     ranked = ranked.select("pos", "chinese", "math", "english", "total")
+    # The ranked rows are range-partitioned and sorted, so part files written
+    # in partition order already list the rows in order.
     out = work_dir(spark, "score_ranking")
-    ranked.write.mode("overwrite").parquet(f"{out}/table")
-    stored = spark.read.parquet(f"{out}/table")
-    text_sink(stored.repartitionByRange("pos").sortWithinPartitions("pos"), f"{out}/text",
-              ["pos", "chinese", "math", "english", "total"])
-    return stored
+    text_sink(ranked, out, ["pos", "chinese", "math", "english", "total"], sep=",")
+    fields = F.split(F.col("value"), ",", -1)
+    return read_text(spark, out).select(
+        F.get(fields, 0).cast("bigint").alias("pos"),
+        *[F.get(fields, i).cast("int").alias(c) for i, c in enumerate(["chinese", "math", "english", "total"], 1)])
 
 
 # Valid sales records as DuckDB sees them; shared by the reference queries below.

@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")

@@ -327,3 +327,20 @@ def test_sql_query_over_a_view(spark):
     spark.createDataFrame([(1, 35), (2, 36)], "id int, core int").createOrReplaceTempView("usage_view")
     got = K.sql_query(spark, "SELECT id FROM usage_view WHERE core = :c", {"c": 35}).collect()
     assert [r["id"] for r in got] == [1]
+
+
+def test_ordered_text_outputs_are_in_order(spark, sf001):
+    import glob
+
+    from strata.plans import corpus, sales
+
+    ranked = sales.score_ranking(spark, sf001)
+    out = ranked.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    lines = [x for f in sorted(glob.glob(f"{out}/part-*")) for x in open(f, encoding="utf-8").read().splitlines()]
+    assert [int(x.split(",")[0]) for x in lines] == list(range(1, len(lines) + 1))
+    toks = corpus.distinct_tokens(spark, sf001)
+    root = toks.inputFiles()[0].replace("file:", "").rsplit("/table/", 1)[0]
+    written = [x for f in sorted(glob.glob(f"{root}/text/part-*"))
+               for x in open(f, encoding="utf-8").read().splitlines()]
+    assert written == sorted(written, key=lambda t: t.encode("utf-8"))
+    assert len(written) == toks.count()

@@ -103,19 +103,31 @@ def split_points(spark: SparkSession, root: str, n_ranges: int = 10) -> DataFram
     return split_points_of(keys, "row_key", n_ranges)
 
 
+def hash_unit(col: str):
+    """A uniform value in [0, 1) fixed by the column's value (equal keys, equal value)."""
+    return F.xxhash64(col).bitwiseAND(F.lit((1 << 62) - 1)).cast("double") / F.lit(float(1 << 62))
+
+
 def sampled_split_points(spark: SparkSession, root: str, n_ranges: int = 10,
-                         sample_limit: int = SPLIT_SAMPLE_LIMIT, seed: int = 17) -> DataFrame:
+                         sample_limit: int = SPLIT_SAMPLE_LIMIT) -> DataFrame:
     """Nine split keys from a uniform sample of at most ``sample_limit`` distinct keys.
 
-    With no more keys than the limit, every key is used and the result is
-    exact. Otherwise a Bernoulli sample sized a little under the limit is
-    drawn, and the exact rule is applied to it.
+    The number of distinct keys is first estimated with a HyperLogLog sketch
+    (no key shuffle). Up to the limit, every key is used and the result is
+    exact. Above it, each key is kept when a hash of the key falls below a
+    threshold, so all copies of a key are in or out together and the sample is
+    uniform over distinct keys; only sampled keys are deduplicated and sorted.
     """
-    keys = _cells(spark, root).select("row_key").distinct()
-    n = keys.count()
-    if n > sample_limit:
-        keys = keys.sample(withReplacement=False, fraction=0.98 * sample_limit / n, seed=seed)
-    return split_points_of(keys, "row_key", n_ranges)
+    row_keys = _cells(spark, root).select("row_key")
+    estimate = row_keys.agg(F.hll_sketch_estimate(F.hll_sketch_agg("row_key", 14))).collect()[0][0]
+    if estimate <= 0.9 * sample_limit:
+        return split_points_of(row_keys.distinct(), "row_key", n_ranges)
+    fraction = 0.95 * sample_limit / estimate
+    while True:
+        sample = row_keys.where(hash_unit("row_key") < F.lit(fraction)).distinct()
+        if sample.count() <= sample_limit:
+            return split_points_of(sample, "row_key", n_ranges)
+        fraction *= 0.9
 
 
 def write_key_ranges(df: DataFrame, splits: list[bytes], output: str) -> DataFrame:

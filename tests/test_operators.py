@@ -344,3 +344,20 @@ def test_ordered_text_outputs_are_in_order(spark, sf001):
                for x in open(f, encoding="utf-8").read().splitlines()]
     assert written == sorted(written, key=lambda t: t.encode("utf-8"))
     assert len(written) == toks.count()
+
+
+def test_sampled_split_points_above_the_limit(spark, tmp_path):
+    from strata.plans import cells as P
+
+    keys = spark.range(5000).select(F.format_string("k%06d", "id").cast("binary").alias("row_key"))
+    data = keys.select("row_key", F.lit("info").alias("family"), F.lit("name").alias("qualifier"),
+                       F.lit(1).cast("bigint").alias("version"), F.lit("v").alias("value"))
+    data.unionByName(data).write.parquet(str(tmp_path / "cells.parquet"))
+    got = [bytes(r["row_key"]) for r in P.sampled_split_points(spark, str(tmp_path), sample_limit=2000)
+           .orderBy("split_no").collect()]
+    assert len(got) == 9 and got == sorted(got)
+    all_keys = sorted(bytes(r[0]) for r in keys.collect())
+    bounds = [b""] + got + [None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        share = sum(1 for k in all_keys if k >= lo and (hi is None or k < hi)) / len(all_keys)
+        assert 0.08 <= share <= 0.12

@@ -1,7 +1,7 @@
-"""Tokenising and file-name expressions.
+"""Tokenising, field-splitting and file-name expressions.
 
-Separators are literal characters, never regular expressions supplied by the
-caller: they are escaped before being handed to Spark's ``split``.
+``tokens`` takes a literal separator (escaped before it reaches Spark's
+``split``); ``split_fields`` takes a separator pattern such as ``[ \t]+``.
 """
 
 from __future__ import annotations

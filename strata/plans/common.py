@@ -36,8 +36,8 @@ def spread(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     Per-line parsing and tokenising are CPU-bound; a table stored as one
     small file would otherwise be parsed by one task. Rows are hashed on
     ``keys`` (all columns by default), so a later deduplication or grouping on
-    the same keys reuses this partitioning instead of shuffling again. Large inputs already come in many splits, and
-    for them this is a no-op.
+    the same keys reuses this partitioning instead of shuffling again. Large
+    inputs already come in many splits, and for them this is a no-op.
     """
     spark = df.sparkSession
     if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
@@ -49,4 +49,5 @@ def spread(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
+    """A fresh output folder for one run of a job, below the shared folder."""
     return new_work_dir(spark, label)

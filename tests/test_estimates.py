@@ -4,7 +4,6 @@ computed by DuckDB, or against the properties the result must have."""
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import accounts, cells, corpus, sales, weblog
 from tests.oracle import duck

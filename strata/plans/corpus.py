@@ -14,7 +14,7 @@ from strata.functions.text import base_name, byte_length_bucket, initial_bucket,
 from strata.operators import text as T
 from strata.operators.ordering import global_position, top_k_with_ties
 from strata.plans.common import spread, stage, table, work_dir
-from strata.sources.sinks import read_text, split_first, split_last, text_sink
+from strata.sources.sinks import read_text, split_first, split_last, text_sink, text_to_parquet
 
 # Size limit for small files: a file is merged only when strictly smaller.
 SMALL_FILE_LIMIT = 2_097_152
@@ -186,6 +186,26 @@ FROM v WHERE value IS NOT NULL
 """
 
 
+def number_pair_records(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the number files holding exactly two integers, stored as typed
+    ``(path, offset, first bigint, second bigint)`` Parquet records."""
+    lines = table(spark, root, "doc_lines", ["path", "offset", "line"])
+    nums = lines.where(F.col("path").contains("/nums/"))
+    return text_to_parquet(nums, "first bigint, second bigint", work_dir(spark, "number_pair_records"),
+                           keep=("path", "offset"))
+
+
+NUMBER_PAIR_RECORDS_SQL = """
+WITH t AS (SELECT path, "offset",
+                  string_split_regex(regexp_replace(line, '[ \t]+$', ''), '[ \t]+') AS f
+           FROM doc_lines WHERE contains(path, '/nums/'))
+SELECT path, "offset", TRY_CAST(f[1] AS BIGINT) AS first, TRY_CAST(f[2] AS BIGINT) AS second
+FROM t
+WHERE len(f) = 2 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+"""
+
+
 def lines_with_file_name(spark: SparkSession, root: str) -> DataFrame:
     """Every line with its path and file base name."""
     lines = table(spark, root, "doc_lines", ["path", "offset", "line"])

@@ -3,6 +3,7 @@ active_visitor)``, keyed by (host, domain, feature, date)."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.keys import utc_date
 from strata.operators.aggregates import row_count
+from strata.operators.tables import sql_query
 from strata.plans.common import table
 
 OUTPUT_COLUMNS = ["host", "domain", "feature", "date", "core", "db"]
@@ -60,6 +62,27 @@ def union_query_results(spark: SparkSession, root: str,
     return union_all(*parts)
 
 
+# Ad-hoc report in Spark SQL; the table is bound by name as a parameter.
+USAGE_REPORT_SPARK_SQL = """
+SELECT host, feature, count(*) AS rows, sum(core) AS core_total
+FROM IDENTIFIER(:usage_table)
+GROUP BY host, feature
+"""
+
+
+def usage_sql_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and total core per host and feature, as an ad-hoc SQL query over the
+    usage table published under a session-scoped view name."""
+    view = f"web_stat_{uuid.uuid4().hex[:12]}"
+    table(spark, root, "web_stat").createOrReplaceTempView(view)
+    return sql_query(spark, USAGE_REPORT_SPARK_SQL, {"usage_table": view})
+
+
+USAGE_SQL_REPORT_SQL = """
+SELECT host, feature, count(*)::BIGINT AS rows, sum(core)::BIGINT AS core_total
+FROM web_stat GROUP BY host, feature
+"""
+
 WEB_STAT_CORE_FILTER_SQL = """
 SELECT host, domain, feature, date, core, db FROM web_stat WHERE core = 35
 """

@@ -80,11 +80,12 @@ def dataset_copy(spark: SparkSession, src: str, dst: str, fmt: str = "parquet",
 
 
 def text_to_parquet(lines: DataFrame, schema: str, path: str, sep_regex: str = "[ \t]+",
-                    col: str = "line") -> DataFrame:
+                    col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Whitespace-separated lines -> typed flat Parquet records per ``schema``.
 
     Lines whose field count differs from the schema's are dropped silently,
-    as are lines whose numbers do not parse. Returns the records read back.
+    as are lines whose numbers do not parse; ``keep`` columns are carried
+    along. Returns the records read back.
     """
     from pyspark.sql.types import StructType
 
@@ -92,6 +93,6 @@ def text_to_parquet(lines: DataFrame, schema: str, path: str, sep_regex: str = "
 
     n = len(StructType.fromDDL(schema).fields)
     kept = filter_field_count(lines, sep_regex, n, col)
-    parse_delimited(kept, sep_regex, schema, on_error="drop", col=col) \
+    parse_delimited(kept, sep_regex, schema, on_error="drop", col=col, keep=keep) \
         .write.mode("overwrite").parquet(path)
     return lines.sparkSession.read.parquet(path)

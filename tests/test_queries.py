@@ -24,6 +24,7 @@ CASES = [
     (corpus.top_words, corpus.TOP_WORDS_SQL),
     (corpus.document_frequency, corpus.DOCUMENT_FREQUENCY_SQL),
     (corpus.lines_with_file_name, corpus.LINES_WITH_FILE_NAME_SQL),
+    (corpus.number_pair_records, corpus.NUMBER_PAIR_RECORDS_SQL),
     (corpus.two_field_records, corpus.TWO_FIELD_RECORDS_SQL),
     (sales.province_average, sales.PROVINCE_AVERAGE_SQL),
     (sales.global_max_amount, sales.GLOBAL_MAX_AMOUNT_SQL),
@@ -47,6 +48,7 @@ CASES = [
     (webstat.web_stat_row_count, webstat.WEB_STAT_ROW_COUNT_SQL),
     (webstat.web_stat_daily_usage, webstat.WEB_STAT_DAILY_USAGE_SQL),
     (webstat.union_query_results, webstat.UNION_QUERY_RESULTS_SQL),
+    (webstat.usage_sql_report, webstat.USAGE_SQL_REPORT_SQL),
     (accounts.table_publish, accounts.TABLE_PUBLISH_SQL),
     (accounts.keyed_upsert, accounts.KEYED_UPSERT_SQL),
     (accounts.keyed_upsert_columns, accounts.KEYED_UPSERT_COLUMNS_SQL),

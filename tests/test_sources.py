@@ -65,3 +65,19 @@ def test_dataset_copy_preserves_records(spark):
     df.write.parquet(src)
     got = sinks.dataset_copy(spark, src, dst)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_account_export_staging_splits_every_line_once(spark, sf001):
+    from strata.functions.records import ACCOUNT_TSV_COLUMNS
+    from strata.plans.account_load import stage_account_export
+    from strata.plans.accounts import valid_account_records
+
+    lines = spark.read.parquet(f"{sf001}/account_lines.parquet")
+    base = new_work_dir(spark, "test-account-staging")
+    staged = stage_account_export(lines, f"{base}/staging", f"{base}/quarantine")
+    bad = spark.read.parquet(f"{base}/quarantine")
+    assert staged.columns == ACCOUNT_TSV_COLUMNS
+    assert staged.count() + bad.count() == lines.count()
+    assert staged.count() == valid_account_records(lines).count()
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    assert staged.where(F.col("has_auxiliary").isNull()).count() == 0

@@ -23,10 +23,12 @@ def rows(df):
 
 def test_word_count_stream_survives_restarts(spark, odd):
     base = new_work_dir(spark, "test-stream-wc")
-    lines = spark.read.parquet(f"{odd}/doc_lines.parquet").select("line")
+    lines = spark.read.parquet(f"{odd}/doc_lines.parquet").select("line").repartition(5)
     deliver(lines, f"{base}/in", lambda: wc.start_word_count(
-        spark, f"{base}/in/*", f"{base}/ck", f"{base}/out"))
-    run_until_caught_up(wc.start_word_count(spark, f"{base}/in/*", f"{base}/ck", f"{base}/out"))
+        spark, f"{base}/in/*", f"{base}/ck", f"{base}/out", compact_every=3), slices=3)
+    run_until_caught_up(wc.start_word_count(spark, f"{base}/in/*", f"{base}/ck", f"{base}/out",
+                                            compact_every=3))
+    assert wc._latest_base(spark, f"{base}/out") is not None
     assert rows(wc.read_word_counts(spark, f"{base}/out")) == rows(word_count(lines))
 
 

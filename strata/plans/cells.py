@@ -278,3 +278,24 @@ SELECT row_key, ((row_key >= '4'::BLOB)::INT + (row_key >= '8'::BLOB)::INT
        AS range_id
 FROM (SELECT DISTINCT row_key FROM cells)
 """
+
+SALTED_BULK_LAYOUT_SQL = """
+WITH a AS (SELECT account_id, epoch_us(updated_at) // 1000 AS t, info_account, info_passwd
+           FROM accounts),
+k AS (SELECT unhex(lower(hex(substr(md5(unhex(printf('%08x%08x', account_id & 4294967295,
+                                                      t & 4294967295))), 1, 8)))
+                   || printf('%016x', account_id)) AS row_key,
+             t, info_account, info_passwd FROM a),
+c AS (SELECT row_key, 'info' AS family, 'account' AS qualifier, t AS version, info_account AS value
+      FROM k WHERE info_account IS NOT NULL
+      UNION ALL
+      SELECT row_key, 'info', 'passwd', t, info_passwd FROM k WHERE info_passwd IS NOT NULL),
+d AS (SELECT DISTINCT row_key FROM c),
+n AS (SELECT count(*) AS n FROM d),
+p AS (SELECT row_key, row_number() OVER (ORDER BY row_key) - 1 AS pos FROM d),
+s AS (SELECT row_key AS split FROM p, n
+      WHERE pos > 0 AND pos % (n // 10) = 0 AND pos // (n // 10) < 10)
+SELECT c.row_key, c.family, c.qualifier, c.version, c.value,
+       (SELECT count(*) FROM s WHERE s.split <= c.row_key)::INT AS range_id
+FROM c
+"""

@@ -71,6 +71,7 @@ CASES = [
     (cells.cells_to_wide_rows, cells.CELLS_TO_WIDE_ROWS_SQL),
     (cells.split_points, cells.SPLIT_POINTS_SQL),
     (cells.range_partition, cells.RANGE_PARTITION_SQL),
+    (cells.salted_bulk_layout, cells.SALTED_BULK_LAYOUT_SQL),
     (nested.nested_first_element, nested.NESTED_FIRST_ELEMENT_SQL),
 ]
 

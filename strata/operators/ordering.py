@@ -2,8 +2,10 @@
 
 A global position is computed the way ``zipWithIndex`` does it: range-
 partition and sort, count rows per partition, turn the (tiny) per-partition
-counts into offsets and add each row's index within its partition. Only the
-offsets table, one row per partition, is broadcast.
+counts into offsets and add each row's index within its partition. The
+range-partitioned rows are checkpointed once so that counts and rows come
+from the same partitioning. Only the offsets table, one row per partition,
+is broadcast.
 """
 
 from __future__ import annotations
@@ -13,28 +15,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import ensure_checkpoint_dir
+
 
 def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc() if isinstance(c, str) else c for c in order]
 
 
-def global_position(df: DataFrame, order: Sequence[Column | str], out: str = "position",
-                    partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1-based place of each row in the total order ``order``.
+def _ranged(df: DataFrame, cols: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition and sort ``df``, tag each row with its partition and index,
+    and checkpoint the result.
 
-    The input is range-partitioned into a fixed number of partitions (a fixed
-    count keeps adaptive execution from merging partitions differently in the
-    two reads of the shuffle), sorted within partitions, and numbered by
-    partition offset plus local index. Rows tied on ``order`` get distinct,
-    consecutive positions.
+    Range boundaries come from a random sample taken each time a plan runs,
+    so two reads of an unsaved range-partitioned frame may disagree. The
+    checkpoint (in the session's reliable checkpoint folder) fixes one
+    partitioning for every later use, keeps partition order and sort order,
+    and survives lost executors.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = _sort_cols(order)
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(spark)
+    tagged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols) \
+        .withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), 33)) \
-                   .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).drop("_mid")
+    return tagged.checkpoint(eager=True)
+
+
+def global_position(df: DataFrame, order: Sequence[Column | str], out: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1-based place of each row in the total order ``order``.
+
+    The input is range-partitioned, sorted within partitions and
+    checkpointed; each row's place is the number of rows in earlier
+    partitions plus its index in its own. Only the per-partition offsets,
+    one row per partition, are broadcast. Rows tied on ``order`` get
+    distinct, consecutive positions. The result keeps the range
+    partitioning, so writing it lists rows in order, partition by partition.
+    """
+    tagged = _ranged(df, _sort_cols(order), partitions)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -44,7 +63,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str], out: str = "po
     # One row per partition: the broadcast side is bounded by the partition count.
     joined = tagged.join(F.broadcast(offsets), "_pid", "left")
     return joined.withColumn(out, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1)) \
-                 .drop("_mid", "_pid", "_local", "_offset")
+                 .drop("_pid", "_local", "_offset")
 
 
 def top_k_with_ties(counts: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:
@@ -95,18 +114,16 @@ def running_max(df: DataFrame, key: str, value: str, out: str = "running_max",
                 partitions: int | None = None) -> DataFrame:
     """Per key in ascending order, the max of ``value`` over it and all earlier keys.
 
-    ``df`` holds one row per key. Keys are range-partitioned; each partition
-    computes its local running max and its own maximum; the per-partition
-    maxima (one row per partition) yield a carry-in from all earlier
-    partitions, which is broadcast back.
+    ``df`` holds one row per key. Keys are range-partitioned (and
+    checkpointed, see :func:`global_position`); each partition computes its
+    local running max and its own maximum; the per-partition maxima (one row
+    per partition) yield a carry-in from all earlier partitions, which is
+    broadcast back.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key) \
-        .withColumn("_pid", F.spark_partition_id())
+    ranged = _ranged(df, [F.col(key).asc()], partitions)
     local = ranged.withColumn(
-        "_local", F.max(value).over(
-            Window.partitionBy("_pid").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)))
+        "_local_max", F.max(value).over(
+            Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)))
     part_max = ranged.groupBy("_pid").agg(F.max(value).alias("_pmax"))
     carry = part_max.select(
         "_pid",
@@ -114,7 +131,7 @@ def running_max(df: DataFrame, key: str, value: str, out: str = "running_max",
         .alias("_carry"))
     out_df = local.join(F.broadcast(carry), "_pid", "left")
     return out_df.select(
-        key, F.greatest(F.col("_local"), F.col("_carry")).cast(df.schema[value].dataType).alias(out))
+        key, F.greatest(F.col("_local_max"), F.col("_carry")).cast(df.schema[value].dataType).alias(out))
 
 
 def sort_by_total(df: DataFrame, score_cols: Sequence[str], tie_cols: Sequence[str],

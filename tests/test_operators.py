@@ -361,3 +361,21 @@ def test_sampled_split_points_above_the_limit(spark, tmp_path):
     for lo, hi in zip(bounds, bounds[1:]):
         share = sum(1 for k in all_keys if k >= lo and (hi is None or k < hi)) / len(all_keys)
         assert 0.08 <= share <= 0.12
+
+
+def test_global_position_when_range_bounds_are_sampled(spark):
+    # Enough rows per input partition that range boundaries come from a sample.
+    df = spark.range(60000).coalesce(1).select(
+        (F.xxhash64("id") % 5000).alias("v"), F.col("id").alias("i"))
+    pos = O.global_position(df, [F.col("v").desc(), "i"], "position", partitions=8)
+    got = sorted((r["position"], -r["v"], r["i"]) for r in pos.collect())
+    assert [p for p, _, _ in got] == list(range(1, 60001))
+    assert [(v, i) for _, v, i in got] == sorted((v, i) for _, v, i in got)
+    per = spark.range(40000).coalesce(1).select(F.format_string("p%05d", "id").alias("k"),
+                                                (F.xxhash64("id") % 1000).alias("m"))
+    run = {r["k"]: r["running_max"] for r in O.running_max(per, "k", "m", partitions=8).collect()}
+    best, expected = None, {}
+    for r in sorted(per.collect(), key=lambda r: r["k"]):
+        best = r["m"] if best is None else max(best, r["m"])
+        expected[r["k"]] = best
+    assert run == expected

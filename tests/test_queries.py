@@ -94,3 +94,22 @@ def test_matches_sql_sf001(spark, sf001, duck_sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd(spark, odd, duck_odd, job, sql):
     assert diff(job(spark, odd), duck_odd, sql) == ""
+
+
+ORDER_SENSITIVE = [
+    (sales.score_ranking, sales.SCORE_RANKING_SQL),
+    (corpus.distinct_tokens, corpus.DISTINCT_TOKENS_SQL),
+    (corpus.numeric_token_sort, corpus.NUMERIC_TOKEN_SORT_SQL),
+    (cells.split_points, cells.SPLIT_POINTS_SQL),
+    (sales.running_province_max, sales.RUNNING_PROVINCE_MAX_SQL),
+    (corpus.top_words, corpus.TOP_WORDS_SQL),
+    (weblog.top_urls, weblog.TOP_URLS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ORDER_SENSITIVE, ids=[c[0].__name__ for c in ORDER_SENSITIVE])
+def test_order_sensitive_jobs_at_larger_scale(spark, job, sql):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert diff(job(spark, root), duck(root), sql) == ""

@@ -39,7 +39,12 @@ def _ranged(df: DataFrame, cols: list[Column], partitions: int | None) -> DataFr
         .withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), 33)) \
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).drop("_mid")
-    return tagged.checkpoint(eager=True)
+    # Cached while the checkpoint is written, so the sorted partitions are
+    # computed once; the checkpointed frame no longer needs the cache.
+    tagged.persist()
+    stored = tagged.checkpoint(eager=True)
+    tagged.unpersist()
+    return stored
 
 
 def global_position(df: DataFrame, order: Sequence[Column | str], out: str = "position",

@@ -7,8 +7,9 @@
                                           --staging S --quarantine Q [--reload]
 
 ``--input-format text`` reads raw text files (a file or a folder tree);
-``parquet`` reads a line table with a ``line`` column. Outputs replace
-earlier outputs at the same path.
+``parquet`` reads a line table with a ``line`` column. An existing output
+is replaced only with ``--replace``; otherwise the job stops without
+touching it.
 """
 
 from __future__ import annotations
@@ -60,21 +61,25 @@ def main(argv: list[str] | None = None) -> int:
     ld.add_argument("--partitions", type=int, default=10)
     ld.add_argument("--batch", type=int, default=5000)
 
+    for sp in (wc, al, ac):
+        sp.add_argument("--replace", action="store_true", help="replace an existing output")
+
     args = parser.parse_args(argv)
     spark = build_session(f"strata-{args.command}")
+    mode = "overwrite" if getattr(args, "replace", False) else "errorifexists"
 
     if args.command == "word-count":
         from strata.plans.corpus import run_word_count
         run_word_count(spark, _lines(spark, args.input, args.input_format).select("line"),
-                       args.output, sep=args.sep, with_bucket=not args.no_bucket)
+                       args.output, sep=args.sep, with_bucket=not args.no_bucket, mode=mode)
     elif args.command == "access-log-to-parquet":
         from strata.plans.weblog import run_access_log_to_parquet
         run_access_log_to_parquet(_lines(spark, args.input, args.input_format).select("line"),
-                                  args.output)
+                                  args.output, mode=mode)
     elif args.command == "apply-account-changes":
         from strata.plans.accounts import run_apply_changes
         run_apply_changes(spark.read.parquet(args.accounts), spark.read.parquet(args.changes),
-                          args.output)
+                          args.output, mode=mode)
     elif args.command == "account-tsv-load":
         from strata.plans.account_load import load_account_export
         lines = _lines(spark, args.input, args.input_format)

@@ -59,20 +59,21 @@ def keyed_delete_where(spark: SparkSession, root: str, max_chars: int = 10) -> D
     return stage(state, f"{work_dir(spark, 'keyed_delete_where')}/version=1")
 
 
-def run_apply_changes(target: DataFrame, changes: DataFrame, output: str) -> DataFrame:
+def run_apply_changes(target: DataFrame, changes: DataFrame, output: str,
+                      mode: str = "overwrite") -> DataFrame:
     """Apply a change feed to ``target`` and write the final state as a new version.
 
     Changes with a null key go to ``<output>/quarantine``; the state goes to
     ``<output>/state``. Returns the stored state.
     """
-    changes.where(F.col("account_id").isNull()).write.mode("overwrite") \
+    changes.where(F.col("account_id").isNull()).write.mode(mode) \
         .parquet(f"{output}/quarantine")
     good = changes.where(F.col("account_id").isNotNull())
     state = K.apply_changes(target, good, ["account_id"], "change_seq", "op",
                             row_cols={"info_account": "info_account",
                                       "info_passwd": "info_passwd",
                                       "updated_at": "changed_at"})
-    return stage(state, f"{output}/state")
+    return stage(state, f"{output}/state", mode=mode)
 
 
 def apply_account_changes(spark: SparkSession, root: str) -> DataFrame:

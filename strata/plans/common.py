@@ -16,13 +16,14 @@ def table(spark: SparkSession, root: str, name: str, cols: Sequence[str] | None
     return df.select(*cols) if cols else df
 
 
-def stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+          mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored copy.
 
     Used to compute a result once, cut its lineage, and feed several
     outputs (or later stages) from the stored files.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

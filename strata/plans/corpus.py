@@ -23,8 +23,9 @@ SMALL_FILE_LIMIT = 2_097_152
 # ---------------------------------------------------------------- word counts
 
 def run_word_count(spark: SparkSession, lines: DataFrame, output: str, sep: str = " ",
-                   with_bucket: bool = True) -> DataFrame:
-    """Count words and write ``word<TAB>count`` lines, replacing earlier output.
+                   with_bucket: bool = True, mode: str = "overwrite") -> DataFrame:
+    """Count words and write ``word<TAB>count`` lines, replacing earlier output
+    (``mode="errorifexists"`` refuses to touch an existing output instead).
 
     With ``with_bucket`` each word is tagged 0/1 by its initial (see
     :func:`strata.functions.text.initial_bucket`) and each bucket gets its own
@@ -35,7 +36,7 @@ def run_word_count(spark: SparkSession, lines: DataFrame, output: str, sep: str
     if with_bucket:
         counts = counts.withColumn("bucket", initial_bucket("word"))
         parts = ("bucket",)
-    text_sink(counts, output, ["word", "count"], partition_by=parts)
+    text_sink(counts, output, ["word", "count"], partition_by=parts, mode=mode)
     return read_word_counts(spark, output, with_bucket)
 
 

@@ -37,10 +37,11 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
     return recs.distinct().withColumn("day", log_day("date"))
 
 
-def run_access_log_to_parquet(lines: DataFrame, output: str) -> DataFrame:
+def run_access_log_to_parquet(lines: DataFrame, output: str, mode: str = "overwrite") -> DataFrame:
     """Parse log lines and write ``(ip, date, method, url, status)`` Parquet,
-    replacing earlier output. Returns the records read back."""
-    parse_access_log(spread(lines)).write.mode("overwrite").parquet(output)
+    replacing earlier output (``mode="errorifexists"`` refuses to touch an
+    existing output instead). Returns the records read back."""
+    parse_access_log(spread(lines)).write.mode(mode).parquet(output)
     return lines.sparkSession.read.parquet(output)
 
 

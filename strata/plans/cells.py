@@ -158,7 +158,9 @@ def salted_bulk_layout(spark: SparkSession, root: str, n_ranges: int = 10) -> Da
     accounts = table(spark, root, "accounts")
     key = salted_row_key("account_id", epoch_millis("updated_at"))
     out = work_dir(spark, "salted_bulk_layout")
-    cells = stage(account_cells(accounts, key), f"{out}/cells")
+    # Cells are cheap to derive from the account scan, so the split-point
+    # pass and the layout pass each derive them rather than storing a copy.
+    cells = account_cells(accounts, key)
     splits = split_points_of(cells.select("row_key").distinct(), "row_key", n_ranges)
     # At most n_ranges - 1 keys reach the driver.
     points = [bytes(r["row_key"]) for r in splits.orderBy("split_no").collect()]

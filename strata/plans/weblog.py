@@ -25,16 +25,22 @@ def parsed_log(spark: SparkSession, root: str, keep: tuple[str, ...] = (),
     return parse_access_log(lines, keep=keep)
 
 
-def requests(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed records with ``day``, one per distinct (path, offset).
+RECORD_FIELDS = ("ip", "date", "method", "url", "status")
+
+
+def requests(spark: SparkSession, root: str, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
+    """Parsed records narrowed to ``fields`` (plus ``day`` when ``date`` is
+    among them), one per distinct (path, offset).
 
     Rows sharing (path, offset) are copies of one delivered line, so their
-    parsed records are equal and a plain ``distinct`` removes them: a hash
-    aggregation on the same keys the input was spread on, with no sort and
-    no further shuffle.
+    parsed records are equal and a plain ``distinct`` over (path, offset,
+    *fields) removes them: a hash aggregation whose shuffle carries only the
+    fields the report needs, and none at all when the input was spread on
+    (path, offset).
     """
     recs = parsed_log(spark, root, keep=("path", "offset"), spread_keys=("path", "offset"))
-    return recs.distinct().withColumn("day", log_day("date"))
+    unique = recs.select("path", "offset", *fields).distinct()
+    return unique.withColumn("day", log_day("date")) if "date" in fields else unique
 
 
 def run_access_log_to_parquet(lines: DataFrame, output: str, mode: str = "overwrite") -> DataFrame:
@@ -59,19 +65,20 @@ def access_log_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_page_views(spark: SparkSession, root: str) -> DataFrame:
     """Requests and distinct client addresses per day."""
-    return requests(spark, root).groupBy("day").agg(
+    return requests(spark, root, ("date", "ip")).groupBy("day").agg(
         F.count(F.lit(1)).alias("page_views"), F.count_distinct("ip").alias("unique_ips"))
 
 
 def top_urls(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` most requested URLs with their rank, ties at the boundary included."""
-    hits = requests(spark, root).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
+    hits = requests(spark, root, ("url",)).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
     return top_k_with_ties(hits, "hits", k).select("url", "hits", "rank")
 
 
 def status_counts_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Requests per (day, status); a null status is its own group."""
-    return requests(spark, root).groupBy("day", "status").agg(F.count(F.lit(1)).alias("hits"))
+    return requests(spark, root, ("date", "status")).groupBy("day", "status") \
+        .agg(F.count(F.lit(1)).alias("hits"))
 
 
 def heavy_client_ips(spark: SparkSession, root: str, share: float = 0.05) -> DataFrame:
@@ -80,7 +87,7 @@ def heavy_client_ips(spark: SparkSession, root: str, share: float = 0.05) -> Dat
     The total is summed from the per-address counts, so both read the same
     shuffle output instead of parsing the log twice.
     """
-    per_ip = requests(spark, root).groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
+    per_ip = requests(spark, root, ("ip",)).groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
     total = per_ip.agg(F.sum("hits")).scalar()
     return per_ip.where(F.col("hits") > F.lit(share) * total) \
         .select("ip", "hits", (F.col("hits") / total).cast("double").alias("share"))
@@ -93,7 +100,7 @@ def approx_unique_ips_per_day(spark: SparkSession, root: str, lg_k: int = 14) ->
     standard error); sketches are merged across tasks, so a busy day costs
     one fixed-size sketch per task, not its list of addresses.
     """
-    return requests(spark, root).groupBy("day").agg(
+    return requests(spark, root, ("date", "ip")).groupBy("day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("double").alias("unique_ips"))
 
 
@@ -103,7 +110,7 @@ def approx_top_urls(spark: SparkSession, root: str, share: float = 0.01) -> Data
     Counts are combined per task before the shuffle, so the exact count is
     as cheap as a sketch here and the reported hits carry no error.
     """
-    per_url = requests(spark, root).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
+    per_url = requests(spark, root, ("url",)).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
     total = per_url.agg(F.sum("hits")).scalar()
     return per_url.where(F.col("hits") > F.lit(share) * total) \
         .select("url", F.col("hits").cast("double").alias("hits"))

@@ -62,3 +62,13 @@ def test_log_dedup_uses_hash_aggregation(spark, sf001):
 def test_no_python_evaluation(spark, sf001, job):
     p = plan(job(spark, sf001))
     assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
+
+
+def test_key_range_scan_bounds_reach_the_scan(spark, sf001):
+    p = plan(cells.cells_range_scan(spark, sf001))
+    assert "GreaterThanOrEqual(row_key" in p and "LessThan(row_key" in p
+
+
+def test_column_lookup_filters_reach_the_scan(spark, sf001):
+    p = plan(cells.cells_get(spark, sf001))
+    assert "EqualTo(family,info)" in p and "EqualTo(qualifier,name)" in p

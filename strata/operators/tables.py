@@ -106,26 +106,37 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], se
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, if_exists: str = "skip",
-                  staging_path: str | None = None) -> None:
+                  staging_path: str | None = None,
+                  buckets: tuple[int, Sequence[str]] | None = None) -> None:
     """Materialise ``df`` as catalog table ``name``.
 
     ``skip`` leaves an existing table untouched and creates an absent one.
     ``replace`` first stages the rows at ``staging_path`` (so rows read from
     the table itself are safe), then drops the old table and creates the new
-    one from the staged copy.
+    one from the staged copy. ``buckets=(n, keys)`` stores the table hashed
+    into ``n`` buckets on ``keys`` and sorted by them, so later joins and
+    aggregations on those keys read it without a shuffle.
     """
     if if_exists not in ("skip", "replace"):
         raise ValueError("if_exists must be 'skip' or 'replace'")
+
+    def create(rows: DataFrame) -> None:
+        writer = rows.write.format("parquet")
+        if buckets:
+            n, keys = buckets
+            writer = writer.bucketBy(n, *keys).sortBy(*keys)
+        writer.saveAsTable(name)
+
     exists = spark.catalog.tableExists(name)
     if if_exists == "skip":
         if not exists:
-            df.write.format("parquet").saveAsTable(name)
+            create(df)
         return
     if staging_path is None:
         raise ValueError("replace needs a staging path")
     df.write.mode("overwrite").parquet(staging_path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.read.parquet(staging_path).write.format("parquet").saveAsTable(name)
+    create(spark.read.parquet(staging_path))
 
 
 def sql_query(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:

@@ -72,3 +72,24 @@ def test_key_range_scan_bounds_reach_the_scan(spark, sf001):
 def test_column_lookup_filters_reach_the_scan(spark, sf001):
     p = plan(cells.cells_get(spark, sf001))
     assert "EqualTo(family,info)" in p and "EqualTo(qualifier,name)" in p
+
+
+def test_bucketed_table_joins_without_shuffle(spark, sf001):
+    import uuid
+
+    from strata.operators.tables import publish_table
+    from strata.session import new_work_dir
+
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{new_work_dir(spark, 'test-buckets')}'")
+    rows = spark.read.parquet(f"{sf001}/accounts.parquet")
+    publish_table(spark, rows, f"{db}.a", buckets=(8, ["account_id"]))
+    publish_table(spark, rows.select("account_id", "info_passwd"), f"{db}.b", buckets=(8, ["account_id"]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table(f"{db}.a").join(spark.table(f"{db}.b"), "account_id")
+        p = plan(joined)
+        assert "SortMergeJoin" in p and "Exchange" not in p
+        assert joined.count() == rows.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -88,3 +88,24 @@ def test_inverted_index_sums_to_word_counts(spark, lines):
     df = spark.createDataFrame([(f"/f{i % 3}", x) for i, x in enumerate(lines)], "path string, line string")
     idx = T.inverted_index(df).groupBy("word").agg(F.sum("n").alias("n"))
     assert sorted(map(tuple, idx.collect())) == sorted(map(tuple, T.word_count(df).collect()))
+
+
+@SETTINGS
+@given(facts=st.lists(st.sampled_from(["c1", "c2", "c3", "", "c_hot"]), max_size=25),
+       dims=st.lists(st.tuples(st.sampled_from(["c1", "c2", "c_hot", " c1"]), st.text("rgb", min_size=1, max_size=3)),
+                     max_size=10))
+def test_lookup_joins_keep_every_fact_row_once(spark, facts, dims):
+    from strata.operators import joins as J
+
+    fact = spark.createDataFrame([(str(i), k) for i, k in enumerate(facts)], "student_id string, class_id string")
+    dim = spark.createDataFrame([("p", i, k, n) for i, (k, n) in enumerate(dims)],
+                                "path string, offset bigint, class_id string, class_name string")
+    first = J.shuffle_lookup_join(fact, dim, "class_id", ["class_name"], ["path", "offset"])
+    last = J.broadcast_lookup_join(fact, dim, "class_id", ["class_name"], ["path", "offset"])
+    for joined, pick in ((first, 0), (last, -1)):
+        got = sorted((r["student_id"], r["class_name"]) for r in joined.collect())
+        names = {}
+        for k, n in dims:
+            names.setdefault(k, []).append(n)
+        expected = sorted((str(i), names[k][pick] if k in names else None) for i, k in enumerate(facts))
+        assert got == expected

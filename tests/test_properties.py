@@ -109,3 +109,24 @@ def test_lookup_joins_keep_every_fact_row_once(spark, facts, dims):
             names.setdefault(k, []).append(n)
         expected = sorted((str(i), names[k][pick] if k in names else None) for i, k in enumerate(facts))
         assert got == expected
+
+
+def _split_rule(line: str, sep: str) -> list[str]:
+    """Split at every ``sep``, then drop trailing empty fields; a line made only
+    of separators gives no fields, an empty line gives one empty field."""
+    if line == "":
+        return [""]
+    parts = line.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@SETTINGS
+@given(lines=st.lists(st.text(alphabet="a,b ,é", max_size=10), min_size=1, max_size=30))
+def test_split_fields_follows_the_split_rule(spark, lines):
+    from strata.functions.text import split_fields
+
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["f"] for r in df.select("i", split_fields("line", ",").alias("f")).collect()}
+    assert [got[i] for i in range(len(lines))] == [_split_rule(x, ",") for x in lines]

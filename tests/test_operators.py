@@ -379,3 +379,20 @@ def test_global_position_when_range_bounds_are_sampled(spark):
         best = r["m"] if best is None else max(best, r["m"])
         expected[r["k"]] = best
     assert run == expected
+
+
+def test_log_day_month_spellings_and_bad_dates(spark):
+    import calendar
+
+    from strata.functions.records import log_day
+
+    cases = []
+    for m in range(1, 13):
+        full, short = calendar.month_name[m], calendar.month_abbr[m]
+        cases += [(f"05/{full}/2026:01:02:03", dt.date(2026, m, 5)),
+                  (f"05/{short}/2026:01:02:03", dt.date(2026, m, 5)),
+                  (f"05/{full.upper()}/2026:01:02:03", dt.date(2026, m, 5))]
+    cases += [("30/Feb/2026:00:00:00", None), ("05/Marchy/2026:00:00:00", None), ("garbage", None)]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "d string")
+    got = [r[0] for r in df.select(log_day("d")).collect()]
+    assert got == [d for _, d in cases]

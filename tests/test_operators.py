@@ -396,3 +396,16 @@ def test_log_day_month_spellings_and_bad_dates(spark):
     df = spark.createDataFrame([(t,) for t, _ in cases], "d string")
     got = [r[0] for r in df.select(log_day("d")).collect()]
     assert got == [d for _, d in cases]
+
+
+def test_strict_int_boundaries(spark):
+    from strata.functions.text import strict_int
+
+    cases = [("2147483647", 2147483647, 2147483647), ("-2147483648", -2147483648, -2147483648),
+             ("2147483648", None, 2147483648), ("+007", 7, 7), ("-0", 0, 0), ("", None, None),
+             (" 5", None, None), ("5 ", None, None), ("1.5", None, None), ("1e3", None, None),
+             ("٣", None, None), ("9223372036854775807", None, 9223372036854775807),
+             ("9223372036854775808", None, None), (None, None, None)]
+    df = spark.createDataFrame([(t,) for t, _, _ in cases], "t string")
+    got = [(r[0], r[1]) for r in df.select(strict_int("t", 32), strict_int("t", 64)).collect()]
+    assert got == [(a, b) for _, a, b in cases]

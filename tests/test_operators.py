@@ -409,3 +409,26 @@ def test_strict_int_boundaries(spark):
     df = spark.createDataFrame([(t,) for t, _, _ in cases], "t string")
     got = [(r[0], r[1]) for r in df.select(strict_int("t", 32), strict_int("t", 64)).collect()]
     assert got == [(a, b) for _, a, b in cases]
+
+
+def test_account_tsv_parsing_odd_rows(spark):
+    from strata.functions.records import parse_account_tsv
+
+    # Made-up export lines for the test.
+    rest = ["A1", "K1", "名前", "1", "0", "2025-01-01 00:00:00", "2025/01/02", "M1", "1", "normal", "101", "W01"]
+    good = "\t".join(["7"] + rest + ["Y"])
+    lines = [
+        "\ufeff" + good,                     # byte-order mark before the first field
+        "\t".join([" 8 "] + rest + [""]),         # padded id, empty last field
+        "\t".join(["9"] + rest),                  # 13 fields
+        "\t".join(["x9"] + rest + ["N"]),         # non-numeric id
+        "\t".join(["-9"] + rest + ["N"]),         # signed id
+        "\t".join(["99999999999999999999"] + rest + ["N"]),  # beyond 64 bits
+    ]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "offset bigint, line string") \
+        .withColumn("path", F.lit("/exports/a.tsv"))
+    got = parse_account_tsv(df).orderBy("offset").collect()
+    assert [r["inner_account_id"] for r in got[:2]] == [7, 8]
+    assert got[0]["has_auxiliary"] == "Y" and got[1]["has_auxiliary"] == ""
+    assert got[0]["custom_cname"] == "名前"
+    assert [r["reason"] is None for r in got] == [True, True, False, False, False, False]

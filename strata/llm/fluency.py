@@ -59,7 +59,7 @@ def _scores(n: np.ndarray, grams: list[np.ndarray], count_of, total: float, back
         seen = whole & (count >= least)
         score = np.where(seen, np.log(np.maximum(count, 1) / np.maximum(context, 1)), np.where(whole, np.log(backoff) + score, score))
         shorter = count
-    return np.bincount(np.repeat(np.arange(len(n)), n), weights=score, minlength=len(n))
+    return np.bincount(np.repeat(np.arange(len(n)), n), weights=score, minlength=len(n)).astype(np.float64)
 
 
 def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: int = ORDER, backoff: float = BACKOFF,

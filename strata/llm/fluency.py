@@ -75,7 +75,7 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: in
         n, grams = _grams(texts, order)
         own = np.concatenate(grams)
         keys, counts = np.unique(own[own > 0], return_counts=True)
-        return n, grams, np.append(keys, _TOTAL), np.append(counts, n.sum())
+        return n, grams, np.insert(keys, 0, _TOTAL), np.insert(counts, 0, n.sum())
 
     def ask(table: pa.Table) -> pa.Table:
         _, _, keys, counts = distinct(table["text"])
@@ -86,21 +86,20 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: in
         _, place = np.unique(unpack(table, "c0", np.uint64), return_inverse=True)
         sums = np.bincount(place, weights=unpack(table, "c1", np.uint64)).astype(np.uint64)[place]
         ends = np.cumsum([len(x) // 8 for x in table["c0"].to_pylist()])[:-1]
-        return table.select(["block", "bucket", "c0"]).append_column(
-            "c1", pa.array([x.tobytes() for x in np.split(sums, ends)], pa.binary()))
+        return table.select(["block", "bucket"]).append_column(
+            "c0", pa.array([x.tobytes() for x in np.split(sums, ends)], pa.binary()))
 
     def add_up(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        n, grams, _, _ = distinct(texts["text"])
-        keys, sums = unpack(counts, "c0", np.uint64), unpack(counts, "c1", np.uint64)
-        order_ = np.argsort(keys)
-        keys, sums = keys[order_], sums[order_].astype(np.float64)
+        n, grams, keys, _ = distinct(texts["text"])
+        # buckets are ranges of hashes, so their sums follow one another like the sorted keys
+        sums = unpack(counts.sort_by("bucket"), "c0", np.uint64).astype(np.float64)
         count_of = lambda gram: sums[np.minimum(np.searchsorted(keys, gram), len(keys) - 1)]
         total = count_of(np.array([_TOTAL]))[0]
         return pa.table({"doc_id": texts["doc_id"], "n_words": n.astype(np.int64),
                          "log_score": _scores(n, grams, count_of, total, backoff, least)})
 
     asked = rows.groupBy("block").applyInArrow(ask, "bucket long, c0 binary, c1 binary, block long")
-    counted = asked.groupBy("bucket").applyInArrow(count, "block long, bucket long, c0 binary, c1 binary")
+    counted = asked.groupBy("bucket").applyInArrow(count, "block long, bucket long, c0 binary")
     return rows.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         add_up, f"doc_id {kind}, n_words long, log_score double")
 

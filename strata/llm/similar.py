@@ -1,7 +1,8 @@
 """Groups of documents whose sets of word 5-grams have a Jaccard similarity of 0.75 or more.
 
 Two sets that are so alike share a token early in any common order of tokens.
-With rare tokens first, each set is indexed by its first tokens; a set of which
+With rare tokens first, then by class of frequency, each set is indexed by its
+first tokens; a set of which
 almost all tokens are frequent is also indexed by pairs of neighbouring frequent
 tokens, from a longer prefix. Every pair of similar sets meets under one of these
 signatures. Pairs that meet are compared by their whole sets.
@@ -53,8 +54,8 @@ def _sets(texts: pa.Array):
             yield first + k, key, tokens
 
 
-def _frequent_tokens(docs: DataFrame, buckets: int, max_frequent: int) -> np.ndarray:
-    """Tokens in many sets, as sorted (bucket, low half of the hash) numbers."""
+def _frequent_tokens(docs: DataFrame, buckets: int, max_frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens in many sets, as sorted (bucket, low half of the hash) numbers, and the class of each by its frequency."""
     def spread(batches):
         for batch in batches:
             sets = {key: tokens for _, key, tokens in _sets(batch.column("text")) if len(tokens)}
@@ -75,38 +76,47 @@ def _frequent_tokens(docs: DataFrame, buckets: int, max_frequent: int) -> np.nda
         if total > max_frequent:
             least = n + 1
             break
-    return np.sort(counts.where(F.col("n") >= least).select("token").toArrow()["token"].to_numpy().astype(np.uint64))
+    found = counts.where(F.col("n") >= least).select("token", (4 * F.log2("n")).cast("int").alias("level")).toArrow()
+    tokens, levels = found["token"].to_numpy().astype(np.uint64), found["level"].to_numpy().astype(np.uint8)
+    order = np.argsort(tokens)
+    return tokens[order], levels[order]
 
 
-def _signatures(tokens: np.ndarray, frequent: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of a set, and how many of its tokens no partner shares that first meets it there."""
+def _signatures(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], buckets: int):
+    """Signatures of a set; for each, tokens that a partner which first meets it there lacks, and its place among pairs."""
+    known, levels = frequent
     ids = bucket_of(tokens, buckets) << _HALF | tokens & _LOW
-    at = np.searchsorted(frequent, ids)
-    often = np.zeros(len(tokens), bool)
-    inside = at < len(frequent)
-    often[inside] = frequent[at[inside]] == ids[inside]
+    at = np.minimum(np.searchsorted(known, ids), max(0, len(known) - 1))
+    often = known[at] == ids if len(known) else np.zeros(len(tokens), bool)
     rare, common = tokens[~often], tokens[often]
     spare = len(tokens) // 4
     single = rare[: spare + 1]
     pairs = common[:0]
     if len(rare) <= spare and len(common) > 1:
+        common = common[np.argsort(levels[at[often]], kind="stable")]
         pairs = common[: len(tokens) // 2 - 2 * len(rare) + 2]
         pairs = mix(pairs[:-1] * np.uint64(3) + pairs[1:])
-    return np.concatenate((single, pairs)), np.concatenate((np.arange(len(single)), np.full(len(pairs), len(rare))))
+    return (np.concatenate((single, pairs)), np.concatenate((np.arange(len(single)), np.full(len(pairs), len(rare)))),
+            np.concatenate((np.zeros(len(single), np.int64), np.arange(len(pairs)))))
 
 
-def _may_link(size_a, errors_a, size_b, errors_b):
-    """Whether sets of these sizes with so many unshared tokens can be similar; works on arrays and columns."""
+def _may_link(size_a, errors_a, place_a, size_b, errors_b, place_b):
+    """Whether two sets that first meet under a signature can be similar; works on arrays and columns.
+
+    Similar sets of together n tokens share 3/7 n and lack n/7 of each other's.
+    Before the first pair that both have, one in three tokens at least is lacking.
+    """
     both = size_a + size_b
-    return (7 * (size_a - errors_a) >= 3 * both) & (7 * (size_b - errors_b) >= 3 * both)
+    return ((7 * (size_a - errors_a) >= 3 * both) & (7 * (size_b - errors_b) >= 3 * both)
+            & (7 * (3 * (errors_a + errors_b) + place_a + place_b) <= 3 * both))
 
 
-_MEETINGS = "sig long, a long, b long, size long, errors long"
+_MEETINGS = "sig long, a long, b long, size long, errors long, place long"
 FEW = 16
 
 
 def _meetings(docs: DataFrame, frequent, buckets: int) -> DataFrame:
-    """Pairs (a, b) that meet under a signature of few sets, and the members (sig, a, size, errors) of larger ones."""
+    """Pairs (a, b) that meet under a signature of few sets, and the members (sig, a, size, errors, place) of larger ones."""
     def index(batches):
         for batch in batches:
             sets = {key: tokens for _, key, tokens in _sets(batch.column("text")) if len(tokens)}
@@ -116,22 +126,23 @@ def _meetings(docs: DataFrame, frequent, buckets: int) -> DataFrame:
                 sigs = np.concatenate([r[2] for r in rows])
                 yield pack(bucket_of(sigs, buckets), sigs, np.repeat(np.array([r[0] for r in rows]), n),
                               np.repeat(np.array([r[1] for r in rows], np.uint32), n),
-                              np.concatenate([r[3] for r in rows]).astype(np.uint32))
+                              np.concatenate([r[3] for r in rows]).astype(np.uint32),
+                              np.concatenate([r[4] for r in rows]).astype(np.uint32))
 
     def meet(table: pa.Table) -> pa.Table:
         sig, key = unpack(table, "c0", np.uint64), unpack(table, "c1", np.int64)
-        size, errors = (unpack(table, c, np.uint32).astype(np.int64) for c in ("c2", "c3"))
+        size, errors, place = (unpack(table, c, np.uint32).astype(np.int64) for c in ("c2", "c3", "c4"))
         order = np.lexsort((key, sig))
         order = order[np.concatenate(([True], (np.diff(sig[order]) != 0) | (np.diff(key[order]) != 0)))]
-        sig, key, size, errors = sig[order], key[order], size[order], errors[order]
-        _, place, members = np.unique(sig, return_inverse=True, return_counts=True)
-        members = members[place]
+        sig, key, size, errors, place = (x[order] for x in (sig, key, size, errors, place))
+        _, run, members = np.unique(sig, return_inverse=True, return_counts=True)
+        members = members[run]
         few = np.flatnonzero((members > 1) & (members <= FEW))
         found = []
         for step in range(1, FEW):
             i, j = few[:-step], few[step:]
             i, j = i[sig[i] == sig[j]], j[sig[i] == sig[j]]
-            fits = _may_link(size[i], errors[i], size[j], errors[j])
+            fits = _may_link(size[i], errors[i], place[i], size[j], errors[j], place[j])
             found.append(np.stack((key[i[fits]], key[j[fits]]), axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         many = np.flatnonzero(members > FEW)
@@ -141,9 +152,9 @@ def _meetings(docs: DataFrame, frequent, buckets: int) -> DataFrame:
         return pa.table({
             "sig": pa.array(both(none, sig[many].view(np.int64)), mask=is_pair), "a": both(pairs[:, 0], key[many]),
             "b": pa.array(both(pairs[:, 1], key[many]), mask=~is_pair), "size": both(none, size[many]),
-            "errors": both(none, errors[many])})
+            "errors": both(none, errors[many]), "place": both(none, place[many])})
 
-    packed = docs.mapInArrow(index, "bucket long, c0 binary, c1 binary, c2 binary, c3 binary")
+    packed = docs.mapInArrow(index, "bucket long, c0 binary, c1 binary, c2 binary, c3 binary, c4 binary")
     return stored(packed.groupBy("bucket").applyInArrow(meet, _MEETINGS))
 
 
@@ -185,10 +196,10 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
     """Links (a, b) that join all similar sets into their components."""
-    runs = meetings.where("sig is not null").select("sig", F.col("a").alias("key"), "size", "errors")
-    hubs = runs.groupBy("sig").agg(F.min(F.struct("errors", "key", "size")).alias("hub"))
+    runs = meetings.where("sig is not null").select("sig", F.col("a").alias("key"), "size", "errors", "place")
+    hubs = runs.groupBy("sig").agg(F.min(F.struct("errors", "key", "size", "place")).alias("hub"))
     stars = runs.join(hubs, "sig").where("key <> hub.key").where(
-        _may_link(F.col("size"), F.col("errors"), F.col("hub.size"), F.col("hub.errors"))).select(
+        _may_link(*map(F.col, ("size", "errors", "place", "hub.size", "hub.errors", "hub.place")))).select(
         F.col("key").alias("a"), F.col("hub.key").alias("b")).distinct()
     links = _similar(docs, meetings.where("sig is null").select("a", "b").unionByName(stars))
     if runs.isEmpty():
@@ -199,7 +210,7 @@ def _links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
     apart = stored(placed.join(mixed, "sig"))
     one, two = apart.alias("one"), apart.alias("two")
     left = one.join(two, (F.col("one.sig") == F.col("two.sig")) & (F.col("one.label") < F.col("two.label")) & _may_link(
-        F.col("one.size"), F.col("one.errors"), F.col("two.size"), F.col("two.errors")))
+        *(F.col(f"{side}.{c}") for side in ("one", "two") for c in ("size", "errors", "place"))))
     left = stored(left.select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct())
     return links if left.isEmpty() else links.unionByName(_similar(docs, left))
 

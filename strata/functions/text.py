@@ -38,7 +38,9 @@ def split_fields(line: Column | str, sep_regex: str) -> Column:
     line of separators only, such as ``,,``, gives no fields.
     """
     text = _col(line)
-    stripped = F.regexp_replace(text, f"(?:{sep_regex})+$", "")
+    signs = re.fullmatch(r"\[([^\]\\]+)\]\+?|\\?(.)", sep_regex)
+    # rtrim takes time linear in the line; other patterns are anchored at its very end
+    stripped = F.rtrim(text, F.lit(signs[1] or signs[2])) if signs else F.regexp_replace(text, f"(?:{sep_regex})++\\z", "")
     only_separators = (stripped == F.lit("")) & (text != F.lit(""))
     return F.when(only_separators, F.array().cast("array<string>")) \
         .otherwise(F.split(stripped, sep_regex, -1))
@@ -73,4 +75,4 @@ def strict_int(text: Column | str, bits: int = 32, allow_plus: bool = True) -> C
     sign = "[+-]?" if allow_plus else "-?"
     target = "int" if bits == 32 else "bigint"
     t = _col(text)
-    return F.when(t.rlike(f"^{sign}[0-9]+$"), t.try_cast(target))
+    return F.when(t.rlike(f"\\A{sign}[0-9]+\\z"), t.try_cast(target))

@@ -13,11 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir
-
-# Largest reduced dimension that may be broadcast to every task.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
 
 def pick_per_key(dim: DataFrame, key: str, cols: Sequence[str], order_by: Sequence[str],
                  last: bool = False) -> DataFrame:
@@ -39,18 +34,8 @@ def shuffle_lookup_join(fact: DataFrame, dim: DataFrame, key: str, cols: Sequenc
     return fact.join(reduced.hint("merge"), key, "left")
 
 
-def broadcast_lookup_join(fact: DataFrame, dim: DataFrame, key: str, cols: Sequence[str],
-                          order_by: Sequence[str], last: bool = True,
-                          max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Map-side left join against an in-memory copy of the reduced dimension.
-
-    The reduced dimension is checkpointed and counted (stopping at
-    ``max_rows + 1``); only within that bound is it broadcast, otherwise the
-    join falls back to the reduce-side plan.
-    """
-    ensure_checkpoint_dir(dim.sparkSession)
-    # Stored once: the size check and the join read the same copy.
-    reduced = pick_per_key(dim, key, cols, order_by, last).checkpoint(eager=True)
-    if reduced.limit(max_rows + 1).count() <= max_rows:
-        return fact.join(F.broadcast(reduced), key, "left")
-    return fact.join(reduced.hint("merge"), key, "left")
+def lookup_join(fact: DataFrame, dim: DataFrame, key: str, cols: Sequence[str],
+                order_by: Sequence[str], last: bool = True) -> DataFrame:
+    """Left join whose plan Spark chooses by the size of the reduced dimension:
+    a small one is broadcast, a large one is shuffled and merged."""
+    return fact.join(pick_per_key(dim, key, cols, order_by, last), key, "left")

@@ -22,7 +22,8 @@ def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc() if isinstance(c, str) else c for c in order]
 
 
-def _ranged(df: DataFrame, cols: list[Column], partitions: int | None) -> DataFrame:
+def _ranged(df: DataFrame, cols: list[Column], partitions: int | None,
+            split_ties: bool = False) -> DataFrame:
     """Range-partition and sort ``df``, tag each row with its partition and index,
     and checkpoint the result.
 
@@ -35,7 +36,10 @@ def _ranged(df: DataFrame, cols: list[Column], partitions: int | None) -> DataFr
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(spark)
-    tagged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols) \
+    # The last range column splits rows that are equal in all others.
+    dealt = df.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id())) if split_ties else df
+    tie = ["_tie"] if split_ties else []
+    tagged = dealt.repartitionByRange(n, *cols, *tie).sortWithinPartitions(*cols, *tie).drop(*tie) \
         .withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), 33)) \
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).drop("_mid")
@@ -58,7 +62,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str], out: str = "po
     distinct, consecutive positions. The result keeps the range
     partitioning, so writing it lists rows in order, partition by partition.
     """
-    tagged = _ranged(df, _sort_cols(order), partitions)
+    tagged = _ranged(df, _sort_cols(order), partitions, split_ties=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

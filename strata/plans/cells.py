@@ -113,21 +113,16 @@ def sampled_split_points(spark: SparkSession, root: str, n_ranges: int = 10,
     """Nine split keys from a uniform sample of at most ``sample_limit`` distinct keys.
 
     The number of distinct keys is first estimated with a HyperLogLog sketch
-    (no key shuffle). Up to the limit, every key is used and the result is
-    exact. Above it, each key is kept when a hash of the key falls below a
+    (no key shuffle). Well below the limit every key is used and the result is
+    exact. Otherwise each key is kept when a hash of the key falls below a
     threshold, so all copies of a key are in or out together and the sample is
     uniform over distinct keys; only sampled keys are deduplicated and sorted.
     """
     row_keys = _cells(spark, root).select("row_key")
     estimate = row_keys.agg(F.hll_sketch_estimate(F.hll_sketch_agg("row_key", 14))).collect()[0][0]
-    if estimate <= 0.9 * sample_limit:
-        return split_points_of(row_keys.distinct(), "row_key", n_ranges)
-    fraction = 0.95 * sample_limit / estimate
-    while True:
-        sample = row_keys.where(hash_unit("row_key") < F.lit(fraction)).distinct()
-        if sample.count() <= sample_limit:
-            return split_points_of(sample, "row_key", n_ranges)
-        fraction *= 0.9
+    fraction = min(1.0, 0.95 * sample_limit / max(estimate, 1))
+    sample = row_keys.where(hash_unit("row_key") < F.lit(fraction)).distinct()
+    return split_points_of(sample, "row_key", n_ranges)
 
 
 def write_key_ranges(df: DataFrame, splits: list[bytes], output: str) -> DataFrame:
@@ -139,7 +134,7 @@ def write_key_ranges(df: DataFrame, splits: list[bytes], output: str) -> DataFra
     """
     tagged = df.withColumn("range_id", range_id("row_key", [bytearray(s) for s in splits]))
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged.repartitionByRange(n, "row_key").sortWithinPartitions("row_key") \
+    tagged.repartitionByRange(n, "row_key").sortWithinPartitions("range_id", "row_key") \
         .write.mode("overwrite").partitionBy("range_id").parquet(output)
     stored = df.sparkSession.read.parquet(output)
     return stored.withColumn("range_id", F.col("range_id").cast("int"))

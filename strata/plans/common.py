@@ -30,25 +30,6 @@ def stage(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Spread rows over every core when the input arrives in fewer splits than
-    there are cores.
-
-    Per-line parsing and tokenising are CPU-bound; a table stored as one
-    small file would otherwise be parsed by one task. Rows are hashed on
-    ``keys`` (all columns by default), so a later deduplication or grouping on
-    the same keys reuses this partitioning instead of shuffling again. Large
-    inputs already come in many splits, and for them this is a no-op.
-    """
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return df
-    # No explicit count: adaptive execution may merge small partitions
-    # (keeping at least the cluster's parallelism), and a later aggregation
-    # on the same keys still reads this partitioning as it is.
-    return df.repartition(*(keys or df.columns))
-
-
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh output folder for one run of a job, below the shared folder."""
     return new_work_dir(spark, label)

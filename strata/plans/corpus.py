@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import base_name, byte_length_bucket, initial_bucket, split_fields
 from strata.operators import text as T
 from strata.operators.ordering import global_position, top_k_with_ties
-from strata.plans.common import spread, stage, table, work_dir
+from strata.plans.common import stage, table, work_dir
 from strata.sources.sinks import read_text, split_first, split_last, text_sink, text_to_parquet
 
 # Size limit for small files: a file is merged only when strictly smaller.
@@ -52,13 +52,13 @@ def read_word_counts(spark: SparkSession, path: str, with_bucket: bool = True) -
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over every corpus line, bucketed by initial, written as text."""
-    lines = spread(table(spark, root, "doc_lines", ["line"]))
+    lines = table(spark, root, "doc_lines", ["line"])
     return run_word_count(spark, lines, work_dir(spark, "word_count"))
 
 
 def comma_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Counts of comma-separated pieces (blanks kept inside pieces), written as text."""
-    lines = spread(table(spark, root, "doc_lines", ["line"]))
+    lines = table(spark, root, "doc_lines", ["line"])
     return run_word_count(spark, lines, work_dir(spark, "comma_word_count"), sep=",",
                           with_bucket=False)
 
@@ -88,7 +88,7 @@ GROUP BY word
 
 def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words with their rank; ties at the boundary included."""
-    counts = T.word_count(spread(table(spark, root, "doc_lines", ["line"])))
+    counts = T.word_count(table(spark, root, "doc_lines", ["line"]))
     return top_k_with_ties(counts, "count", k).select("word", "count", "rank")
 
 
@@ -105,7 +105,7 @@ WHERE rank <= 100
 
 def document_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per word: number of distinct files holding it and its total occurrences."""
-    return T.document_frequency(spread(table(spark, root, "doc_lines", ["path", "line"])))
+    return T.document_frequency(table(spark, root, "doc_lines", ["path", "line"]))
 
 
 DOCUMENT_FREQUENCY_SQL = """
@@ -118,14 +118,14 @@ GROUP BY word
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct words (HyperLogLog++, about 0.5% standard error)."""
-    return T.approx_distinct_words(spread(table(spark, root, "doc_lines", ["line"])))
+    return T.approx_distinct_words(table(spark, root, "doc_lines", ["line"]))
 
 
 # -------------------------------------------------------------- token listings
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per token with the path and offset of its line and its 1-based position."""
-    return T.tokenize(spread(table(spark, root, "doc_lines", ["path", "offset", "line"])))
+    return T.tokenize(table(spark, root, "doc_lines", ["path", "offset", "line"]))
 
 
 TOKENIZE_LINES_SQL = """
@@ -170,7 +170,7 @@ WHERE token <> ''
 def numeric_token_sort(spark: SparkSession, root: str) -> DataFrame:
     """Distinct integer tokens of the number files ordered by value, then text."""
     toks = T.distinct_tokens(_number_lines(spark, root))
-    valued = toks.where(F.col("token").rlike("^-?[0-9]+$")) \
+    valued = toks.where(F.col("token").rlike(r"\A-?[0-9]+\z")) \
         .withColumn("value", F.col("token").try_cast("bigint")) \
         .where(F.col("value").isNotNull())
     positioned = global_position(valued, ["value", "token"], out="position")
@@ -243,7 +243,7 @@ SELECT path, "offset", f[1] AS first, f[2] AS second FROM t WHERE len(f) = 2
 
 def inverted_index(spark: SparkSession, root: str) -> DataFrame:
     """``(word, path, n)``: occurrences of each word in each file."""
-    return T.inverted_index(spread(table(spark, root, "doc_lines", ["path", "line"])))
+    return T.inverted_index(table(spark, root, "doc_lines", ["path", "line"]))
 
 
 INVERTED_INDEX_SQL = """
@@ -256,7 +256,7 @@ GROUP BY word, path
 
 def inverted_index_packed(spark: SparkSession, root: str) -> DataFrame:
     """``(word, postings)`` with ``name--`` once per occurrence, written as text."""
-    packed = T.inverted_index_packed(spread(table(spark, root, "doc_lines", ["path", "line"])))
+    packed = T.inverted_index_packed(table(spark, root, "doc_lines", ["path", "line"]))
     out = work_dir(spark, "inverted_index_packed")
     text_sink(packed, out, ["word", "postings"])
     raw = read_text(spark, out)
@@ -306,18 +306,25 @@ def select_small_files(lines: DataFrame, name_contains: str = ".txt",
         .where(name.contains(name_contains) & ~name.startswith("_") & ~name.startswith("."))
 
 
+def file_bodies(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """``(name, path, body)``: the lines of each file in offset order, each followed by ``sep``."""
+    per_file = lines.groupBy("path").agg(
+        F.expr(f"listagg(concat(line, '{sep}'), '') WITHIN GROUP (ORDER BY offset)").alias("body"))
+    return per_file.select(base_name("path").alias("name"), "path", "body")
+
+
+def merge_bodies(files: DataFrame) -> DataFrame:
+    """``(name, content)``: the files of each base name joined in ascending path order."""
+    return files.groupBy("name").agg(F.expr("listagg(body, '') WITHIN GROUP (ORDER BY path)").alias("content"))
+
+
 def merge_small_files(lines: DataFrame, sep: str = ",") -> DataFrame:
     """``(name, content)``: lines of every file sharing a base name, each followed by ``sep``.
 
-    Files are concatenated in ascending path order, lines in offset order.
     Each file is assembled on its own first (bounded by the size limit),
     then the files of a name are joined.
     """
-    per_file = lines.groupBy("path").agg(
-        F.expr(f"listagg(concat(line, '{sep}'), '') WITHIN GROUP (ORDER BY offset)").alias("body"))
-    return per_file.select(base_name("path").alias("name"), "path", "body") \
-        .groupBy("name").agg(
-            F.expr("listagg(body, '') WITHIN GROUP (ORDER BY path)").alias("content"))
+    return merge_bodies(file_bodies(lines, sep))
 
 
 def run_small_file_merge(spark: SparkSession, lines: DataFrame, output: str, sep: str = ",") -> DataFrame:
@@ -354,11 +361,11 @@ def run_merge_then_count(spark: SparkSession, lines: DataFrame, output: str, sep
     and store the merged copy; only after it is written, count the ``sep``
     separated words of the merged content (never the name), optionally into
     two initial-letter buckets. Merging with the splitting separator keeps
-    words of different lines apart."""
-    run_small_file_merge(spark, lines, f"{output}/merged", sep=sep)
-    merged = read_text(spark, f"{output}/merged")
-    _, content = split_first("value", "\t")
-    return run_word_count(spark, merged.select(content.alias("line")), f"{output}/counts", sep=sep,
+    words of different lines apart. The words are counted from the stored
+    per-file pieces of the content, so no row is larger than one small file."""
+    files = stage(file_bodies(select_small_files(lines), sep), f"{output}/files")
+    text_sink(merge_bodies(files), f"{output}/merged", ["name", "content"])
+    return run_word_count(spark, files.select(F.col("body").alias("line")), f"{output}/counts", sep=sep,
                           with_bucket=with_bucket)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.records import parse_school
-from strata.operators.joins import broadcast_lookup_join, pick_per_key, shuffle_lookup_join
+from strata.operators.joins import lookup_join, pick_per_key, shuffle_lookup_join
 from strata.plans.common import stage, table, work_dir
 from strata.sources.sinks import text_sink
 
@@ -38,11 +38,11 @@ def student_class_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_map_join(spark: SparkSession, root: str) -> DataFrame:
-    """Each student row joined to an in-memory class list where the last class row per id
+    """Each student row joined to the class list where the last class row per id
     wins; class fields first."""
     classes, students = _school(spark, root)
-    joined = broadcast_lookup_join(students.select("student_id", "name", "class_id"), classes,
-                                   "class_id", ["class_name"], ["path", "offset"], last=True)
+    joined = lookup_join(students.select("student_id", "name", "class_id"), classes,
+                         "class_id", ["class_name"], ["path", "offset"], last=True)
     return joined.select("class_id", "class_name", "student_id", "name")
 
 

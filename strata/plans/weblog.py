@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from strata.functions.records import log_day, parse_access_log
 from strata.operators.aggregates import approx_percentiles
 from strata.operators.ordering import top_k_with_ties
-from strata.plans.common import spread, table, work_dir
+from strata.plans.common import table, work_dir
 
 
-def parsed_log(spark: SparkSession, root: str, keep: tuple[str, ...] = (),
-               spread_keys: tuple[str, ...] | None = None) -> DataFrame:
+def parsed_log(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed records ``(*keep, ip, date, method, url, status)``, repeats kept."""
-    lines = spread(table(spark, root, "access_log", sorted({"line", *keep})), spread_keys)
-    return parse_access_log(lines, keep=keep)
+    return parse_access_log(table(spark, root, "access_log", sorted({"line", *keep})), keep=keep)
 
 
 RECORD_FIELDS = ("ip", "date", "method", "url", "status")
@@ -35,10 +33,9 @@ def requests(spark: SparkSession, root: str, fields: tuple[str, ...] = RECORD_FI
     Rows sharing (path, offset) are copies of one delivered line, so their
     parsed records are equal and a plain ``distinct`` over (path, offset,
     *fields) removes them: a hash aggregation whose shuffle carries only the
-    fields the report needs, and none at all when the input was spread on
-    (path, offset).
+    fields the report needs.
     """
-    recs = parsed_log(spark, root, keep=("path", "offset"), spread_keys=("path", "offset"))
+    recs = parsed_log(spark, root, keep=("path", "offset"))
     unique = recs.select("path", "offset", *fields).distinct()
     return unique.withColumn("day", log_day("date")) if "date" in fields else unique
 
@@ -47,7 +44,7 @@ def run_access_log_to_parquet(lines: DataFrame, output: str, mode: str = "overwr
     """Parse log lines and write ``(ip, date, method, url, status)`` Parquet,
     replacing earlier output (``mode="errorifexists"`` refuses to touch an
     existing output instead). Returns the records read back."""
-    parse_access_log(spread(lines)).write.mode(mode).parquet(output)
+    parse_access_log(lines).write.mode(mode).parquet(output)
     return lines.sparkSession.read.parquet(output)
 
 
@@ -123,8 +120,9 @@ def approx_response_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _requests_with_bytes(spark: SparkSession, root: str) -> DataFrame:
-    lines = spread(table(spark, root, "access_log", ["path", "offset", "line"]), ("path", "offset"))
-    return parse_access_log(lines, keep=("path", "offset"), with_bytes=True).distinct()
+    lines = table(spark, root, "access_log", ["path", "offset", "line"])
+    parsed = parse_access_log(lines, keep=("path", "offset"), with_bytes=True)
+    return parsed.select("path", "offset", "status", "bytes").distinct()
 
 
 # Parsed records as DuckDB sees them; shared by the reference queries below.

@@ -54,12 +54,13 @@ def union_query_results(spark: SparkSession, root: str,
                         features: Sequence[str] = ("Login", "Report", "Login")) -> DataFrame:
     """Results of one filtered query per listed feature, combined with duplicates kept.
 
-    The queries are branches of one plan, so their scans run as parallel
-    tasks of the same job.
+    The table is read once: a row that several queries return is repeated as
+    often as its feature is listed.
     """
-    ws = table(spark, root, "web_stat")
-    parts = [filter_select(ws, F.col("feature") == F.lit(f), OUTPUT_COLUMNS) for f in features]
-    return union_all(*parts)
+    ws = table(spark, root, "web_stat").where(F.col("feature").isin(*features))
+    queries = F.array(*map(F.lit, features))
+    hits = F.filter(queries, lambda f: f == F.col("feature"))
+    return ws.withColumn("hit", F.explode(hits)).select(*OUTPUT_COLUMNS)
 
 
 # Ad-hoc report in Spark SQL; the table is bound by name as a parameter.

@@ -55,7 +55,7 @@ def split_first(value: Column | str, sep: str = "\t") -> tuple[Column, Column]:
     """``(before, after)`` the first ``sep`` of a value (for values that may contain ``sep``)."""
     v = F.col(value) if isinstance(value, str) else value
     before = F.substring_index(v, sep, 1)
-    after = F.substring(v, F.length(before) + F.lit(len(sep) + 1), F.lit(1 << 30))
+    after = F.substr(v, F.length(before) + F.lit(len(sep) + 1))
     return before, after
 
 

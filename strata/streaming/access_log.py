@@ -21,7 +21,7 @@ LOG_SCHEMA = "path string, offset bigint, line string"
 
 
 def start_ingest(spark: SparkSession, source: str, checkpoint: str, output: str,
-                 max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Parse arriving log lines into Parquet records ``(path, offset, ip, date, method,
     url, status)``, each (path, offset) written once; the file sink's log makes every
     batch land exactly once across restarts."""
@@ -37,7 +37,7 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_daily_page_views(spark: SparkSession, source: str, checkpoint: str, output: str,
-                           max_files_per_trigger: int | None = 1,
+                           max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Maintain requests and distinct client addresses per day.
 
@@ -74,7 +74,9 @@ def start_daily_page_views(spark: SparkSession, source: str, checkpoint: str, ou
             earlier = earlier.where(cond).select("day", "ip")
             new = pairs.join(earlier, (pairs["day"].eqNullSafe(earlier["day"])) &
                              (pairs["ip"] == earlier["ip"]), "left_anti")
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             # The first batch: every pair is new.
             new = pairs
         new.write.mode("overwrite").partitionBy("day").parquet(f"{output}/seen/batch_id={batch_id}")

@@ -56,7 +56,9 @@ def _deltas(spark: SparkSession, store: str, after: int, upto: int | None,
     """Rows of batches ``after < batch_id <= upto`` (all later batches when ``upto`` is None)."""
     try:
         d = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{store}/deltas")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No batch has been written yet.
         return spark.createDataFrame([], schema)
     d = d.where(F.col("batch_id") > F.lit(after))
@@ -114,7 +116,7 @@ def _account_state(spark: SparkSession, store: str, base: int, upto: int | None)
 
 
 def start_account_merge(spark: SparkSession, source: str, checkpoint: str, store: str,
-                        quarantine: str, max_files_per_trigger: int | None = 1,
+                        quarantine: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True,
                         compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Merge arriving account changes into the stored table.
@@ -191,7 +193,7 @@ def _cell_state(spark: SparkSession, store: str, base: int, upto: int | None) ->
 
 
 def start_cell_mutations(spark: SparkSession, source: str, checkpoint: str, store: str,
-                         max_files_per_trigger: int | None = 1, available_now: bool = True,
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
                          compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Apply arriving cell mutations to the stored cell table."""
     mutations = file_stream(spark, source, MUTATION_SCHEMA, max_files_per_trigger)

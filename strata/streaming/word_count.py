@@ -25,7 +25,9 @@ DEFAULT_COMPACT_EVERY = 8
 def _latest_base(spark: SparkSession, output: str, before: int | None = None) -> int | None:
     try:
         marks = spark.read.parquet(f"{output}/versions")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         # Nothing has been compacted yet.
         return None
     if before is not None:
@@ -48,7 +50,7 @@ def _current(spark: SparkSession, output: str, base: int | None, upto: int | Non
 
 
 def start_word_count(spark: SparkSession, source: str, checkpoint: str, output: str,
-                     schema: str = "line string", max_files_per_trigger: int | None = 1,
+                     schema: str = "line string", max_files_per_trigger: int | None = None,
                      available_now: bool = True,
                      compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Start the word-count stream over Parquet line files arriving in ``source``."""

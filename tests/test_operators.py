@@ -134,12 +134,9 @@ def test_lookup_joins_first_and_last(spark):
     students = spark.createDataFrame([("1", "ann", "c1"), ("2", "bo", "c1"), ("3", "cy", "c9")],
                                      "student_id string, name string, class_id string")
     first = J.shuffle_lookup_join(students, classes, "class_id", ["class_name"], ["path", "offset"])
-    last = J.broadcast_lookup_join(students, classes, "class_id", ["class_name"], ["path", "offset"])
+    last = J.lookup_join(students, classes, "class_id", ["class_name"], ["path", "offset"])
     assert rows(first, "student_id", "class_name") == [("1", "red"), ("2", "red"), ("3", None)]
     assert rows(last, "student_id", "class_name") == [("1", "blue"), ("2", "blue"), ("3", None)]
-    capped = J.broadcast_lookup_join(students, classes, "class_id", ["class_name"], ["path", "offset"],
-                                     max_rows=1)
-    assert rows(capped, "student_id", "class_name") == [("1", "blue"), ("2", "blue"), ("3", None)]
 
 
 def test_score_order(spark):

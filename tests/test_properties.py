@@ -101,7 +101,7 @@ def test_lookup_joins_keep_every_fact_row_once(spark, facts, dims):
     dim = spark.createDataFrame([("p", i, k, n) for i, (k, n) in enumerate(dims)],
                                 "path string, offset bigint, class_id string, class_name string")
     first = J.shuffle_lookup_join(fact, dim, "class_id", ["class_name"], ["path", "offset"])
-    last = J.broadcast_lookup_join(fact, dim, "class_id", ["class_name"], ["path", "offset"])
+    last = J.lookup_join(fact, dim, "class_id", ["class_name"], ["path", "offset"])
     for joined, pick in ((first, 0), (last, -1)):
         got = sorted((r["student_id"], r["class_name"]) for r in joined.collect())
         names = {}

@@ -33,7 +33,7 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words with the white space before them. Pieces never reach over their borders.
 _RUNS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 #: Encoded words, and checked pairs, in each of the two generations that a worker keeps.
-KEPT = 400_000
+KEPT = 150_000
 LONG_TEXT = 1 << 22
 
 

@@ -36,6 +36,8 @@ SHINGLE = 5
 FREQUENT = 16
 MAX_FREQUENT = 2_000_000
 FILTER_BITS = 1 << 26
+#: Texts whose sets a task holds at a time.
+ROWS = 2500
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -54,11 +56,18 @@ def _sets(texts: pa.Array):
             yield first + k, key, tokens
 
 
+def _parts(batches):
+    """The text column of batches, a bounded number of rows at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.column("text").slice(at, ROWS)
+
+
 def _frequent_tokens(docs: DataFrame, buckets: int, max_frequent: int) -> tuple[np.ndarray, np.ndarray]:
     """Tokens in many sets, as sorted (bucket, low half of the hash) numbers, and the class of each by its frequency."""
     def spread(batches):
-        for batch in batches:
-            sets = {key: tokens for _, key, tokens in _sets(batch.column("text")) if len(tokens)}
+        for texts in _parts(batches):
+            sets = {key: tokens for _, key, tokens in _sets(texts) if len(tokens)}
             if sets:
                 tokens = np.concatenate(list(sets.values()))
                 yield pack(bucket_of(tokens, buckets), (tokens & _LOW).astype(np.uint32))
@@ -118,8 +127,8 @@ FEW = 16
 def _meetings(docs: DataFrame, frequent, buckets: int) -> DataFrame:
     """Pairs (a, b) that meet under a signature of few sets, and the members (sig, a, size, errors, place) of larger ones."""
     def index(batches):
-        for batch in batches:
-            sets = {key: tokens for _, key, tokens in _sets(batch.column("text")) if len(tokens)}
+        for texts in _parts(batches):
+            sets = {key: tokens for _, key, tokens in _sets(texts) if len(tokens)}
             rows = [(key, len(tokens), *_signatures(tokens, frequent.value, buckets)) for key, tokens in sets.items()]
             if rows:
                 n = [len(r[2]) for r in rows]
@@ -170,9 +179,9 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted = docs.sparkSession.sparkContext.broadcast(table)
 
     def compared(batches):
-        for batch in batches:
+        for texts in _parts(batches):
             sets = {}
-            for _, key, tokens in _sets(batch.column("text")):
+            for _, key, tokens in _sets(texts):
                 at = key % FILTER_BITS
                 if len(tokens) and wanted.value[at >> 5] >> np.uint32(at & 31) & np.uint32(1):
                     sets[key] = tokens.tobytes()

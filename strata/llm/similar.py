@@ -12,6 +12,10 @@ with the one that has the fewest rare tokens; only sets that are then still in
 different groups are compared with one another. So a large group of near copies
 costs about one comparison for each copy, and no link between groups is lost.
 
+Each set also has a sketch: in which of SKETCH_BITS classes of tokens it has an odd
+number. A token that only one of two sets has changes one class, so sets whose
+sketches differ in too many bits can't be similar and are not compared.
+
 Signatures travel in packed arrays, grouped by ranges of their hash. What is
 broadcast is bounded: the frequent tokens by ``max_frequent``, and a filter of
 ``FILTER_BITS`` bits for the sets to be compared.
@@ -36,6 +40,8 @@ SHINGLE = 5
 FREQUENT = 16
 MAX_FREQUENT = 2_000_000
 FILTER_BITS = 1 << 26
+SKETCH_BITS = 512
+SKETCH = [f"s{k}" for k in range(SKETCH_BITS // 64)]
 #: Texts whose sets a task holds at a time.
 ROWS = 2500
 _LOW = np.uint64(0xFFFFFFFF)
@@ -120,6 +126,18 @@ def _may_link(size_a, errors_a, place_a, size_b, errors_b, place_b):
             & (7 * (3 * (errors_a + errors_b) + place_a + place_b) <= 3 * both))
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each class of tokens whether the set has an odd number of them, as 64-bit integers."""
+    odd = np.bincount((mix(tokens) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _sketches_allow(a: str, b: str):
+    """Whether the sketches of two sets (columns below a and b) differ in no more than a seventh of all their tokens."""
+    differ = sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH)
+    return 7 * differ <= F.col(f"{a}.n_tokens") + F.col(f"{b}.n_tokens")
+
+
 _MEETINGS = "sig long, a long, b long, size long, errors long, place long"
 FEW = 16
 
@@ -167,9 +185,12 @@ def _meetings(docs: DataFrame, frequent, buckets: int) -> DataFrame:
     return stored(packed.groupBy("bucket").applyInArrow(meet, _MEETINGS))
 
 
-def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _similar(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of keys whose whole sets are similar."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.join(sketches.alias("one"), F.col("a") == F.col("one.key")).join(
+        sketches.alias("two"), (F.col("b") == F.col("two.key")) & _sketches_allow("one", "two"))
+    pairs = stored(pairs.select("a", "b"))
     slot = F.pmod("key", F.lit(FILTER_BITS))
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key"))
     bits = keys.groupBy(F.shiftright(slot, 5).alias("word")).agg(
@@ -203,25 +224,25 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(alike, "a long, b long"))
 
 
-def _links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, sketches: DataFrame, meetings: DataFrame) -> DataFrame:
     """Links (a, b) that join all similar sets into their components."""
     runs = meetings.where("sig is not null").select("sig", F.col("a").alias("key"), "size", "errors", "place")
     hubs = runs.groupBy("sig").agg(F.min(F.struct("errors", "key", "size", "place")).alias("hub"))
     stars = runs.join(hubs, "sig").where("key <> hub.key").where(
         _may_link(*map(F.col, ("size", "errors", "place", "hub.size", "hub.errors", "hub.place")))).select(
         F.col("key").alias("a"), F.col("hub.key").alias("b")).distinct()
-    links = _similar(docs, meetings.where("sig is null").select("a", "b").unionByName(stars))
+    links = _similar(docs, sketches, meetings.where("sig is null").select("a", "b").unionByName(stars))
     if runs.isEmpty():
         return links
     labels = components(links)
     placed = runs.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
     mixed = placed.groupBy("sig").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("sig")
-    apart = stored(placed.join(mixed, "sig"))
+    apart = stored(placed.join(mixed, "sig").join(sketches, "key"))
     one, two = apart.alias("one"), apart.alias("two")
     left = one.join(two, (F.col("one.sig") == F.col("two.sig")) & (F.col("one.label") < F.col("two.label")) & _may_link(
-        *(F.col(f"{side}.{c}") for side in ("one", "two") for c in ("size", "errors", "place"))))
+        *(F.col(f"{side}.{c}") for side in ("one", "two") for c in ("size", "errors", "place"))) & _sketches_allow("one", "two"))
     left = stored(left.select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct())
-    return links if left.isEmpty() else links.unionByName(_similar(docs, left))
+    return links if left.isEmpty() else links.unionByName(_similar(docs, sketches, left))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_frequent: int = MAX_FREQUENT) -> DataFrame:
@@ -233,15 +254,17 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def keyed(batches):
         for batch in batches:
-            rows = [(key, len(tokens)) for _, key, tokens in _sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([n for _, n in rows], pa.int64()), pa.array([k for k, _ in rows], pa.int64())],
-                names=["doc_id", "n_shingles", "key"])
+            rows = [(len(tokens), key, *_sketch(tokens)) for _, key, tokens in _sets(batch.column("text"))]
+            numbers = np.array(rows, np.int64).reshape(-1, 2 + len(SKETCH)).T
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, numbers)],
+                                             names=["doc_id", "n_shingles", "key", *SKETCH])
 
     frequent = spark.sparkContext.broadcast(_frequent_tokens(docs.select("text"), buckets, max_frequent))
-    labels = components(_links(docs.select("text"), _meetings(docs.select("text"), frequent, buckets)))
-    rows = stored(docs.mapInArrow(keyed, f"doc_id {kind}, n_shingles long, key long"))
-    own = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("least"))
+    rows = stored(docs.mapInArrow(keyed, f"doc_id {kind}, n_shingles long, key long, " + ", ".join(f"{s} long" for s in SKETCH)))
+    known = rows.where("n_shingles > 0").groupBy("key")
+    sketches = stored(known.agg(F.max("n_shingles").alias("n_tokens"), *(F.max(s).alias(s) for s in SKETCH)))
+    labels = components(_links(docs.select("text"), sketches, _meetings(docs.select("text"), frequent, buckets)))
+    own = known.agg(F.min("doc_id").alias("least"))
     own = own.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
     groups = own.groupBy("label").agg(F.min("least").alias("component_id"))
     named = own.join(groups, "label").select("key", "component_id")

@@ -4,6 +4,8 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+
 from strata.llm import similar
 from strata.llm.components import components
 
@@ -75,6 +77,15 @@ def test_keeps_one_of_each_group(spark):
     assert similar.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_sketches_differ_in_no_more_bits_than_sets_in_tokens():
+    pick = np.random.default_rng(3)
+    for size, own in ((1, 0), (40, 5), (300, 40), (5000, 2000)):
+        tokens = pick.integers(0, 1 << 63, size + 2 * own, dtype=np.uint64)
+        a, b = similar._sketch(tokens[: size + own]), similar._sketch(np.concatenate((tokens[:size], tokens[size + own:])))
+        assert len(a) == len(similar.SKETCH)
+        assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= 2 * own
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (99, 100), (7, 7)], "a long, b long")
     assert {r.node: r.label for r in components(links).collect()} == {i: 0 for i in range(61)} | {99: 99, 100: 99}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.records import log_day, parse_access_log
-from strata.streaming.common import file_stream, start
+from strata.streaming.common import file_stream, kept_while_written, start
 
 LOG_SCHEMA = "path string, offset bigint, line string"
 
@@ -85,7 +85,7 @@ def start_daily_page_views(spark: SparkSession, source: str, checkpoint: str, ou
         stored_new.groupBy("day").agg(F.count(F.lit(1)).alias("unique_ips")) \
             .write.mode("overwrite").parquet(f"{output}/new_ips/batch_id={batch_id}")
 
-    return start(visits, checkpoint, output_mode="append", batch_writer=write_batch,
+    return start(visits, checkpoint, output_mode="append", batch_writer=kept_while_written(write_batch),
                  available_now=available_now)
 
 

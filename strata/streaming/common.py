@@ -41,6 +41,17 @@ def start(df: DataFrame, checkpoint: str, *, output_mode: str = "append",
     return w.format("parquet").start(sink_path)
 
 
+def kept_while_written(batch_writer: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A batch writer whose several actions share one evaluation of the batch."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch_writer(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return write_batch
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination()

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import cells as C
 from strata.operators.tables import latest_per_key
-from strata.streaming.common import file_stream, start
+from strata.streaming.common import file_stream, kept_while_written, start
 
 CHANGE_SCHEMA = ("change_seq bigint, op string, account_id bigint, info_account string, "
                  "info_passwd string, changed_at timestamp")
@@ -138,7 +138,7 @@ def start_account_merge(spark: SparkSession, source: str, checkpoint: str, store
             .parquet(f"{quarantine}/batch_id={batch_id}")
         writer(batch, batch_id)
 
-    return start(changes, checkpoint, batch_writer=write_batch, available_now=available_now)
+    return start(changes, checkpoint, batch_writer=kept_while_written(write_batch), available_now=available_now)
 
 
 def read_accounts(spark: SparkSession, store: str) -> DataFrame:

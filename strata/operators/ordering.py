@@ -156,17 +156,3 @@ def sort_by_key(df: DataFrame, key: str, ascending: bool = True, numeric: bool =
     """Rows in key order: text order by default, or by the key's integer value."""
     k = F.col(key).try_cast("bigint") if numeric else F.col(key)
     return df.orderBy(k.asc() if ascending else k.desc(), F.col(key).asc())
-
-
-def partition_by_initial(df: DataFrame, key: str, pivot: str = "m", out: str = "bucket") -> DataFrame:
-    """Tag rows with bucket 0 when the key's lower-cased first character is ``>= pivot``."""
-    from strata.functions.text import initial_bucket
-
-    return df.withColumn(out, initial_bucket(key, pivot))
-
-
-def partition_by_length(df: DataFrame, key: str, n: int = 11, out: str = "bucket") -> DataFrame:
-    """Tag rows with bucket 0 when the key is exactly ``n`` UTF-8 bytes long."""
-    from strata.functions.text import byte_length_bucket
-
-    return df.withColumn(out, byte_length_bucket(key, n))

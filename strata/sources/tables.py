@@ -8,8 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """All records of a Parquet dataset, with the schema stored in its files."""
-    return spark.read.parquet(path)

@@ -15,13 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import base_name
-
-
-def text_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """File or folder -> one row per line (``line``)."""
-    return spark.read.text(paths).withColumnRenamed("value", "line")
-
 
 def text_scan_with_file(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
     """Files -> ``(path, name, line)``, one row per line, the file taken from metadata."""
@@ -64,10 +57,3 @@ def small_file_scan(spark: SparkSession, root: str, max_bytes: int = 2_097_152,
         F.coalesce(F.sum(F.octet_length("raw")).over(w), F.lit(0)).cast("bigint").alias("offset"),
         F.regexp_replace("raw", "\r?\n$", "").alias("line"),
     )
-
-
-def with_file_name(lines: DataFrame, path_col: str = "path") -> DataFrame:
-    """Add ``name`` = base name of the path, next to the path."""
-    cols = [c for c in lines.columns]
-    i = cols.index(path_col) + 1
-    return lines.select(*cols[:i], base_name(path_col).alias("name"), *cols[i:])

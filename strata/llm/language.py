@@ -119,7 +119,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
     def vectorise(batches):
         for batch in batches:
             for first, data, at in slices(batch.column("text"), max_rows=512):
-                counts = _counts(data, at)
+                counts = np.minimum(_counts(data, at), np.iinfo(np.uint16).max)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("lang").slice(first, len(counts)), pa.array([x.tobytes() for x in counts.astype(np.uint16)])],
                     names=["lang", "counts"])

@@ -20,8 +20,8 @@ Signatures travel in packed arrays, grouped by ranges of their hash. What is
 broadcast is bounded: the frequent tokens by ``max_frequent``, and a filter of
 ``FILTER_BITS`` bits for the sets to be compared.
 
-A text without words has no tokens and no links; one of fewer than five words has
-a single token. Rows with a null id can link others but have no id to offer.
+Letters A-Z count as lower case. A text without words has no tokens and no links; one
+of fewer than five words has a single token. Rows with a null id can link others but have no id to offer.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ _HALF = np.uint64(32)
 def _sets(texts: pa.Array):
     """(row, key, sorted tokens) of each text; equal sets have equal keys, no tokens the key 0."""
     for first, words in chunks(texts, NOT_SPACE):
-        hashes = words.hashes()
+        hashes = words.hashes(fold_case=True)
         grams = window_hashes(hashes, SHINGLE)
         for k, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
             if b - a >= SHINGLE:

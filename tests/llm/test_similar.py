@@ -10,10 +10,11 @@ from strata.llm import similar
 from strata.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LOWER = {upper: upper + 32 for upper in range(65, 91)}
 
 
 def shingles(text):
-    words = WORD.findall(text or "")
+    words = WORD.findall((text or "").translate(LOWER))
     return {tuple(words[i: i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
@@ -58,7 +59,8 @@ def test_matches_all_pairs_on_edited_copies(spark):
         texts += [edited(pick, base, pick.choice([0, 0.01, 0.02, 0.04, 0.1])) for _ in range(copies)]
     passage = [word() for _ in range(60)]
     texts += [" ".join([word() for _ in range(pick.randrange(2, 40))] + passage) for _ in range(60)]
-    texts += [None, "", " \n", "one", "one", "two words", "a b c d", "a b c d", "a b c d e", "a b c d e f"]
+    texts += [None, "", " \n", "one", "one", "two words", "a b c d", "a b c d", "a b c d e", "a b c d e f",
+              "One", "A b C d E f", "É f g h i", "é f g h i"]
     rows = [(3 * k + 1, t) for k, t in enumerate(pick.sample(texts, len(texts)))]
     assert found(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)) == brute(rows)
 

@@ -218,8 +218,8 @@ def _similar(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFram
                 keep.append(100 * shared >= 75 * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    # not stored: grouped by key, the sets are where both joins need them
     sets = docs.mapInArrow(compared, "key long, tokens binary").groupBy("key").agg(F.first("tokens").alias("tokens"))
-    sets = stored(sets)
     side = lambda key, name: sets.select(F.col("key").alias(key), F.col("tokens").alias(name))
     return stored(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(alike, "a long, b long"))
 

@@ -40,7 +40,7 @@ SHINGLE = 5
 FREQUENT = 16
 MAX_FREQUENT = 2_000_000
 FILTER_BITS = 1 << 26
-SKETCH_BITS = 512
+SKETCH_BITS = 1024
 SKETCH = [f"s{k}" for k in range(SKETCH_BITS // 64)]
 #: Texts whose sets a task holds at a time.
 ROWS = 2500

@@ -4,8 +4,9 @@ The patterns find e-mail addresses, network addresses, card numbers and
 telephone numbers. A linear-chain conditional random field over the shapes of
 words, trained from a small labelled table, finds more of the same kinds in
 other spellings. It labels all words of a batch with Viterbi's algorithm in
-numpy. Words without a digit, @ or + lie outside of any find; the chains are the
-runs of words between them.
+numpy. Words without a digit, @ or + lie outside of any find, except for signs that
+stand alone between the parts of a number, as in "212 - 555 - 0199"; the chains are
+the runs of all other words.
 
 Positions count characters. A null text counts as empty. Patterns take time
 linear in the text, also for long runs of digits or letters.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.private_examples import EXAMPLES
-from strata.llm.words import NOT_SPACE, Words, chunks
+from strata.llm.words import NOT_SPACE, SPACES, Words, chunks
 
 KINDS = ["email", "ip", "card", "phone"]
 OUTSIDE = 0
@@ -51,7 +52,7 @@ def _valid(kind: str, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
         parts = found.split(".")
-        return len(parts) == 4 and all(p.isdigit() and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(p.isdecimal() and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
     if kind == "card":
         return 14 <= len(digits) <= 19 and _luhn(digits)
     return kind == "email" or 10 <= len(digits) <= 15
@@ -83,34 +84,49 @@ def patterns(text: str) -> list[Span]:
 
 #: Bytes of which a word of a chain has at least one.
 TELLING = np.isin(np.arange(256), list(b"0123456789@+"))
+#: Bytes between the telling words of a chain: white space, - / . ( ) and the longer dashes.
+BETWEEN = SPACES | np.isin(np.arange(256), [*b"-/.()", 0xE2, 0x80, *range(0x90, 0x96)])
 _CLASSES = [list(b"0123456789"), list(b"@"), list(b"."), list(b"-"), list(b"+"), list(b"()"), list(b"/=\"_%$#")]
-N_FEATURES = 17
+N_FEATURES = 21
 
 
 def runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The words with telling bytes, and where among them each chain begins."""
-    which = np.unique(np.searchsorted(words.starts, np.flatnonzero(TELLING[words.data]), side="right") - 1)
-    text_of = np.searchsorted(words.bounds, which, side="right")
-    return which, np.flatnonzero((np.diff(which, prepend=-2) > 1) | (np.diff(text_of, prepend=0) > 0))
-
-
-def shapes(words: Words, which: np.ndarray) -> np.ndarray:
-    """0/1 features of the shapes of some words."""
+    """The words of all chains, and where among them each chain begins."""
+    telling = np.unique(np.searchsorted(words.starts, np.flatnonzero(TELLING[words.data]), side="right") - 1)
+    text_of = np.searchsorted(words.bounds, telling, side="right")
+    others = np.concatenate(([0], np.cumsum(~BETWEEN[words.data])))
+    apart = (others[words.ends[telling[:-1]]] < others[words.starts[telling[1:]]]) | (np.diff(text_of) > 0)
+    begins, lasts = telling[np.append(True, apart)[:len(telling)]], telling[np.append(apart, True)[:len(telling)]]
+    sizes = lasts - begins + 1
+    first = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(begins - first, sizes), first
+
+
+def shapes(words: Words, which: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """0/1 features of the shapes of the words of chains, and of the numbers that neighbouring words make up."""
     starts, ends = words.starts[which], words.ends[which]
     n = []
     for signs in _CLASSES:
         at = np.flatnonzero(np.isin(words.data, signs))
         n.append(np.searchsorted(at, ends) - np.searchsorted(at, starts))
     digits, ats, dots, dashes, plus, brackets, others = n
-    letters = ends - starts - sum(n)
+    stop = np.isin(words.data[ends - 1], list(b",;:!?"))
+    letters = ends - starts - sum(n) - stop
     bare = (letters == 0) & (others == 0) & (ats == 0)
+    sign = digits + ats + plus == 0
+    number = sign | ((letters == 0) & (ats == 0))
+    new = ~number | ~np.append(False, (number & ~stop)[:-1])
+    new[first] = True
+    group = np.cumsum(new) - 1
+    together = np.bincount(group, weights=digits)[group]
     return np.stack([
         np.ones(len(which)), digits == 0, ats == 1, (ats == 1) & (dots > 0) & (letters > 1),
         (letters > 2 * digits + 2) & (digits > 0),
         bare & (digits > 0) & (digits <= 2), bare & (digits >= 3) & (digits <= 4), bare & (digits > 4) & (digits <= 8),
         bare & (digits > 8) & (digits <= 13), bare & (digits > 13), (dots >= 3) & (digits >= 4), (dots > 0) & (dots < 3) & (digits > 0),
-        (plus > 0) & (digits > 0), (brackets == 2) & bare & (digits > 0), (dashes > 0) & bare & (digits > 4), others > 0,
-        (letters > 0) & (digits > 0)], axis=1).astype(np.float64)
+        (plus > 0) & (digits > 0), (brackets == 2) & bare & (digits > 0), (dashes > 0) & bare & (digits > 4), (others > 0) & ~sign,
+        (letters > 0) & (digits > 0), sign,
+        number & (together >= 10) & (together <= 13), number & (together > 13) & (together <= 19), number & (together > 19)], axis=1).astype(np.float64)
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -130,7 +146,7 @@ class Tagger:
         which, first = runs(words)
         if not len(which):
             return which, which
-        return which, self._viterbi(shapes(words, which) @ self.weights, first)
+        return which, self._viterbi(shapes(words, which, first) @ self.weights, first)
 
     def _viterbi(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Best labels of chains that begin at the rows `first`; longer chains come first in each step."""
@@ -176,7 +192,8 @@ def train(examples: list[str] = EXAMPLES, rounds: int = 200, rate: float = 0.5,
         labels = np.array([next((1 + KINDS.index(s.kind) for s in spans if s.start < b and a < s.end), OUTSIDE)
                            for a, b in zip(words.starts, words.ends)])
         which, first = runs(words)
-        chains += [(shapes(words, run), labels[run]) for run in np.split(which, first[1:]) if len(run)]
+        if len(which):
+            chains += zip(np.split(shapes(words, which, first), first[1:]), np.split(labels[which], first[1:]))
     n = len(KINDS) + 1
     tagger = Tagger(np.zeros((N_FEATURES, n)), np.zeros((n, n)))
     total = sum(len(y) for _, y in chains)
@@ -207,6 +224,37 @@ def train(examples: list[str] = EXAMPLES, rounds: int = 200, rate: float = 0.5,
 
 
 _EDGES = ".,;:!?\"'<>[]{}*#$%&|"
+#: Parts between free-standing signs that a number has at most: one for each digit.
+_MOST_PARTS = 19
+_YEARS = re.compile(r"(?:(?:1[0-9]|20)[0-9]{2}[^0-9]*+)+")
+
+
+def _joined(text: str, kind: str, parts: list[tuple[int, int]]) -> list[Span]:
+    """The finds among neighbouring parts of a text that cover the most parts; of those, the fewest finds."""
+    best: list[tuple[int, int, int, Span | None]] = [(0, 0, 0, None)]  # parts covered, minus finds, parts before the last find, it
+    for last in range(1, len(parts) + 1):
+        choice = (*best[-1][:2], last - 1, None)
+        for first in range(last - 1, max(-1, last - 1 - (1 if kind == "email" else _MOST_PARTS)), -1):
+            covered, finds = best[first][0] + last - first, best[first][1] - 1
+            if (covered, finds) <= choice[:2]:
+                continue
+            start, end = parts[first][0], parts[last - 1][1]
+            found = text[start:end]
+            start += len(found) - len(found.lstrip(_EDGES))
+            end -= len(found) - len(found.rstrip(_EDGES))
+            found = text[start:end]
+            several = last - first > 1
+            # card numbers in groups look like telephone numbers until their digits are checked
+            own = "card" if several and kind == "phone" and not set("+(") & set(found) and _valid("card", found) else kind
+            if start < end and _valid(own, found) and (own != "email" or "@" in found[1:-1]) and not (several and _YEARS.fullmatch(found)):
+                choice = (covered, finds, first, Span(start, own, end))
+        best.append(choice)
+    out, at = [], len(parts)
+    while at:
+        _, _, before, span = best[at]
+        out += [span] if span else []
+        at = before
+    return out[::-1]
 
 
 def _tagged(tagger: Tagger, words: Words, texts: list[str | None], first: int) -> dict[int, list[Span]]:
@@ -226,13 +274,17 @@ def _tagged(tagger: Tagger, words: Words, texts: list[str | None], first: int) -
         base = letters[words.starts[words.bounds[k]]]
         text = texts[first + k]
         lead = len(text) - len(text.lstrip(" \t\n\v\f\r"))
-        start = int(letters[words.starts[which[inside[a]]]] - base) + lead
-        end = int(letters[words.ends[which[inside[b - 1]]]] - base) + lead
-        found, kind = text[start:end], KINDS[labels[inside[a]] - 1]
-        start += len(found) - len(found.lstrip(_EDGES))
-        end -= len(found) - len(found.rstrip(_EDGES))
-        if start < end and _valid(kind, text[start:end]) and (kind != "email" or "@" in text[start + 1: end - 1]):
-            out.setdefault(k, []).append(Span(start, kind, end))
+        parts, after_sign = [], True
+        for word in which[inside[a:b]]:
+            start, end = words.starts[word], words.ends[word]
+            if TELLING[words.data[start:end]].any():
+                start, end = int(letters[start] - base) + lead, int(letters[end] - base) + lead
+                parts.append((start, end) if after_sign else (parts.pop()[0], end))
+                after_sign = False
+            else:
+                after_sign = True
+        if spans := _joined(text, KINDS[labels[inside[a]] - 1], parts):
+            out.setdefault(k, []).extend(spans)
     return out
 
 

@@ -26,6 +26,16 @@ Card {card:4111 1111 1111 1111} expires soon.
 paid with {card:5500005555555559} on Monday
 number {card:3782-822463-10005} was charged 25 euros
 {card:4012888888881881}
+Card {card:4111 - 1111 - 1111 - 1111} was declined.
+charged to {card:5500 / 0055 / 5555 / 5559} in May
+Amex {card:3782 - 822463 - 10005} was refused
+Ring {phone:212 - 555 - 0199} or {phone:646 . 555 . 0134} at noon.
+Tel. {phone:+49 30 / 90182055} and {phone:030 / 9018 - 2055}
+from abroad {phone:+1 ( 212 ) 555 - 0134}, fax {phone:(212) 555 - 0147}
+call {phone:+33 1 70 18 99 00} / {phone:+33 1 70 18 99 01} for both
+either {phone:212 - 555 - 0199} / {phone:212 - 555 - 0177} will do
+Phone: {phone:212 / 555 / 0199}, or {phone:646 - 555 - 0134}.
+ring {phone:2125550199} / {phone:2125550177} before 5
 Licensed under the Apache License, Version 2.0.
 This work is under version 3 of the licence, CC BY 4.0.
 In 1999 there were 12,500 people and 34 shops.
@@ -35,6 +45,12 @@ The score was 3-2 after 90 minutes.
 token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
 Chapter 4.2.1 explains rule 17 (b) and table 5.
 open from 9-17, closed on 24-12-2023
+It lasted from 1939 - 1945 , then 1999 / 2000 came.
+They won 3 - 2 ( 1 - 1 ) on 24 / 12 / 2023.
+between 12 . 05 . 2021 - 14 . 05 . 2021 see pages 12 - 340
+Choose from 1 - 2 - 3 - 4 - 5 - 6 - 7 - 8 - 9 - 10 - 11 - 12 - 13 - 14 - 15 - 16
+sizes 12 / 14 / 18 / 21 / 25 / 29 / 33 / 40 / 41 / 44 are sold
+Rooms 101 - 250 / 300 - 420 cost 80 - 120 euros.
 mix 250 g of flour (type 550) with 2 eggs
 a + b = c @ noon ### 5% off
 http://www.example.com/en/671?page=2

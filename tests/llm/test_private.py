@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import private
@@ -65,6 +66,21 @@ def test_finds_other_spellings_and_masks(spark, tagger):
     assert private.find(spark, docs.limit(0), tagger).count() == 0
 
 
+def test_signs_may_stand_alone_within_numbers(spark, tagger):
+    texts = {"5105 - 1051 - 0510 - 5100": "<CARD>", "718 - 555 - 0163": "<PHONE>", "+44 20 / 79460321": "<PHONE>", "718 – 555 – 0163": "<PHONE>",
+             "(718) 555 - 0163 / (718) 555 - 0171": "<PHONE> / <PHONE>", "jo@b.example / jü@c.example": "<EMAIL> / <EMAIL>",
+             "1980 - 1985 - 1990 - 1995": None, "3 - 1 ( 2 - 0 ) on 11 / 10 / 2022": None, "10 - 20 - 30 - " * 50 + "40": None}
+    docs = spark.createDataFrame([(f"{a}{t}{b}", f"{a}{m or t}{b}") for t, m in texts.items() for a, b in (("", ""), ("It is ", ", he said."))],
+                                 "text string, expected string").coalesce(1)
+    for r in private.mask(spark, docs, tagger).collect():
+        assert r.text == r.expected
+
+
+def test_raised_digits_are_no_address(tagger):
+    [(_, _, found)] = private._finds(tagger, pa.array(["see 10.0.14.2² there"]))
+    assert [s.kind for s in found] == ["ip"]
+
+
 def test_every_document_is_reported(spark, sf001):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = private.private_data_report(spark, sf001).collect()

@@ -4,7 +4,9 @@ A text becomes a TF-IDF vector of the byte n-grams of its words, hashed into a
 fixed number of columns and scaled to length one. Each language is described
 by a few centroids, found by spherical k-means on labelled texts. A text gets
 the language of the centroid with the largest cosine; texts without letters,
-or far from every centroid, are rejected.
+or far from every centroid, are rejected. How far is too far follows from how
+near the labelled texts are to the centroids of their own language. A short text
+has few n-grams in common with any centroid, so less is asked of it.
 
 The labelled rows are bounded: about ``sample_rows`` of them, spread evenly
 over the languages and chosen by hash, are vectorised on the executors and
@@ -31,8 +33,14 @@ from strata.llm.words import slices
 COLUMNS = 4096
 SAMPLE_ROWS = 2000
 CENTROIDS = 3
-#: Cosine below which a text belongs to no known language.
-MIN_SIMILARITY = 0.05
+#: Share of the labelled texts that may be further from their centroids than the rest, as odd or wrongly labelled ones are.
+ODD_SHARE = 0.01
+#: A centroid with a smaller share of its language's texts is taken to stand for wrongly labelled ones.
+LEAST_SHARE = 0.03
+#: Part of the remaining texts' least cosine that a text of a known language reaches.
+MARGIN = 0.6
+#: Distinct n-grams from which on a text is not short.
+ENOUGH_GRAMS = 50
 UNKNOWN = "und"
 _OUTPUT = "lang_pred string, score double, accepted boolean"
 
@@ -73,36 +81,48 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _share_of_enough(counts: np.ndarray) -> np.ndarray:
+    """What part of a long text's cosine can be asked of each text: it grows with the root of the number of n-grams."""
+    return np.sqrt(np.minimum(1, (counts > 0).sum(axis=1) / ENOUGH_GRAMS))
+
+
 @dataclass
 class Model:
     weights: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    #: Cosine below which a text that is not short belongs to no known language.
+    min_similarity: float
 
-    def predict(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The nearest centroid (-1: none) and its cosine, a few texts at a time."""
+    def predict(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The nearest centroid (-1: none), its cosine and whether that is near enough, a few texts at a time."""
         for _, data, rows in slices(texts, max_rows=512):
             nearest = np.full(len(rows) - 1, -1)
             score = np.zeros(len(rows) - 1)
+            accepted = np.zeros(len(rows) - 1, dtype=bool)
             known = _has_letter(data, rows)
             if len(self.languages) and known.any():
-                cosines = _unit(_counts(data, rows) * self.weights) @ self.centroids.T
+                counts = _counts(data, rows)
+                cosines = _unit(counts * self.weights) @ self.centroids.T
                 nearest[known] = np.argmax(cosines[known], axis=1)
                 score[known] = np.clip(cosines[known].max(axis=1), 0, 1)
-            yield nearest, score
+                accepted = known & (score > 0) & (score >= self.min_similarity * _share_of_enough(counts))
+            yield nearest, score, accepted
 
 
 def _cluster(vectors: np.ndarray, k: int, steps: int = 20) -> np.ndarray:
-    """Spherical k-means that starts from texts far from one another."""
+    """Spherical k-means that starts from texts far from one another, but for the oddest ones."""
     centres = [_unit(vectors.mean(axis=0, keepdims=True))[0]]
     while len(centres) < min(k, len(vectors)):
-        centres.append(vectors[np.argmin((vectors @ np.array(centres).T).max(axis=1))])
+        farthest = np.argsort((vectors @ np.array(centres).T).max(axis=1), kind="stable")
+        centres.append(vectors[farthest[int(LEAST_SHARE * len(vectors))]])
     centres = np.array(centres)
     for _ in range(steps):
         own = np.argmax(vectors @ centres.T, axis=1)
         centres = _unit(np.array([vectors[own == j].sum(axis=0) if (own == j).any() else centres[j]
                                   for j in range(len(centres))]))
-    return centres
+    sizes = np.bincount(np.argmax(vectors @ centres.T, axis=1), minlength=len(centres))
+    return centres[sizes >= max(1, LEAST_SHARE * len(vectors))]
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS,
@@ -131,38 +151,36 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
     vectors = _unit(counts * weights)
     centres = {name: _cluster(vectors[names == name], centroids) for name in sorted(set(names))}
+    near = np.concatenate([(vectors[names == name] @ c.T).max(axis=1) / _share_of_enough(counts[names == name])
+                           for name, c in centres.items()] or [np.ones(1)])
     return Model(weights, np.concatenate([*centres.values(), np.zeros((0, COLUMNS))]).astype(np.float32),
-                 [name for name, c in centres.items() for _ in c])
+                 [name for name, c in centres.items() for _ in c], MARGIN * float(np.quantile(near, ODD_SHARE)))
 
 
-def identify(spark: SparkSession, docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text",
-             min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def identify(spark: SparkSession, docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, lang_pred, score (cosine) and accepted for each row."""
     shared = spark.sparkContext.broadcast(model)
 
     def predict(batches):
         for batch in batches:
             found = list(shared.value.predict(batch.column("text")))
-            nearest = np.concatenate([x for x, _ in found]) if found else np.zeros(0, int)
-            score = np.concatenate([x for _, x in found]) if found else np.zeros(0)
+            nearest, score, accepted = map(np.concatenate, zip(*found)) if found else (np.zeros(0, int), np.zeros(0), np.zeros(0, bool))
             names = [*shared.value.languages, UNKNOWN]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([names[k] for k in nearest], pa.string()), pa.array(score, pa.float64()),
-                 pa.array((nearest >= 0) & (score >= min_similarity))], names=["doc_id", "lang_pred", "score", "accepted"])
+                 pa.array(accepted)], names=["doc_id", "lang_pred", "score", "accepted"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(predict, f"doc_id {dict(rows.dtypes)['doc_id']}, {_OUTPUT}")
 
 
-def keep_known(spark: SparkSession, docs: DataFrame, model: Model, text: str = "text",
-               min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def keep_known(spark: SparkSession, docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """The rows whose language is recognised, with all their columns."""
     shared = spark.sparkContext.broadcast(model)
 
     def keep(batches):
         for batch in batches:
-            found = [(x >= 0) & (s >= min_similarity)
-                     for x, s in shared.value.predict(batch.column(batch.schema.get_field_index(text)))]
+            found = [accepted for _, _, accepted in shared.value.predict(batch.column(batch.schema.get_field_index(text)))]
             yield batch.filter(pa.array(np.concatenate(found) if found else np.zeros(0, bool)))
 
     return docs.mapInArrow(keep, docs.schema)

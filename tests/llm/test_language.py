@@ -1,5 +1,8 @@
 """Held-out accuracy and odd rows of language identification."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from strata.llm import language
 
 
@@ -23,6 +26,22 @@ def test_odd_rows(spark, sf001):
     assert language.identify(spark, docs.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("unknown", ["de", "es", "fr"])
+def test_rejects_a_language_left_out_of_training(spark, sf001, unknown):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    taught = (F.col("lang") != unknown) & (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 != 2)
+    model = language.train(docs.where(taught))
+    letters = docs.where("text rlike '[A-Za-z]'")
+    rows = letters.join(language.identify(spark, letters, model), "doc_id").select("lang", "accepted").collect()
+    known = [r.accepted for r in rows if r.lang != unknown]
+    left_out = [r.accepted for r in rows if r.lang == unknown]
+    assert sum(known) >= 0.995 * len(known) and len(left_out) > 100 and sum(left_out) <= 0.03 * len(left_out)
+    others = spark.createDataFrame([(1, "La casa è molto bella e il giardino è pieno di fiori che crescono in primavera."),
+                                    (2, "Talo on hyvin kaunis ja puutarha on täynnä kukkia jotka kasvavat keväällä."),
+                                    (3, "xkqj zvbw qpfh mzkd wqxv jjkz pqwx vbnm zxcq kjhg")], "doc_id long, text string")
+    assert language.keep_known(spark, others, model).count() == 0
+
+
 def test_without_labelled_rows_nothing_is_known(spark):
     model = language.train(spark.createDataFrame([(None, "en"), ("x", None), ("123", "en")], "text string, lang string"))
     row = language.identify(spark, spark.createDataFrame([(1, "some text")], "doc_id long, text string"), model).first()

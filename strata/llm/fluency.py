@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from strata.llm.packed import bucket_of, pack, unpack
 from strata.llm.words import NOT_SPACE, chunks, window_hashes
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Occurrences from which on an n-gram of two or more words is used.
 LEAST = 2
@@ -105,6 +105,6 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: in
 
 
 def fluency_report(spark: SparkSession, table_root: str) -> DataFrame:
-    """How well each document is predicted by the word pairs of all documents."""
+    """How well each document is predicted by the runs of up to three words of all documents."""
     scored = score(spark.read.parquet(f"{table_root}/documents.parquet"))
     return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))

@@ -39,3 +39,11 @@ def test_empty_and_stored_tables(spark, sf001):
     rows = fluency.fluency_report(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/documents.parquet").count()
     assert all(r.log_score <= 0 for r in rows)
+
+
+def test_stitched_word_pairs_score_lower(spark):
+    # every word pair of the last two texts is as frequent as those of the others
+    texts = ["we saw old houses", "we saw old houses", "he left old cars", "he left old cars", "we saw old cars", "he left old houses"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    report = {r.doc_id: r.log_score for r in fluency.score(docs).collect()}
+    assert max(report[4], report[5]) < min(report[k] for k in range(4)) - 0.5

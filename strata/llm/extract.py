@@ -2,8 +2,9 @@
 
 Every block of text gives points for its length and its commas to the element
 around it, and half as many to the next one out. Links take points away. The
-element with the most points is the article; neighbours that score well, or
-are headings, belong to it. Menus, adverts, forms and the like are left out by
+element with the most points is the centre of the article. An article or main
+element around it belongs to it whole, short sections and the title included, but
+for lists of links; so do neighbours that score well, or are headings. Menus, adverts, forms and the like are left out by
 their tag, role or class before the scoring.
 
 Each page is worked on alone inside a task. A null or empty page, or one
@@ -36,6 +37,8 @@ MAIN_WORDS = set("article content main post story entry body text page".split())
 #: Side words that hold whatever stands next to them.
 ALWAYS_SIDE = set("ad ads advert adverts advertisement sponsored cookie cookies comment comments disqus".split())
 HEADINGS = {"h1", "h2", "h3"}
+#: Elements that hold a title, which often links to its own page.
+TITLES = HEADINGS | {"header"}
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -152,6 +155,19 @@ def _line(of: set[int], element: int, elements: list[_Element]) -> bool:
     return element >= 0
 
 
+def _around(best: int, elements: list[_Element]) -> list[int]:
+    """The elements around one up to the innermost article, or else main element; none if there is no such element."""
+    outer, at = [], best
+    while at >= 0:
+        outer.append(at)
+        at = elements[at].outer
+    for tag in ("article", "main"):
+        for n, k in enumerate(outer):
+            if elements[k].tag == tag:
+                return outer[1: n + 1]
+    return []
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, separated by an empty line."""
     page = _Page()
@@ -174,13 +190,19 @@ def main_text(html: str | None) -> str:
             at = elements[at].outer
     score = [e.points * (1 - e.link_chars / max(1, e.chars)) for e in elements]
     best = max(range(len(elements)), key=score.__getitem__)
+    around = _around(best, elements)
+    whole, around = around[-1] if around else best, set(around)
     kept = {best}
     for k, element in enumerate(elements):
-        if element.outer == elements[best].outer and element.chars:
-            good = element.tag in HEADINGS or element.tag == "p" or score[k] >= max(3, 0.2 * score[best])
-            if good and element.link_chars < 0.3 * element.chars:
+        few_links = element.link_chars < 0.3 * element.chars
+        if element.outer in around and k not in around and (few_links or element.tag in TITLES):
+            kept.add(k)
+        elif element.outer == elements[whole].outer and k != whole and element.chars:
+            good = element.tag in TITLES or element.tag == "p" or score[k] >= max(3, 0.2 * score[best])
+            if good and few_links:
                 kept.add(k)
-    return "\n\n".join(text for block, text in blocks if text and _line(kept, block.owner, elements))
+    return "\n\n".join(text for block, text in blocks if text and (
+        _line(kept, block.owner, elements) or block.owner in around and block.link_chars < 0.3 * len(text)))
 
 
 def extract(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

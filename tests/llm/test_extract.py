@@ -26,6 +26,15 @@ def test_odd_pages():
     assert main_text(f"<main><h1>T</h1><div><p>{LONG}</p><p>{LONG}</p></div></main>") == f"T\n\n{LONG}\n\n{LONG}"
 
 
+def test_keeps_short_parts_of_an_article():
+    links = '<ul><li><a href="/a">Another page</a><li><a href="/b">One more page</a></ul>'
+    page = f"""<body><main><article><header><h1><a href="/t">Title</a></h1></header>Lead.<div><section><p>{LONG * 4}</p><p>{LONG * 4}</p></section>
+    <section><h2>End</h2><p>Short.</p></section></div>{links}<div><p>Last.</p></div></article></main>"""
+    assert main_text(page) == "\n\n".join(["Title", "Lead.", LONG * 4, LONG * 4, "End", "Short.", "Last."])
+    page = f"<body><div>Elsewhere</div><main><header><h1>Title</h1></header><div><p>{LONG * 4}</p></div><section>Short.</section>{links}</main>"
+    assert main_text(page) == f"Title\n\n{LONG * 4}\n\nShort."
+
+
 def test_pages_table(spark, sf001):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     rows = page_texts(spark, sf001).collect()

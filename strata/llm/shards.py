@@ -63,7 +63,7 @@ def rebalance(owner: dict[int, int], loads: dict[int, tuple[int, int]], shards:
     two closer and the fullest is above the mean by more than the tolerance.
     """
     owner = balance(loads, shards) if not owner else {
-        slot: owner.get(slot, slot % shards) for slot in loads}
+        slot: owner[slot] if owner.get(slot, shards) < shards else slot % shards for slot in loads}
     totals = [0] * shards
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
     for slot, shard in owner.items():
@@ -100,6 +100,21 @@ def read_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(f"{folder}/version={version}")
 
 
+def latest_version(spark: SparkSession, folder: str) -> int:
+    """The highest version of the map whose files are complete, 0 if there is none."""
+    files = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version=*/*.parquet")
+    found = files.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(files) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=0)
+
+
+def update_map(spark: SparkSession, folder: str, loads: dict[int, tuple[int, int]], shards: int) -> DataFrame:
+    """Edit the latest stored map for the present loads and number of shards, store it as the next version and return it."""
+    version = latest_version(spark, folder)
+    owner = {r.virtual_slot: r.shard for r in read_map(spark, folder, version).collect()} if version else {}
+    write_map(spark, folder, version + 1, rebalance(owner, loads, shards) if owner else balance(loads, shards), loads)
+    return read_map(spark, folder, version + 1)
+
+
 def assign(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Add each record's shard and its gapless place there to the columns of ``with_slots``."""
     within = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")
@@ -112,8 +127,7 @@ def shard_layout(spark: SparkSession, table_root: str) -> DataFrame:
     """The shard, of 24 with near equal bytes, and the place in it of each document."""
     records = with_slots(spark.read.parquet(f"{table_root}/documents.parquet"))
     loads = slot_loads(records)
-    folder = new_work_dir(spark, "shard-map")
-    write_map(spark, folder, 1, balance(loads, 24), loads)
-    return assign(records, read_map(spark, folder, 1)).select(
+    slot_map = update_map(spark, new_work_dir(spark, "shard-map"), loads, 24)
+    return assign(records, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

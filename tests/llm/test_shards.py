@@ -40,3 +40,12 @@ def test_growing_moves_few_slots(spark, tmp_path):
         shards.write_map(spark, str(tmp_path), version, owner, loads)
     assert {r.virtual_slot: r.shard for r in shards.read_map(spark, str(tmp_path), 1).collect()} == before
     assert {r.virtual_slot: r.shard for r in shards.read_map(spark, str(tmp_path), 2).collect()} == after
+
+
+def test_updates_edit_the_latest_map(spark, tmp_path):
+    loads = {slot: (1000 + slot % 7, 10) for slot in range(400)}
+    folder = str(tmp_path / "map")
+    maps = [{r.virtual_slot: r.shard for r in shards.update_map(spark, folder, loads, n).collect()} for n in (8, 9, 7)]
+    assert shards.latest_version(spark, folder) == 3 and maps[0] == shards.balance(loads, 8)
+    assert 0 < sum(maps[0][s] != maps[1][s] for s in loads) < 400 / 9 * 1.1
+    assert maps[1] == shards.rebalance(maps[0], loads, 9) and set(maps[2].values()) == set(range(7))

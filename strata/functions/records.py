@@ -31,14 +31,15 @@ MONTHS = {
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (),
-                     with_bytes: bool = False) -> DataFrame:
+                     with_bytes: bool = False, with_zone: bool = False) -> DataFrame:
     """Log lines -> ``(*keep, ip, date, method, url, status)`` for lines that match.
 
     ``date`` stays the text between ``[`` and the zone; ``status`` is an int,
     null when the field is not an integer. Lines that do not match (junk, a
     request of ``"-"``) are dropped. With ``with_bytes``, ``bytes`` is the
     integer field right after the status (one space after it), null when it
-    is ``-``, missing or not an integer.
+    is ``-``, missing or not an integer. With ``with_zone``, ``zone`` is the
+    text of the zone, such as ``+0800``.
 
     The pattern runs once per line: it rewrites the matched prefix into a
     tab-framed, space-joined list of the groups. None of the groups can
@@ -47,13 +48,13 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     a digit, its rewrite with a tab).
     """
     line = F.col(line_col)
-    if with_bytes:
-        pattern, rewrite = ACCESS_LOG_PATTERN + r"(?: (\S+))?", "\t$1 $2 $4 $5 $6 $7\t"
-    else:
-        pattern, rewrite = ACCESS_LOG_PATTERN, "\t$1 $2 $4 $5 $6\t"
+    pattern = ACCESS_LOG_PATTERN + (r"(?: (\S+))?" if with_bytes else "")
+    rewrite = "\t$1 $2 $4 $5 $6 $3" + (" $7\t" if with_bytes else "\t")
     marked = F.regexp_replace(line, pattern, rewrite)
     groups = F.split(F.get(F.split(F.col("_marked"), "\t", 3), 1), " ", -1)
-    size = [strict_int(F.get(groups, 5), bits=64).alias("bytes")] if with_bytes else []
+    more = [F.get(groups, 5).alias("zone")] if with_zone else []
+    if with_bytes:
+        more.append(strict_int(F.get(groups, 6), bits=64).alias("bytes"))
     # Keeping matched lines through a zero-or-one-element explode of the
     # computed rewrite (rather than a filter) evaluates the pattern exactly
     # once per line, where the rows are, instead of letting the test be
@@ -69,24 +70,45 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str,
             F.get(groups, 2).alias("method"),
             F.get(groups, 3).alias("url"),
             strict_int(F.get(groups, 4), bits=32).alias("status"),
-            *size,
+            *more,
         )
     )
 
 
+def _month(name: Column) -> Column:
+    """Number of an English month name, full or short; null for any other text."""
+    numbers = F.create_map(*[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(v))])
+    return F.try_element_at(numbers, F.lower(name))
+
+
 def log_day(date_text: Column | str) -> Column:
     """Calendar date of a log date ``dd/Month/yyyy:HH:mm:ss`` (month full or short)."""
     d = F.col(date_text) if isinstance(date_text, str) else date_text
     day_part = F.substring_index(d, ":", 1)
     parts = F.split(day_part, "/", -1)
-    month_map = F.create_map(*[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(v))])
-    month = F.try_element_at(month_map, F.lower(F.get(parts, 1)))
+    month = _month(F.get(parts, 1))
     midnight = F.try_make_timestamp_ntz(
         F.get(parts, 2).try_cast("int"), month, F.get(parts, 0).try_cast("int"),
         F.lit(0), F.lit(0), F.lit(0))
     return F.to_date(midnight)
 
 
+def log_instant(date_text: Column | str, zone: Column | str) -> Column:
+    """Instant of a log time ``dd/Month/yyyy:HH:mm:ss`` in a zone such as ``+0800``.
+
+    Null where the text is no valid time. The result does not depend on the
+    session's time zone.
+    """
+    d = F.col(date_text) if isinstance(date_text, str) else date_text
+    z = F.col(zone) if isinstance(zone, str) else zone
+    parts = F.split(d, "[/:]", -1)
+    number = lambda i: F.get(parts, i).try_cast("int")
+    written = F.when(d.rlike(r"\A[0-9]{1,2}/[A-Za-z]+/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"), F.try_make_timestamp(
+        number(2), _month(F.get(parts, 1)), number(0), number(3), number(4), number(5), F.lit("UTC")))
+    offset = F.substring(z, 2, 2).try_cast("int") * 3600 + F.substring(z, 4, 2).try_cast("int") * 60
+    return F.timestamp_seconds(F.unix_seconds(written) - F.when(z.startswith("-"), -offset).otherwise(offset))
+
+
 def parse_sales(lines: DataFrame, keep: tuple[str, ...] = ("path", "offset", "line")) -> DataFrame:
     """``province,city,amount`` lines -> typed fields plus ``reason`` (null when valid).
 

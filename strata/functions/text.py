@@ -38,9 +38,9 @@ def split_fields(line: Column | str, sep_regex: str) -> Column:
     line of separators only, such as ``,,``, gives no fields.
     """
     text = _col(line)
-    signs = re.fullmatch(r"\[([^\]\\]+)\]\+?|\\?(.)", sep_regex)
+    signs = re.fullmatch(r"\[([^\]\\]+)\]\+?|\\([^A-Za-z0-9])|([^\\.^$|?*+()\[{])", sep_regex)
     # rtrim takes time linear in the line; other patterns are anchored at its very end
-    stripped = F.rtrim(text, F.lit(signs[1] or signs[2])) if signs else F.regexp_replace(text, f"(?:{sep_regex})++\\z", "")
+    stripped = F.rtrim(text, F.lit(signs[1] or signs[2] or signs[3])) if signs else F.regexp_replace(text, f"(?:{sep_regex})++\\z", "")
     only_separators = (stripped == F.lit("")) & (text != F.lit(""))
     return F.when(only_separators, F.array().cast("array<string>")) \
         .otherwise(F.split(stripped, sep_regex, -1))

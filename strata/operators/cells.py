@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.sequences import along_keys
+
 COLUMN = ["row_key", "family", "qualifier"]
 CELL = COLUMN + ["version"]
 CELL_COLUMNS = CELL + ["value"]
@@ -51,22 +53,26 @@ def put_cells(puts: DataFrame) -> DataFrame:
     return puts.where(F.col("op") == F.lit("Put")).groupBy(*CELL).agg(F.max("value").alias("value"))
 
 
-def cells_put(cells: DataFrame, puts: DataFrame) -> DataFrame:
-    """Apply puts: a put replaces a stored cell with the same column and version;
-    every other stored cell is unchanged. No versions are trimmed.
+def _merged(cells: DataFrame, puts: DataFrame) -> DataFrame:
+    """Stored cells and puts as one cell per column and version; ``is_put`` tells whether a put wrote it.
 
-    Stored cells and puts are merged in one grouping on (column, version),
-    which also collapses copies, instead of an anti join plus a union.
+    One grouping on (column, version) also collapses copies, instead of an anti
+    join plus a union.
     """
     stored = cells.select(*CELL_COLUMNS, F.lit(False).alias("_put"))
     new = put_cells(puts).select(*CELL_COLUMNS, F.lit(True).alias("_put"))
-    both = stored.unionByName(new)
-    merged = both.groupBy(*CELL).agg(
-        F.max("_put").alias("_has_put"),
+    merged = stored.unionByName(new).groupBy(*CELL).agg(
+        F.max("_put").alias("is_put"),
         F.max(F.when(F.col("_put"), F.col("value"))).alias("_put_value"),
         F.max(F.when(~F.col("_put"), F.col("value"))).alias("_stored_value"))
-    return merged.select(*CELL, F.when(F.col("_has_put"), F.col("_put_value"))
-                         .otherwise(F.col("_stored_value")).alias("value"))
+    return merged.select(*CELL, F.when(F.col("is_put"), F.col("_put_value"))
+                         .otherwise(F.col("_stored_value")).alias("value"), "is_put")
+
+
+def cells_put(cells: DataFrame, puts: DataFrame) -> DataFrame:
+    """Apply puts: a put replaces a stored cell with the same column and version;
+    every other stored cell is unchanged. No versions are trimmed."""
+    return _merged(cells, puts).drop("is_put")
 
 
 def retain_versions(cells: DataFrame, max_versions: Mapping[str, int] | None = None,
@@ -97,18 +103,56 @@ def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     return cells.join(keys.select("row_key").distinct(), "row_key", "left_anti")
 
 
-def compact(cells: DataFrame, mutations: DataFrame, max_versions: Mapping[str, int] | None = None,
-            default: int = 1) -> DataFrame:
-    """Major compaction: apply puts, then row deletes (a DeleteRow with version V
-    removes every cell of that row with version <= V, puts included), then trim
-    versions per family."""
-    merged = cells_put(cells, mutations)
+def cells_mutate(cells: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Apply puts, then row deletes: a DeleteRow with version V removes every cell of
+    its row with version <= V, puts included. No versions are trimmed."""
     deletes = mutations.where(F.col("op") == F.lit("DeleteRow")) \
         .groupBy("row_key").agg(F.max("version").alias("_deleted_upto"))
-    survived = merged.join(deletes, "row_key", "left") \
+    return cells_put(cells, mutations).join(deletes, "row_key", "left") \
         .where(F.col("_deleted_upto").isNull() | (F.col("version") > F.col("_deleted_upto"))) \
         .drop("_deleted_upto")
-    return retain_versions(survived, max_versions, default)
+
+
+def compact(cells: DataFrame, mutations: DataFrame, max_versions: Mapping[str, int] | None = None,
+            default: int = 1) -> DataFrame:
+    """Major compaction: apply puts and row deletes, then trim versions per family."""
+    return retain_versions(cells_mutate(cells, mutations), max_versions, default)
+
+
+def write_audit(cells: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Each put with the value it displaced: that of the column's largest earlier version.
+
+    There is none if the row was deleted in between. Deletes are counted along
+    each row's versions; a cell was deleted before the next one was written if
+    more deletes came before the next one. Only columns that were written are read.
+    """
+    puts = mutations.where((F.col("op") == F.lit("Put")) & F.col("value").isNotNull()
+                           & F.col("family").isNotNull() & F.col("qualifier").isNotNull())
+    written = _merged(cells.join(puts.select(*COLUMN).distinct(), COLUMN, "left_semi"), puts)
+    deletes = mutations.where(F.col("op") == F.lit("DeleteRow")).select("row_key", "version").distinct()
+    # A delete comes after the cells of its own version. A slot is about an hour, so it is bounded.
+    events = written.withColumn("deletes", F.lit(0)).unionByName(
+        deletes.withColumn("deletes", F.lit(1)), allowMissingColumns=True) \
+        .withColumn("_hour", F.shiftright("version", 22))
+    counted = along_keys(events, ["row_key"], "_hour", ["version", "deletes"], running=["deletes"]) \
+        .where(F.col("deletes") == 0)
+    linked = along_keys(counted.select(*CELL_COLUMNS, "is_put", "_hour", "running_deletes"), COLUMN, "_hour",
+                        ["version"], previous=["version", "value", "running_deletes"])
+    kept = F.col("running_deletes") == F.col("previous_running_deletes")
+    return linked.where("is_put").select(
+        *CELL_COLUMNS, F.when(kept, F.col("previous_version")).alias("old_version"),
+        F.when(kept, F.col("previous_value")).alias("old_value"))
+
+
+def index_changes(old: DataFrame, new: DataFrame, value: str) -> DataFrame:
+    """``(row_key, action, value)``: entries to remove from and to add to an index from
+    ``value`` to row key, given each row's old and new value; unchanged rows give none."""
+    before = old.select("row_key", F.struct(value).alias("_old"))
+    both = before.join(new.select("row_key", F.struct(value).alias("_new")), "row_key", "full")
+    changed = both.where(~F.col("_old").eqNullSafe(F.col("_new")))
+    entry = lambda action, side: F.struct(F.lit(action).alias("action"), F.col(side).alias("entry"))
+    return changed.select("row_key", F.explode(F.array(entry("remove", "_old"), entry("add", "_new"))).alias("_e")) \
+        .where(F.col("_e.entry").isNotNull()).select("row_key", "_e.action", f"_e.entry.{value}")
 
 
 def get_column(cells: DataFrame, keys: DataFrame, family: str, qualifier: str) -> DataFrame:

@@ -8,6 +8,8 @@ dropped, everything else kept.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,3 +80,33 @@ def approx_distinct_words(lines: DataFrame, col: str = "line", sep: str = " ",
     """
     return explode_tokens(lines, col, sep).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("distinct_words"))
+
+
+def pair_counts(sets: DataFrame, ids: str, rows: int = 256, tile: int = 2048) -> DataFrame:
+    """``(a, b, n)`` with ``a < b``: number of rows whose array of distinct bigints ``ids``
+    holds both.
+
+    A few rows at a time become a matrix of rows and ids, and its product with
+    itself counts all their pairs at once. So a row of thousands of ids does not
+    become millions of rows. Short and long rows are counted apart, and wide
+    products are cut into tiles, which bounds the memory.
+    """
+    def count(batches):
+        for batch in batches:
+            lists = batch.column(0)
+            order = np.argsort(lists.value_lengths().to_numpy(zero_copy_only=False), kind="stable")
+            for at in range(0, len(order), rows):
+                part = lists.take(pa.array(order[at: at + rows]))
+                found, column = np.unique(part.flatten().to_numpy(), return_inverse=True)
+                held = np.zeros((len(part), len(found)), np.float32)
+                held[np.repeat(np.arange(len(part)), part.value_lengths().to_numpy()), column] = 1
+                for i in range(0, len(found), tile):
+                    for j in range(i, len(found), tile):
+                        shared = held[:, i: i + tile].T @ held[:, j: j + tile]
+                        a, b = np.nonzero(np.triu(shared, 1) if i == j else shared)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(found[i + a]), pa.array(found[j + b]), pa.array(shared[a, b].astype(np.int64))],
+                            names=["a", "b", "n"])
+
+    return sets.where(F.size(ids) > 1).select(ids).mapInArrow(count, "a bigint, b bigint, n bigint") \
+        .groupBy("a", "b").agg(F.sum("n").alias("n"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.keys import epoch_millis, salted_row_key, utc_date
 from strata.functions.records import ACCOUNT_TSV_COLUMNS, parse_account_tsv
 from strata.operators import tables as K
+from strata.operators.sequences import along_keys
 from strata.plans.common import stage, table, work_dir
 from strata.sources.sinks import dataset_copy as copy_dataset
 from strata.sources.sinks import delimited_line, read_text
@@ -118,6 +119,92 @@ def daily_account_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return daily_live_counts(table(spark, root, "accounts", ["account_id"]), _changes(spark, root))
 
 
+def account_feed(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """Starting rows and changes of all accounts as one ordered feed.
+
+    ``_place`` is the change's ``change_seq``, and lower than all of them for a
+    starting row; ``_slot`` cuts it into ranges of about a million changes. Rows are
+    dealt by account and slot before copies are dropped, which is what
+    :func:`along_keys` needs too.
+    """
+    feed = changes.where(F.col("account_id").isNotNull()).select(
+        "account_id", "change_seq", "op", "info_account", "info_passwd", F.col("changed_at").alias("updated_at"),
+        F.col("change_seq").alias("_place"))
+    start = target.select("account_id", F.lit(None).cast("bigint").alias("change_seq"), F.lit("upsert").alias("op"),
+                          "info_account", "info_passwd", "updated_at", F.lit(-(1 << 63)).alias("_place"))
+    return start.unionByName(feed).withColumn("_slot", F.shiftright("_place", 20)) \
+        .repartition("account_id", "_slot").distinct()
+
+
+def version_history(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row for each version of each account: the starting row and every upsert,
+    numbered in order of ``change_seq``, with the changes that began and ended it."""
+    feed = account_feed(target, changes).withColumn("_version", (F.col("op") == F.lit("upsert")).cast("int"))
+    linked = along_keys(feed, ["account_id"], "_slot", ["_place"], following=["change_seq"], running=["_version"])
+    return linked.where(F.col("_version") == 1).select(
+        "account_id", F.col("running__version").cast("int").alias("version_no"), F.col("change_seq").alias("from_seq"),
+        F.col("following_change_seq").alias("to_seq"), "info_account", "info_passwd", "updated_at")
+
+
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Full history of every account from its starting state and the change feed."""
+    return version_history(table(spark, root, "accounts"), _changes(spark, root))
+
+
+def login_periods(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(login, account_id, from_seq, to_seq)``: unbroken periods in which an account holds
+    a login. A change that repeats the login breaks none; a null login is none."""
+    feed = account_feed(target, changes).select(
+        "account_id", "_slot", "_place", "change_seq", F.when(F.col("op") == F.lit("upsert"), F.col("info_account")).alias("login"))
+    held = along_keys(feed, ["account_id"], "_slot", ["_place"], previous=["login"])
+    turns = held.where(~F.col("login").eqNullSafe(F.col("previous_login"))).select(*feed.columns)
+    ended = along_keys(turns, ["account_id"], "_slot", ["_place"], following=["change_seq"])
+    return ended.where(F.col("login").isNotNull()).select(
+        "login", "account_id", F.col("change_seq").alias("from_seq"), F.col("following_change_seq").alias("to_seq"))
+
+
+def overlaps(periods: DataFrame, first_seq: int, last_seq: int) -> DataFrame:
+    """Pairs of accounts that hold a login at the same time, from :func:`login_periods`.
+
+    Of two overlapping periods, one begins within the other. A period is cut into
+    the few blocks that exactly cover it, each 2^k changes long and starting at a
+    multiple of that; a beginning lies in one block of each length. So the two meet
+    in one block, and periods of the same login that do not overlap never do.
+    """
+    shared = periods.groupBy("login").agg(F.min("account_id").alias("_low"), F.max("account_id").alias("_high")) \
+        .where(F.col("_low") < F.col("_high")).select("login")
+    # The starting state is moment 0; a period that still lasts ends after the last change.
+    begin = F.coalesce(F.col("from_seq") - F.lit(first_seq) + 1, F.lit(0))
+    end = F.coalesce(F.col("to_seq") - F.lit(first_seq) + 1, F.lit(last_seq - first_seq + 2))
+    held = periods.join(shared, "login").withColumn("begin", begin).withColumn("end", end)
+    cover, blocks = [], []
+    for k in range((last_seq - first_seq + 2).bit_length() + 1):
+        # Blocks of this length that lie in the period without being part of a longer one that does.
+        low, high = F.shiftright(F.col("begin") + ((1 << k) - 1), k), F.shiftright("end", k)
+        block = lambda n: F.struct(F.lit(k).alias("k"), n.alias("n"))
+        cover += [F.when((low < high) & (low % 2 == 1), block(low)),
+                  F.when((low < high) & (high % 2 == 1), block(high - 1))]
+        blocks.append(block(F.shiftright("begin", k)))
+    longer = held.select("login", "account_id", "begin", "from_seq", "to_seq", "end", F.explode(F.array_compact(F.array(*cover))).alias("block"))
+    later = held.select("login", "account_id", "begin", "from_seq", "to_seq", "end", F.explode(F.array(*blocks)).alias("block"))
+    a, b = longer.alias("a"), later.alias("b")
+    met = a.join(b, (F.col("a.login") == F.col("b.login")) & (F.col("a.block") == F.col("b.block"))
+                 & (F.struct("a.begin", "a.account_id") < F.struct("b.begin", "b.account_id"))
+                 & (F.col("a.account_id") != F.col("b.account_id")))
+    return met.select(
+        F.col("a.login").alias("login"), F.least("a.account_id", "b.account_id").alias("account_a"),
+        F.greatest("a.account_id", "b.account_id").alias("account_b"), F.col("b.from_seq").alias("from_seq"),
+        F.least("a.to_seq", "b.to_seq").alias("to_seq"))
+
+
+def login_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Login names that two accounts held at the same time, and from which change to which."""
+    changes = _changes(spark, root)
+    first, last = changes.agg(F.min("change_seq"), F.max("change_seq")).first()
+    periods = stage(login_periods(table(spark, root, "accounts"), changes), work_dir(spark, "login_conflicts"))
+    return overlaps(periods, first or 0, last or 0)
+
+
 def table_publish(spark: SparkSession, root: str) -> DataFrame:
     """Accounts published as a catalog table in a fresh database; created in skip mode,
     then replaced from its own rows; read back."""
@@ -173,6 +260,26 @@ def account_latest_export(spark: SparkSession, root: str) -> DataFrame:
     return latest.select(*ACCOUNT_TSV_COLUMNS)
 
 
+def field_changes(lines: DataFrame) -> DataFrame:
+    """Fields that differ between each valid export line and the one before it of the same
+    inner account id, in (path, offset) order; one row for each field."""
+    fields = ACCOUNT_TSV_COLUMNS[1:]
+    records = valid_account_records(lines).select(
+        "inner_account_id", "path", "offset", F.struct(*fields).alias("now"))
+    linked = along_keys(records, ["inner_account_id"], "path", ["path", "offset"], previous=["now"])
+    both = linked.where(F.col("previous_now").isNotNull())
+    changed = F.array(*[F.when(F.col(f"previous_now.{f}") != F.col(f"now.{f}"), F.struct(
+        F.lit(f).alias("field"), F.col(f"previous_now.{f}").alias("old_value"), F.col(f"now.{f}").alias("new_value")))
+        for f in fields])
+    return both.select("inner_account_id", "path", "offset", F.explode(F.array_compact(changed)).alias("_c")) \
+        .select("inner_account_id", "path", "offset", "_c.*")
+
+
+def account_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that changed between one export of an account and its next."""
+    return field_changes(table(spark, root, "account_lines", ["path", "offset", "line"]))
+
+
 UPSERT_SOURCE_CTE = """
 WITH s AS (SELECT account_id, info_account, info_passwd, changed_at AS updated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY change_seq DESC) AS rn
@@ -254,3 +361,42 @@ SELECT inner_account_id, f[2] AS account_id, f[3] AS custom_id, f[4] AS custom_c
        f[12] AS custom_type_id, f[13] AS iwind_type, f[14] AS has_auxiliary
 FROM r WHERE rn = 1
 """
+
+ACCOUNT_FEED_CTE = """
+WITH feed AS (SELECT account_id, NULL::BIGINT AS seq, 'upsert' AS op, info_account, info_passwd, updated_at FROM accounts
+              UNION ALL SELECT DISTINCT account_id, change_seq, op, info_account, info_passwd, changed_at
+              FROM account_changes WHERE account_id IS NOT NULL)
+"""
+
+ACCOUNT_HISTORY_SQL = ACCOUNT_FEED_CTE + """
+, f AS (SELECT *, (count(*) FILTER (op = 'upsert') OVER w)::INT AS version_no, lead(seq) OVER w AS to_seq
+        FROM feed WINDOW w AS (PARTITION BY account_id ORDER BY seq NULLS FIRST))
+SELECT account_id, version_no, seq AS from_seq, to_seq, info_account, info_passwd, updated_at FROM f WHERE op = 'upsert'
+"""
+
+LOGIN_CONFLICTS_SQL = ACCOUNT_FEED_CTE + """
+, held AS (SELECT account_id, seq, CASE WHEN op = 'upsert' THEN info_account END AS login FROM feed),
+turns AS (SELECT * FROM (SELECT *, lag(login) OVER (PARTITION BY account_id ORDER BY seq NULLS FIRST) AS before FROM held)
+          WHERE login IS DISTINCT FROM before),
+p AS (SELECT *, lead(seq) OVER (PARTITION BY account_id ORDER BY seq NULLS FIRST) AS until FROM turns)
+SELECT a.login, a.account_id AS account_a, b.account_id AS account_b, greatest(a.seq, b.seq) AS from_seq,
+       least(a.until, b.until) AS to_seq
+FROM p a JOIN p b ON a.login = b.login AND a.account_id < b.account_id
+  AND (a.seq IS NULL OR b.until IS NULL OR a.seq < b.until) AND (b.seq IS NULL OR a.until IS NULL OR b.seq < a.until)
+"""
+
+ACCOUNT_FIELD_CHANGES_SQL = """
+WITH f AS (SELECT path, "offset",
+             string_split(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END, chr(9)) AS f
+           FROM account_lines),
+v AS (SELECT path, "offset", TRY_CAST(trim(f[1]) AS BIGINT) AS inner_account_id, f FROM f
+      WHERE len(f) = 14 AND regexp_full_match(trim(f[1]), '[0-9]+')),
+w AS (SELECT *, lag(f) OVER (PARTITION BY inner_account_id ORDER BY path, "offset") AS before
+      FROM v WHERE inner_account_id IS NOT NULL),
+c AS (SELECT *, unnest(range(2, 15)) AS k FROM w WHERE before IS NOT NULL)
+SELECT inner_account_id, path, "offset",
+       ['account_id', 'custom_id', 'custom_cname', 'account_type', 'is_internal', 'first_login_date', 'last_date',
+        'account_mode', 'is_special_line', 'account_status', 'custom_type_id', 'iwind_type', 'has_auxiliary'][k - 1] AS field,
+       before[k] AS old_value, f[k] AS new_value
+FROM c WHERE f[k] <> before[k]
+"""

@@ -84,6 +84,31 @@ def cells_to_wide_rows(spark: SparkSession, root: str) -> DataFrame:
     return C.to_wide_rows(_cells(spark, root), WIDE_COLUMNS)
 
 
+def cell_write_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every write of the mutation log with the value it wrote and the value it displaced."""
+    return C.write_audit(_cells(spark, root), _puts(spark, root))
+
+
+def run_city_index_update(cells: DataFrame, mutations: DataFrame, output: str) -> DataFrame:
+    """Apply a mutation log to the index from ``social:city`` to row key.
+
+    The new index is stored as ``<output>/version=1``, in order of city; the
+    entries that were removed and added are returned.
+    """
+    is_city = (F.col("family") == F.lit("social")) & (F.col("qualifier") == F.lit("city"))
+    cities = lambda c: C.current_values(c).select("row_key", F.col("value").alias("city"))
+    stored = cells.where(is_city)
+    relevant = mutations.where((F.col("op") == F.lit("DeleteRow")) | is_city & F.col("value").isNotNull())
+    new = cities(C.cells_mutate(stored, relevant)).select("city", "row_key")
+    index = stage(new.repartitionByRange("city", "row_key").sortWithinPartitions("city", "row_key"), f"{output}/version=1")
+    return C.index_changes(cities(stored), index, "city")
+
+
+def city_index_update(spark: SparkSession, root: str) -> DataFrame:
+    """Index entries that the mutation log removes from and adds to the index of cities."""
+    return run_city_index_update(_cells(spark, root), _puts(spark, root), work_dir(spark, "city_index_update"))
+
+
 def account_cells(accounts: DataFrame, key=None) -> DataFrame:
     """Accounts as ``info`` cells (``account``, ``passwd``) versioned by update time."""
     row_key = key if key is not None else int64_be("account_id")
@@ -296,3 +321,32 @@ SELECT c.row_key, c.family, c.qualifier, c.version, c.value,
        (SELECT count(*) FROM s WHERE s.split <= c.row_key)::INT AS range_id
 FROM c
 """
+
+MUTATED_CTE = """
+WITH puts AS (SELECT row_key, family, qualifier, version, arg_max(value, encode(value)) AS value FROM cell_puts
+              WHERE op = 'Put' AND value IS NOT NULL AND family IS NOT NULL AND qualifier IS NOT NULL GROUP BY ALL),
+stored AS (SELECT DISTINCT row_key, family, qualifier, version, value FROM cells),
+merged AS (SELECT *, true AS is_put FROM puts
+           UNION ALL SELECT *, false FROM stored ANTI JOIN puts USING (row_key, family, qualifier, version)),
+deletes AS (SELECT DISTINCT row_key, version FROM cell_puts WHERE op = 'DeleteRow')
+"""
+
+CELL_WRITE_AUDIT_SQL = MUTATED_CTE + """
+, linked AS (SELECT *, lag(version) OVER w AS old_version, lag(value) OVER w AS old_value FROM merged
+             WINDOW w AS (PARTITION BY row_key, family, qualifier ORDER BY version)),
+gone AS (SELECT *, EXISTS (FROM deletes d WHERE d.row_key = linked.row_key AND d.version >= old_version
+                           AND d.version < linked.version) AS deleted FROM linked WHERE is_put)
+SELECT row_key, family, qualifier, version, value, CASE WHEN NOT deleted THEN old_version END AS old_version,
+       CASE WHEN NOT deleted THEN old_value END AS old_value
+FROM gone
+"""
+
+CITY_INDEX_UPDATE_SQL = MUTATED_CTE + """
+, old AS (SELECT row_key, arg_max(value, version) AS city FROM stored
+          WHERE family = 'social' AND qualifier = 'city' GROUP BY row_key),
+new AS (SELECT row_key, arg_max(value, version) AS city FROM merged m
+        WHERE family = 'social' AND qualifier = 'city'
+          AND NOT EXISTS (FROM deletes d WHERE d.row_key = m.row_key AND d.version >= m.version) GROUP BY row_key)
+SELECT row_key, 'remove' AS action, city FROM (FROM old EXCEPT FROM new)
+UNION ALL SELECT row_key, 'add', city FROM (FROM new EXCEPT FROM old)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.text import base_name, byte_length_bucket, initial_bucket, split_fields
+from strata.functions.text import base_name, byte_length_bucket, initial_bucket, split_fields, tokens
 from strata.operators import text as T
 from strata.operators.ordering import global_position, top_k_with_ties
 from strata.plans.common import stage, table, work_dir
@@ -428,3 +428,118 @@ def run_line_count_to_counter(spark: SparkSession, lines: DataFrame, counters_pa
     staged = stage(line_count_accumulate(lines, counters, counter_id), staging_path)
     staged.write.mode("overwrite").parquet(counters_path)
     return spark.read.parquet(counters_path)
+
+
+# ------------------------------------------------- keywords, phrases, associations
+
+#: Scores whose relative difference is smaller count as equal.
+SCORE_TOLERANCE = 1e-9
+
+
+def file_keywords(index: DataFrame, n_files: int, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file with the highest ``n * ln(files / files with the word)``,
+    ties included, from an inverted index ``(word, path, n)``.
+
+    Words of a file that are equally frequent in it and in the corpus have equal
+    scores. Ranks are worked out for these classes, of which a file has few, so a
+    file with a huge vocabulary does not have to fit into one task.
+    """
+    spread = index.groupBy("word").agg(F.count(F.lit(1)).alias("f"))
+    scored = index.join(spread, "word")
+    classes = scored.groupBy("path", "n", "f").agg(F.count(F.lit(1)).alias("_words"))
+    score = F.col("n") * F.log(F.lit(float(n_files)) / F.col("f"))
+    # Differences of logarithms are relative differences; a score of 0 comes after all others.
+    low = -F.when(F.col("score") > 0, F.log("score")).otherwise(F.lit(-1000.0))
+    better = F.expr("sum(_words) OVER (PARTITION BY path ORDER BY _low "
+                    f"RANGE BETWEEN UNBOUNDED PRECEDING AND {SCORE_TOLERANCE}D PRECEDING)")
+    ranked = classes.withColumn("score", score).withColumn("_low", low) \
+        .withColumn("rank", (1 + F.coalesce(better, F.lit(0))).cast("int"))
+    best = ranked.where(F.col("rank") <= k).select("path", "n", "f", "score", "rank")
+    return scored.join(best, ["path", "n", "f"]).select("path", "word", "n", "score", "rank")
+
+
+def corpus_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that characterise each file best: frequent in it, rare elsewhere."""
+    lines = table(spark, root, "doc_lines", ["path", "line"])
+    n_files = lines.agg(F.count_distinct("path")).first()[0]
+    index = stage(T.inverted_index(lines), work_dir(spark, "corpus_keywords"))
+    return file_keywords(index, n_files)
+
+
+def find_phrases(lines: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``(phrase, path, offset, position)`` of every occurrence of ``phrases(phrase)`` in a line.
+
+    A phrase is one or more tokens joined by single spaces; ``position`` counts
+    the line's tokens from 1. Each run of as many tokens as some phrase has is
+    looked up, so the work grows with the text and not with the number of phrases.
+    """
+    wanted = phrases.select("phrase").where(F.col("phrase") != "").distinct()
+    sizes = [r[0] for r in wanted.select(F.size(F.split("phrase", " ")).alias("n")).distinct().collect()]
+    words = lines.select("path", "offset", tokens("line").alias("_words"))
+    found = None
+    for n in sorted(sizes):
+        run = lambda at: F.concat_ws(" ", F.slice("_words", at, n))
+        starts = F.sequence(F.lit(1), F.size("_words") - (n - 1))
+        runs = words.where(F.size("_words") >= n).select("path", "offset", F.posexplode(F.transform(starts, run)))
+        part = runs.select(F.col("col").alias("phrase"), "path", "offset", (F.col("pos") + 1).alias("position"))
+        found = part if found is None else found.unionByName(part)
+    if found is None:
+        found = lines.select(F.lit("").alias("phrase"), "path", "offset", F.lit(0).alias("position"))
+    return found.join(wanted, "phrase").select("phrase", "path", "offset", "position")
+
+
+def associated_words(lines: DataFrame, output: str, least: int = 5, per: int = 1000) -> DataFrame:
+    """``(word_a, word_b, n, lift)``: pairs of words that share lines more often than chance.
+
+    A pair must share at least ``least`` lines and one in ``per`` of all lines with a
+    token. Neither word can then be rarer, so only such frequent words are paired.
+    Their number is bounded by ``per`` times the mean number of words in a line, so
+    their list, stored at ``output``, is small enough to be sent to every task.
+    """
+    sets = lines.select(F.array_distinct(tokens("line")).alias("words")).where(F.size("words") > 0) \
+        .withColumn("at", F.monotonically_increasing_id())
+    total = sets.agg(F.count(F.lit(1))).first()[0]
+    counts = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("f"))
+    often = stage(counts.where((F.col("f") >= least) & (F.col("f") * per >= total))
+                  .withColumn("id", F.monotonically_increasing_id()), output)
+    kept = sets.select("at", F.explode("words").alias("word")).join(F.broadcast(often), "word") \
+        .groupBy("at").agg(F.collect_list("id").alias("ids"))
+    pairs = T.pair_counts(kept, "ids").where((F.col("n") >= least) & (F.col("n") * per >= total))
+    side = lambda key: F.broadcast(often.select(F.col("id").alias(key), F.struct("word", "f").alias(f"_{key}")))
+    named = pairs.join(side("a"), "a").join(side("b"), "b")
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    by_chance = wide("_a.f") * wide("_b.f")
+    return named.where(wide("n") * F.lit(total).cast("decimal(19,0)") > by_chance).select(
+        F.least("_a.word", "_b.word").alias("word_a"), F.greatest("_a.word", "_b.word").alias("word_b"), "n",
+        (F.col("n") * F.lit(float(total)) / (F.col("_a.f").cast("double") * F.col("_b.f"))).alias("lift"))
+
+
+def word_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of words that share a line more often than chance would have it."""
+    return associated_words(table(spark, root, "doc_lines", ["line"]), work_dir(spark, "word_associations"))
+
+
+CORPUS_KEYWORDS_SQL = """
+WITH w AS (SELECT path, word, count(*) AS n FROM (SELECT path, unnest(string_split(line, ' ')) AS word FROM doc_lines)
+           WHERE word <> '' GROUP BY path, word),
+s AS (SELECT path, word, n::BIGINT AS n,
+             n * ln((SELECT count(DISTINCT path) FROM doc_lines) / count(*) OVER (PARTITION BY word)) AS score FROM w),
+c AS (SELECT path, round(score, 6) AS level, count(*) AS words FROM s GROUP BY ALL),
+r AS (SELECT path, level, 1 + coalesce(sum(words) OVER (PARTITION BY path ORDER BY level DESC
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rank FROM c)
+SELECT s.path, word, n, score, rank::INT AS rank FROM s JOIN r ON s.path = r.path AND round(score, 6) = level WHERE rank <= 10
+"""
+
+WORD_ASSOCIATIONS_SQL = """
+WITH t AS (SELECT path, "offset" AS o, list_distinct(list_filter(string_split(line, ' '), lambda x: x <> '')) AS words
+           FROM doc_lines),
+l AS (SELECT count(*) AS total FROM t WHERE len(words) > 0),
+e AS (SELECT path, o, unnest(words) AS word FROM t),
+f AS (SELECT word, count(*) AS f FROM e GROUP BY word HAVING f >= 5 AND f * 1000 >= (SELECT total FROM l)),
+k AS (SELECT path, o, word FROM e SEMI JOIN f USING (word)),
+p AS (SELECT a.word AS word_a, b.word AS word_b, count(*)::BIGINT AS n
+      FROM k a JOIN k b ON a.path = b.path AND a.o = b.o AND encode(a.word) < encode(b.word) GROUP BY ALL)
+SELECT word_a, word_b, n, n * total::DOUBLE / (fa.f::DOUBLE * fb.f) AS lift
+FROM p JOIN f fa ON word_a = fa.word JOIN f fb ON word_b = fb.word, l
+WHERE n >= 5 AND n * 1000 >= total AND n * total > fa.f * fb.f
+"""

@@ -9,14 +9,14 @@ are kept exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.records import parse_scores, parse_sales
 from strata.functions.text import base_name
 from strata.operators import aggregates as A
 from strata.operators.ordering import running_max, sort_by_total
-from strata.plans.common import table, work_dir
+from strata.plans.common import stage, table, work_dir
 from strata.sources.sinks import read_text, split_last, text_append, text_sink
 
 
@@ -93,6 +93,31 @@ def sales_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return valid
 
 
+def run_market_daily_report(lines: DataFrame, output: str) -> DataFrame:
+    """Parse daily sales files and report each province's day: number and total of
+    sales, best-selling city and the total so far.
+
+    Only files named ``day-DD.csv`` count. Valid and quarantined lines go to
+    ``<output>/lines``, the report to ``<output>/report``. Sales are summed per
+    city first, so that picking a city and adding up days handle short tables.
+    """
+    day = F.regexp_extract(base_name("path"), "^day-([0-9]{2})[.]csv\\z", 1)
+    valid, _ = run_sales_parse_quarantine(lines.where(day != ""), f"{output}/lines")
+    cities = valid.groupBy(day.cast("int").alias("day"), "province", "city").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    days = cities.groupBy("day", "province").agg(
+        F.sum("n").alias("sales"), F.sum("amount").alias("total"),
+        F.min_by("city", F.struct(-F.col("amount"), "city")).alias("best_city"))
+    so_far = Window.partitionBy("province").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return stage(days.withColumn("running_total", F.sum("total").over(so_far)), f"{output}/report")
+
+
+def market_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of each province and day with the best-selling city and the running total."""
+    return run_market_daily_report(table(spark, root, "market_lines", ["path", "offset", "line"]),
+                                   work_dir(spark, "market_daily_report"))
+
+
 def run_append_text_output(lines: DataFrame, output: str, first_names: set[str]) -> DataFrame:
     """Write the lines of files named in ``first_names`` (replacing earlier output),
     then append the lines of all other files. Returns every line read back."""
@@ -175,6 +200,17 @@ SALES_PARSE_QUARANTINE_SQL = SALES_CTE + """
 SELECT path, "offset", province, city, amount FROM sales WHERE amount IS NOT NULL
 """
 
+MARKET_DAILY_REPORT_SQL = """
+WITH f AS (SELECT regexp_extract(path, '/day-([0-9]{2})[.]csv$', 1) AS day,
+             string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM market_lines),
+v AS (SELECT day::INT AS day, f[1] AS province, f[2] AS city, TRY_CAST(trim(f[3], ' ') AS INTEGER) AS amount FROM f
+      WHERE day <> '' AND len(f) >= 3 AND regexp_full_match(trim(f[3], ' '), '[+-]?[0-9]+')),
+c AS (SELECT day, province, city, count(*) AS n, sum(amount) AS amount FROM v WHERE amount IS NOT NULL GROUP BY ALL),
+d AS (SELECT day, province, sum(n)::BIGINT AS sales, sum(amount)::BIGINT AS total,
+             first(city ORDER BY amount DESC, encode(city)) AS best_city FROM c GROUP BY day, province)
+SELECT *, (sum(total) OVER (PARTITION BY province ORDER BY day))::BIGINT AS running_total FROM d
+"""
+
 APPEND_TEXT_OUTPUT_SQL = "SELECT line FROM market_lines"
 
 SCORE_RANKING_SQL = """

@@ -9,13 +9,13 @@ on the narrow projection the report needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.records import log_day, parse_access_log
+from strata.functions.records import log_day, log_instant, parse_access_log
 from strata.operators.aggregates import approx_percentiles
 from strata.operators.ordering import top_k_with_ties
-from strata.plans.common import table, work_dir
+from strata.plans.common import stage, table, work_dir
 
 
 def parsed_log(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -125,6 +125,96 @@ def _requests_with_bytes(spark: SparkSession, root: str) -> DataFrame:
     return parsed.select("path", "offset", "status", "bytes").distinct()
 
 
+#: Seconds without a request after which a client's next request starts a new visit.
+VISIT_GAP = 1800
+
+
+def sessions(records: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """Visits of each client from ``records(path, offset, ip, at, url)``: a record more
+    than ``gap`` seconds after the one before starts a new visit.
+
+    Records are cut into periods of ``gap`` seconds. Within a period no two records
+    are further apart than that, so a visit can only end between periods, and it is
+    enough to look at the first and last record of each client and period. A client
+    with a huge number of requests costs one row for each period, not one task.
+    """
+    period = F.floor(F.unix_seconds("at") / F.lit(gap))
+    timed = records.withColumn("_period", period)
+    by_client = Window.partitionBy("ip").orderBy("_period")
+    spans = timed.groupBy("ip", "_period").agg(F.min("at").alias("_first"), F.max("at").alias("_last"))
+    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_client))
+    begins = F.when(pause.isNull() | (pause > F.lit(gap * 1_000_000)), F.col("_first"))
+    visits = spans.select("ip", "_period", begins.alias("_begins")).select(
+        "ip", "_period", F.last("_begins", ignorenulls=True).over(by_client).alias("started"))
+    place = F.struct("at", "path", "offset")
+    return timed.join(visits, ["ip", "_period"]).groupBy("ip", "started").agg(
+        F.max("at").alias("ended"), F.count(F.lit(1)).alias("requests"), F.count_distinct("url").alias("pages"),
+        F.min_by("url", place).alias("entry_url"), F.max_by("url", place).alias("exit_url"))
+
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each client address: length, number of requests and pages, entry and exit page.
+
+    The parsed records are stored, since they are read twice and parsing them costs
+    more than reading them back.
+    """
+    lines = table(spark, root, "access_log", ["path", "offset", "line"])
+    parsed = parse_access_log(lines, keep=("path", "offset"), with_zone=True)
+    # Equal (path, offset) means equal records, so distinct leaves one of each.
+    timed = parsed.select("path", "offset", "ip", log_instant("date", "zone").alias("at"), "url").distinct()
+    records = stage(timed, work_dir(spark, "visitor_sessions"))
+    return sessions(records.where(F.col("at").isNotNull())) \
+        .select("ip", "started", "ended", "requests", "pages", "entry_url", "exit_url")
+
+
+def retention(visits: DataFrame) -> DataFrame:
+    """Share of each day's new visitors seen again on later days, from ``visits(ip, day)``.
+
+    A client's days are gathered as a set, at most one entry for each day of the log.
+    """
+    per_client = visits.groupBy("ip").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+    seen = per_client.select("first_day", F.explode("days").alias("day")) \
+        .groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")) \
+        .agg(F.count(F.lit(1)).alias("visitors"))
+    everyone = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("first_day"))
+    return seen.select("first_day", "days_later", "visitors", (F.col("visitors") / everyone).alias("share"))
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the clients first seen on a day come back on each later day."""
+    visits = parsed_log(spark, root).select("ip", log_day("date").alias("day"))
+    return retention(visits.where(F.col("day").isNotNull()))
+
+
+def usual_city(pings: DataFrame) -> DataFrame:
+    """``(ip, city)``: the city that most rows of an address name, on a tie the first in byte order."""
+    named = pings.where(F.col("ip").isNotNull() & F.col("city").isNotNull())
+    counts = named.groupBy("ip", "city").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("ip").agg(F.min_by("city", F.struct(-F.col("n"), "city")).alias("city"))
+
+
+def run_weblog_city_report(lines: DataFrame, pings: DataFrame, output: str) -> DataFrame:
+    """Store parsed records at ``<output>/records`` and the report of requests and clients
+    per day and city at ``<output>/report``, replacing earlier output; returns the report.
+
+    Requests are counted per day and address before the cities are looked up, so
+    the lookup handles one row for each client and day.
+    """
+    parsed = parse_access_log(lines, keep=("path", "offset")).distinct()
+    records = stage(parsed.withColumn("day", log_day("date")).where(F.col("day").isNotNull()), f"{output}/records")
+    per_client = records.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("n"))
+    report = per_client.join(usual_city(pings), "ip", "left").groupBy("day", "city").agg(
+        F.sum("n").alias("requests"), F.count(F.lit(1)).alias("clients"))
+    return stage(report, f"{output}/report")
+
+
+def weblog_city_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily requests and clients per city of the clients; addresses without one have a null city."""
+    return run_weblog_city_report(table(spark, root, "access_log", ["path", "offset", "line"]),
+                                  table(spark, root, "city_pings", ["city", "ip"]),
+                                  work_dir(spark, "weblog_city_report"))
+
+
 # Parsed records as DuckDB sees them; shared by the reference queries below.
 PARSED_CTE = r"""
 WITH m AS (SELECT path, "offset",
@@ -173,3 +263,37 @@ WHERE hits > 0.05 * (SELECT count(*) FROM req)
 DISTINCT_RECORDS_SQL = PARSED_CTE + """
 SELECT DISTINCT path, "offset", ip, date, method, url, status FROM recs
 """
+
+TIMED_CTE = PARSED_CTE + r"""
+, timed AS (SELECT DISTINCT path, "offset", g.ip AS ip, g.url AS url,
+              coalesce(try_strptime(g.date || ' ' || g.zone, '%d/%B/%Y:%H:%M:%S %z'),
+                       try_strptime(g.date || ' ' || g.zone, '%d/%b/%Y:%H:%M:%S %z'))::TIMESTAMPTZ AS moment
+            FROM m)
+"""
+
+VISITOR_SESSIONS_SQL = TIMED_CTE + """
+, marked AS (SELECT *, coalesce(moment > lag(moment) OVER w + INTERVAL 30 MINUTE, true)::INT AS begins
+             FROM timed WHERE moment IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY moment, path, "offset")),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY ip ORDER BY moment, path, "offset") AS visit FROM marked)
+SELECT ip, min(moment) AS started, max(moment) AS ended, count(*)::BIGINT AS requests,
+       count(DISTINCT url)::BIGINT AS pages, first(url ORDER BY moment, path, "offset") AS entry_url,
+       last(url ORDER BY moment, path, "offset") AS exit_url
+FROM numbered GROUP BY ip, visit
+"""
+
+VISITOR_RETENTION_SQL = PARSED_CTE + """
+, seen AS (SELECT DISTINCT ip, day FROM req WHERE day IS NOT NULL),
+first AS (SELECT ip, min(day) AS first_day FROM seen GROUP BY ip)
+SELECT first_day, (day - first_day)::INT AS days_later, count(*)::BIGINT AS visitors,
+       count(*) / (SELECT count(*) FROM first f WHERE f.first_day = first.first_day)::DOUBLE AS share
+FROM seen JOIN first USING (ip) GROUP BY first_day, days_later
+"""
+
+WEBLOG_CITY_REPORT_SQL = PARSED_CTE + """
+, counts AS (SELECT ip, city, count(*) AS n FROM city_pings
+             WHERE ip IS NOT NULL AND city IS NOT NULL GROUP BY ip, city),
+usual AS (SELECT ip, city FROM (
+  SELECT ip, city, row_number() OVER (PARTITION BY ip ORDER BY n DESC, encode(city)) AS place FROM counts) WHERE place = 1)
+SELECT day, city, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS clients
+FROM req LEFT JOIN usual USING (ip) WHERE day IS NOT NULL GROUP BY day, city
+"""

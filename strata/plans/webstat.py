@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import utc_date
@@ -42,6 +42,35 @@ def web_stat_daily_usage(spark: SparkSession, root: str) -> DataFrame:
         F.avg("active_visitor").cast("double").alias("avg_visitors"))
 
 
+def host_usage_trend(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Daily core usage of each host beside its mean over the ``days`` calendar days before.
+
+    The frame is a range of days, so a missing day shortens it instead of letting it
+    reach further back. Rows are summed per host and day first; the window then
+    handles one row a day.
+    """
+    daily = table(spark, root, "web_stat", ["host", "date", "core"]) \
+        .groupBy("host", utc_date("date").alias("day")).agg(F.sum("core").alias("core_total"))
+    before = Window.partitionBy("host").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    trend = daily.withColumn("week_avg", F.avg("core_total").over(before))
+    return trend.select("host", "day", "core_total", "week_avg", F.try_divide("core_total", "week_avg").alias("ratio"))
+
+
+def usage_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Usage for every combination of domain, feature and day and all their subtotals.
+
+    Hosts are counted anew at each level, since one host can appear in many finer
+    groups. Rows are added up per group and host first, so the eight levels are
+    made from that shorter table.
+    """
+    per_host = table(spark, root, "web_stat", ["host", "domain", "feature", "date", "core", "db"]) \
+        .groupBy("domain", "feature", utc_date("date").alias("day"), "host") \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("core").alias("core"), F.sum("db").alias("db"))
+    return per_host.cube("domain", "feature", "day").agg(
+        F.sum("n").alias("rows"), F.sum("core").alias("core_total"), F.sum("db").alias("db_total"),
+        F.count_distinct("host").alias("hosts"))
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Several inputs as one, duplicates kept, columns matched by name."""
     out = dfs[0]
@@ -102,3 +131,17 @@ SELECT host, domain, feature, date, core, db FROM web_stat WHERE feature = 'Logi
 UNION ALL SELECT host, domain, feature, date, core, db FROM web_stat WHERE feature = 'Report'
 UNION ALL SELECT host, domain, feature, date, core, db FROM web_stat WHERE feature = 'Login'
 """
+
+HOST_USAGE_TREND_SQL = """
+WITH d AS (SELECT host, (date AT TIME ZONE 'UTC')::DATE AS day, sum(core)::BIGINT AS core_total
+           FROM web_stat GROUP BY ALL),
+t AS (SELECT *, (SELECT avg(p.core_total) FROM d p WHERE p.host = d.host AND p.day BETWEEN d.day - 7 AND d.day - 1)
+             AS week_avg FROM d)
+SELECT host, day, core_total, week_avg, core_total / nullif(week_avg, 0) AS ratio FROM t
+"""
+
+USAGE_SUBTOTALS_SQL = """
+SELECT domain, feature, (date AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS rows,
+       sum(core)::BIGINT AS core_total, sum(db)::BIGINT AS db_total, count(DISTINCT host)::BIGINT AS hosts
+FROM web_stat GROUP BY CUBE (domain, feature, day)
+"""

@@ -72,6 +72,19 @@ CASES = [
     (cells.split_points, cells.SPLIT_POINTS_SQL),
     (cells.range_partition, cells.RANGE_PARTITION_SQL),
     (cells.salted_bulk_layout, cells.SALTED_BULK_LAYOUT_SQL),
+    (corpus.corpus_keywords, corpus.CORPUS_KEYWORDS_SQL),
+    (corpus.word_associations, corpus.WORD_ASSOCIATIONS_SQL),
+    (sales.market_daily_report, sales.MARKET_DAILY_REPORT_SQL),
+    (weblog.visitor_sessions, weblog.VISITOR_SESSIONS_SQL),
+    (weblog.visitor_retention, weblog.VISITOR_RETENTION_SQL),
+    (weblog.weblog_city_report, weblog.WEBLOG_CITY_REPORT_SQL),
+    (webstat.host_usage_trend, webstat.HOST_USAGE_TREND_SQL),
+    (webstat.usage_subtotals, webstat.USAGE_SUBTOTALS_SQL),
+    (accounts.account_field_changes, accounts.ACCOUNT_FIELD_CHANGES_SQL),
+    (accounts.account_history, accounts.ACCOUNT_HISTORY_SQL),
+    (accounts.login_conflicts, accounts.LOGIN_CONFLICTS_SQL),
+    (cells.cell_write_audit, cells.CELL_WRITE_AUDIT_SQL),
+    (cells.city_index_update, cells.CITY_INDEX_UPDATE_SQL),
     (nested.nested_first_element, nested.NESTED_FIRST_ELEMENT_SQL),
 ]
 

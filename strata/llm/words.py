@@ -112,6 +112,38 @@ def chunks(texts: pa.Array, is_word: np.ndarray) -> Iterator[tuple[int, Words]]:
         yield first, split(data, rows, is_word)
 
 
+def parts(texts: pa.Array, is_word: np.ndarray, more: int, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, Words, int]]:
+    """Like :func:`chunks`, but a long text comes in several parts, cut between words.
+
+    A part goes on for up to `more` words of the next one, so that runs of words can
+    cross the cut. The number says how many words are the part's own. Only a single
+    word can make a part much longer than chunk_bytes.
+    """
+    for first, data, rows in slices(texts, chunk_bytes):
+        at = 0
+        while len(rows) == 2 and len(data) - at > chunk_bytes:
+            cut = _next(data, at + chunk_bytes, ~is_word)
+            end = cut
+            for _ in range(more):
+                end = _next(data, _next(data, end, is_word), ~is_word)
+            words = split(data[at:end], np.array([0, end - at]), is_word)
+            yield first, words, int(np.searchsorted(words.starts, cut - at))
+            at = cut
+        words = split(data[at:], rows - at if at == 0 else np.array([0, len(data) - at]), is_word)
+        yield first, words, len(words.starts)
+
+
+def _next(data: np.ndarray, at: int, wanted: np.ndarray) -> int:
+    """Place of the next byte of a class, or the end."""
+    step = 64
+    while at < len(data):
+        found = wanted[data[at: at + step]]
+        if found.any():
+            return at + int(found.argmax())
+        at, step = at + step, min(2 * step, CHUNK_BYTES)
+    return len(data)
+
+
 def split(data: np.ndarray, rows: np.ndarray, is_word: np.ndarray) -> Words:
     """Words of the texts data[rows[i]:rows[i + 1]]."""
     inside = np.zeros(len(data) + 2, dtype=bool)

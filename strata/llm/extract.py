@@ -4,17 +4,23 @@ Every block of text gives points for its length and its commas to the element
 around it, and half as many to the next one out. Links take points away. The
 element with the most points is the centre of the article. An article or main
 element around it belongs to it whole, short sections and the title included, but
-for lists of links; so do neighbours that score well, or are headings. Menus, adverts, forms and the like are left out by
-their tag, role or class before the scoring.
+for lists of links; so do further articles next to it and neighbours that score
+well or are headings.
 
-Each page is worked on alone inside a task. A null or empty page, or one
-without text, gives an empty text. Unclosed tags are closed where a browser
-would close them or at the end of the page.
+Menus, adverts, forms and the like are left out by their tag, role or class before the
+scoring. A class says little where a theme merely notes what a page has. So what holds
+the longest article stays, whatever its class, and what has most of the text there too.
+
+Each page is worked on alone inside a task, in time that grows with its length. A
+null or empty page, or one without text, gives an empty text; repeated pages each give
+theirs. Unclosed tags are closed where a browser would close them or at the end of the
+page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -24,6 +30,7 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
+#: Elements that never hold article text.
 LEFT_OUT = set("head title script style noscript template nav aside footer form button select textarea iframe object "
                "svg canvas audio video dialog menu".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -32,13 +39,16 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 SIDE_WORDS = set("ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent notice popup modal "
                  "newsletter subscribe comment comments disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs "
                  "footer share sharing social related recommended banner login search contentinfo complementary".split())
-#: Words that mark the article even next to a word such as sidebar.
-MAIN_WORDS = set("article content main post story entry body text page".split())
-#: Side words that hold whatever stands next to them.
-ALWAYS_SIDE = set("ad ads advert adverts advertisement sponsored cookie cookies comment comments disqus".split())
+#: Side words that hold however much text there is.
+READERS = {"comment", "comments", "disqus"}
+#: Words with which a class tells what a page has or how it is laid out, as in has-sidebar or comments-open.
+STATES = set("has no with without is open closed off on enabled disabled layout free".split())
 HEADINGS = {"h1", "h2", "h3"}
 #: Elements that hold a title, which often links to its own page.
 TITLES = HEADINGS | {"header"}
+#: Elements that a new one of the same kind closes, and those beyond which it closes nothing.
+CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "body": {"head"}}
+HOLDERS = set("ul ol dl table".split())
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -46,6 +56,7 @@ _WORDS = re.compile(r"[a-z]+")
 class _Element:
     tag: str
     outer: int
+    side: set[str]
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -63,61 +74,66 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements = [_Element("html", -1)]
+        self.elements = [_Element("html", -1, set())]
         self.open = [0]
+        self.open_blocks = [0]  # depths of the open elements that are not inline
+        self.how_many = Counter()  # open elements of each tag
         self.left_out = 0  # depth at which the element left out was opened
         self.links = 0
         self.blocks: list[_Block] = []
         self.block: _Block | None = None
 
-    def _is_aside(self, tag: str, attrs) -> bool:
-        if tag in LEFT_OUT:
-            return True
-        if tag in ("html", "body", "main"):
-            return False
-        if tag == "header":
-            return not any(self.elements[k].tag in ("article", "main") for k in self.open)
-        known = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
-        if not known:
-            return False
-        if "hidden" in known or known.get("aria-hidden") == "true":
+    def _is_left_out(self, tag: str, attrs) -> bool:
+        if tag in LEFT_OUT or tag == "header" and not self.how_many["article"] + self.how_many["main"]:
             return True
-        words = set(_WORDS.findall(" ".join(known.values()).lower()))
-        return bool(words & ALWAYS_SIDE or words & SIDE_WORDS and not words & MAIN_WORDS)
+        return any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+
+    def _side_words(self, tag: str, attrs) -> set[str]:
+        if tag in INLINE or tag in ("html", "body", "main"):
+            return set()
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
+        words = [set(_WORDS.findall(name)) for name in names]
+        return set().union(*(w & SIDE_WORDS for w in words if not w & STATES))
 
     def _close(self, depth: int) -> None:
         """Close all elements from a depth on."""
-        self.links = max(0, self.links - sum(self.elements[k].tag == "a" for k in self.open[depth:]))
+        for k in self.open[depth:]:
+            self.how_many[self.elements[k].tag] -= 1
+            self.links -= self.elements[k].tag == "a"
         del self.open[depth:]
+        while self.open_blocks[-1] >= depth:
+            self.open_blocks.pop()
         if self.left_out >= depth:
             self.left_out = 0
 
-    def _innermost(self, tags: set[str], until: set[str] = frozenset()) -> int:
-        """Depth of the innermost open element with one of the tags, 0 if there is none."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.elements[self.open[depth]].tag
-            if tag in tags:
-                return depth
-            if tag in until:
-                break
-        return 0
+    def _tag_at(self, depth: int) -> str:
+        return self.elements[self.open[depth]].tag
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.block = None
-            closes = {"li"} if tag == "li" else {"dt", "dd"} if tag in ("dt", "dd") else {"td", "th"} if tag in (
-                "td", "th") else {"tr"} if tag == "tr" else {"head"} if tag == "body" else {"p"}
-            if depth := self._innermost(closes, {"ul", "ol", "dl", "table", "div", "article", "section", "button"}):
-                self._close(depth)
+            if self._tag_at(self.open_blocks[-1]) == "p":
+                self._close(self.open_blocks[-1])
+            closes = CLOSED_BY.get(tag, set())
+            if any(self.how_many[t] for t in closes):
+                for depth in reversed(self.open_blocks[1:]):
+                    if self._tag_at(depth) in closes:
+                        self._close(depth)
+                        break
+                    if self._tag_at(depth) in HOLDERS:
+                        break
         elif tag == "br" and self.block:
             self.block.parts.append(" ")
         if tag in VOID:
             return
-        self.elements.append(_Element(tag, self.open[-1]))
+        self.elements.append(_Element(tag, self.open[-1], self._side_words(tag, attrs)))
         self.open.append(len(self.elements) - 1)
-        self.links += tag == "a"
-        if not self.left_out and self._is_aside(tag, attrs):
+        if not self.left_out and self._is_left_out(tag, attrs):
             self.left_out = len(self.open) - 1
+        self.how_many[tag] += 1
+        self.links += tag == "a"
+        if tag not in INLINE:
+            self.open_blocks.append(len(self.open) - 1)
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID or tag in INLINE:
@@ -129,7 +145,10 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.block = None
-        if depth := self._innermost({tag}):
+        if self.how_many[tag]:
+            depth = len(self.open) - 1
+            while self._tag_at(depth) != tag:
+                depth -= 1
             self._close(depth)
 
     def handle_data(self, data):
@@ -138,34 +157,64 @@ class _Page(HTMLParser):
         if self.block is None:
             if not data.strip():
                 return
-            owner = self.open[-1]
-            while self.elements[owner].tag in INLINE:
-                owner = self.elements[owner].outer
-            self.block = _Block(owner)
+            self.block = _Block(self.open[self.open_blocks[-1]])
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.links:
             self.block.link_chars += len(data)
 
 
-def _line(of: set[int], element: int, elements: list[_Element]) -> bool:
-    """Whether an element is one of a set or lies inside one."""
-    while element >= 0 and element not in of:
+def _outwards(element: int, elements: list[_Element]) -> list[int]:
+    """An element and all around it."""
+    found = []
+    while element >= 0:
+        found.append(element)
         element = elements[element].outer
-    return element >= 0
+    return found
+
 
+def _measure(blocks: list[tuple[_Block, str]], elements: list[_Element]) -> None:
+    """Points, characters and characters of links of each element."""
+    for e in elements:
+        e.points, e.chars, e.link_chars = 0.0, 0, 0
+    for block, text in blocks:
+        own = elements[block.owner]
+        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, block.link_chars / max(1, len(text))))
+        # text of a paragraph counts for what holds the paragraph
+        holder = elements[own.outer] if own.tag in ("p", "pre", "blockquote", "li", "td", *HEADINGS) and own.outer >= 0 else own
+        holder.points += points
+        if holder.outer >= 0:
+            elements[holder.outer].points += points / 2
+        own.chars += len(text)
+        own.link_chars += min(len(text), block.link_chars)
+    # an element comes after the one around it
+    for e in reversed(elements[1:]):
+        elements[e.outer].chars += e.chars
+        elements[e.outer].link_chars += e.link_chars
 
-def _around(best: int, elements: list[_Element]) -> list[int]:
-    """The elements around one up to the innermost article, or else main element; none if there is no such element."""
-    outer, at = [], best
-    while at >= 0:
-        outer.append(at)
-        at = elements[at].outer
-    for tag in ("article", "main"):
-        for n, k in enumerate(outer):
-            if elements[k].tag == tag:
-                return outer[1: n + 1]
-    return []
+
+def _inside(chosen: set[int], elements: list[_Element]) -> list[bool]:
+    """Whether each element is one of the chosen or lies inside one."""
+    found = []
+    for k, e in enumerate(elements):
+        found.append(k in chosen or e.outer >= 0 and found[e.outer])
+    return found
+
+
+def _without_sides(blocks: list[tuple[_Block, str]], elements: list[_Element]) -> list[tuple[_Block, str]]:
+    """The blocks that lie in no element with a side word, unless it holds the article."""
+    _measure(blocks, elements)
+    own_text = lambda k: elements[k].chars - elements[k].link_chars
+    kept, heart = set(), 0
+    for tag in ("main", "article"):
+        if named := [k for k, e in enumerate(elements) if e.tag == tag and not e.side & READERS]:
+            heart = max(named, key=own_text)
+            kept.update(_outwards(heart, elements))
+    in_heart = _inside({heart}, elements)
+    sides = {k for k, e in enumerate(elements) if e.side and k not in kept and (
+        e.side & READERS or not in_heart[k] or 2 * e.chars <= elements[heart].chars)}
+    gone = _inside(sides, elements)
+    return [(b, text) for b, text in blocks if not gone[b.owner]] or blocks
 
 
 def main_text(html: str | None) -> str:
@@ -173,40 +222,35 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
-    blocks = [(b, " ".join("".join(b.parts).split())) for b in page.blocks]
     elements = page.elements
-    for block, text in blocks:
-        own = elements[block.owner]
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, block.link_chars / max(1, len(text))))
-        # text of a paragraph counts for what holds the paragraph
-        holder = own.outer if own.tag in ("p", "pre", "blockquote", "li", "td", *HEADINGS) and own.outer >= 0 else block.owner
-        elements[holder].points += points
-        if elements[holder].outer >= 0:
-            elements[elements[holder].outer].points += points / 2
-        at = block.owner
-        while at >= 0:
-            elements[at].chars += len(text)
-            elements[at].link_chars += min(len(text), block.link_chars)
-            at = elements[at].outer
+    blocks = [(b, " ".join("".join(b.parts).split())) for b in page.blocks]
+    blocks = _without_sides([(b, text) for b, text in blocks if text], elements)
+    _measure(blocks, elements)
     score = [e.points * (1 - e.link_chars / max(1, e.chars)) for e in elements]
     best = max(range(len(elements)), key=score.__getitem__)
-    around = _around(best, elements)
-    whole, around = around[-1] if around else best, set(around)
+    outer = _outwards(best, elements)
+    # up to the innermost article, or else main element
+    tags = [elements[k].tag for k in outer]
+    whole = next((tags.index(tag) for tag in ("article", "main") if tag in tags), 0)
+    around = set(outer[1: whole + 1])
+    top = elements[outer[whole]]
     kept = {best}
     for k, element in enumerate(elements):
         few_links = element.link_chars < 0.3 * element.chars
         if element.outer in around and k not in around and (few_links or element.tag in TITLES):
             kept.add(k)
-        elif element.outer == elements[whole].outer and k != whole and element.chars:
-            good = element.tag in TITLES or element.tag == "p" or score[k] >= max(3, 0.2 * score[best])
-            if good and few_links:
-                kept.add(k)
-    return "\n\n".join(text for block, text in blocks if text and (
-        _line(kept, block.owner, elements) or block.owner in around and block.link_chars < 0.3 * len(text)))
+        elif element.outer == top.outer and element is not top and few_links and (
+                element.tag in TITLES or element.tag in ("p", "article") or score[k] >= max(3, 0.2 * score[best])):
+            kept.add(k)
+    inside = _inside(kept, elements)
+    return "\n\n".join(text for block, text in blocks if inside[block.owner]
+                       or block.owner in around and block.link_chars < 0.3 * len(text))
 
 
 def extract(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
-    """Replace the html column by the main text; all other columns stay."""
+    """Replace the html column by the main text; all other columns stay, but for one with the new name."""
+    pages = pages.select([c for c in pages.columns if c == html or c != text])
+
     def run(batches):
         for batch in batches:
             k = batch.schema.get_field_index(html)

@@ -2,6 +2,9 @@
 
 import html as markup
 import re
+import time
+
+import pytest
 
 from strata.llm.extract import extract, main_text, page_texts
 
@@ -35,6 +38,30 @@ def test_keeps_short_parts_of_an_article():
     assert main_text(page) == f"Title\n\n{LONG * 4}\n\nShort."
 
 
+@pytest.mark.parametrize("page, rest", [
+    ('<div class="has-sidebar"><article>{}</article></div>', ""),
+    ('<div class="wrapper no-sidebar">{}</div>', ""),
+    ('<article class="post comments-open">{}</article>', ""),
+    ('<main><div class="related-layout">{}</div></main>', ""),
+    ('<main><div class="login-help">{}</div></main>', ""),
+    ('<article>{}<p>Use <code class="search">grep</code> here</p></article>', "Use grep here"),
+    ('<article>{}<div class="entry-footer">Filed under, this, and, that</div></article>', ""),
+    ('<main><article>{}</article><div class="content-sidebar"><p>More, to, read, here</p></div></main>', ""),
+    ('<main><article>{}</article><article><p>Short one.</p></article></main>', "Short one."),
+    ('<article>{}</article><div class="comments"><article class="comment"><p>' + 9 * LONG + "</p></article></div>", ""),
+    ('<div class="ad">' + 9 * LONG + "</div><article>{}</article>", ""),
+])
+def test_classes_that_note_what_a_page_has(page, rest):
+    assert main_text(page.format(f"<p>{LONG}</p>")) == "\n\n".join(filter(None, [LONG, rest]))
+
+
+@pytest.mark.parametrize("page", ["<div>x" * 100_000, "<b></i>" * 100_000, "<p>" + "<b>" * 50_000 + "<hr>x" * 50_000])
+def test_badly_nested_pages_take_linear_time(page):
+    began = time.monotonic()
+    main_text(page)
+    assert time.monotonic() - began < 15
+
+
 def test_pages_table(spark, sf001):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     rows = page_texts(spark, sf001).collect()
@@ -47,3 +74,4 @@ def test_pages_table(spark, sf001):
 def test_columns_stay(spark):
     pages = spark.createDataFrame([(1, None, "a"), (1, "<p>x", None)], "page_id long, html string, n_chars string")
     assert {tuple(r) for r in extract(pages).collect()} == {(1, "", "a"), (1, "x", None)}
+    assert {tuple(r) for r in extract(pages, text="n_chars").collect()} == {(1, ""), (1, "x")}

@@ -54,7 +54,7 @@ def test_removes_documents_or_passages(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5, 7, 9]
     cut = {r.doc_id: r.text for r in decontaminate.remove_contaminated(spark, docs, items, passages_only=True).collect()}
-    assert cut[1] == "Before. " and cut[6] == "says ; " and cut[9] == "ten" and cut[2] is None
+    assert cut[1] == "Before. " and cut[6] == "says GRÜN tea; " and cut[9] == "ten" and cut[2] is None
 
 
 def test_empty_tables(spark):

@@ -6,7 +6,9 @@ hash into partitions, and each partition keeps a Misra-Gries summary of its runs
 a summary outgrows its capacity, all its counters are lowered by the same amount
 and those at zero go. They can be lowered by at most the number of occurrences divided
 by the capacity. With a capacity above the occurrences divided by ``least``, no run
-that occurs ``least`` times is lost. A second pass counts what survived exactly.
+that occurs ``least`` times is lost. The capacity is ``ROOM`` times that, so counters
+are lowered little and few other runs pass for frequent. A second pass counts what
+survived exactly.
 
 Runs of three and four words are only summarised where all their word pairs survived.
 Survivors are marked in a set of ``FILTER_BITS`` bits, the only thing that is broadcast.
@@ -39,6 +41,8 @@ PASSES = ((1, 2), (3, 4))
 FILTER_BITS = 1 << 26
 #: Text that a partition of the runs stands for, at most.
 PARTITION_BYTES = 64 << 20
+#: Counters of a summary for each one that frequent runs can need.
+ROOM = 4
 TOP = 2000
 #: A phrase goes if a longer one has this share of its occurrences.
 ABSORBED = 0.8
@@ -94,6 +98,7 @@ class Summary:
 
     def __init__(self, capacity: int):
         self.capacity = capacity
+        self.lowered = 0
         self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
         self.size = 0
@@ -111,10 +116,17 @@ class Summary:
         self.keys, place = np.unique(keys, return_inverse=True)
         self.counts = np.bincount(place, weights=counts, minlength=len(self.keys)).astype(np.int64)
         if len(self.keys) > self.capacity:
-            self.counts -= np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1]
+            by = np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1]
+            self.lowered += by
+            self.counts -= by
             self.keys, self.counts = self.keys[self.counts > 0], self.counts[self.counts > 0]
         self.waiting, self.size = [], 0
 
+    def frequent(self, least: int) -> np.ndarray:
+        """All keys that can have occurred `least` times."""
+        self.settle()
+        return self.keys[self.counts + self.lowered >= least]
+
 
 def _survivors(docs: DataFrame, sizes: tuple[int, ...], bits: np.ndarray, buckets: int, mass: dict[int, int], least: int) -> np.ndarray:
     """The set of bits with those of all runs of these sizes added that occur `least` times."""
@@ -133,12 +145,11 @@ def _survivors(docs: DataFrame, sizes: tuple[int, ...], bits: np.ndarray, bucket
         summary, bucket = None, 0
         for batch in batches:
             bucket = batch.column("bucket")[0].as_py()
-            summary = summary or Summary(mass.get(bucket, 0) // least + 1)
+            summary = summary or Summary(ROOM * (mass.get(bucket, 0) // least + 1))
             for keys, counts in zip(batch.column("c0"), batch.column("c1")):
                 summary.add(np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.uint32))
-        summary.settle()
         found = np.zeros(width, np.uint8)
-        found[summary.keys % np.uint32(width)] = 1
+        found[summary.frequent(least) % np.uint32(width)] = 1
         yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([np.packbits(found, bitorder="little").tobytes()])], names=["bucket", "bits"])
 
     merged = docs.mapInArrow(summarise, "bucket long, c0 binary, c1 binary").groupBy("bucket").applyInArrow(merge, "bucket long, bits binary")
@@ -173,25 +184,26 @@ def frequent_runs(docs: DataFrame, text: str = "text", lang: str = "lang", least
         bits = _survivors(docs, sizes, bits, buckets, mass, least)
     known = spark.sparkContext.broadcast(bits)
 
+    def rows(names, salts, phrases, counts):
+        langs = pa.array([names[x] for x in salts.tolist()], pa.string())
+        return pa.RecordBatch.from_arrays([langs, pa.array(phrases, pa.string()), pa.array(counts)], names=["lang", "phrase", "f"])
+
     def count(batches):
         for batch in batches:
             names = {_salt(x): x for x in set(batch.column("lang").to_pylist())}
             for words, *piece_of in _pieces(batch):
                 own, _, salts, _ = piece_of
-                texts = words.data.tobytes()
-                totals = np.unique(salts[:own], return_counts=True)
-                rows = [(names[int(s)], None, int(n)) for s, n in zip(*totals)]
+                found, totals = np.unique(salts[:own], return_counts=True)
+                yield rows(names, found, [None] * len(found), totals)
+                texts = words.data.tobytes().lower()
                 for size in range(1, LONGEST + 1):
                     at, runs = _runs(*piece_of, size)
                     kept = _survived(known.value, runs, buckets)
                     _, place, n = np.unique(runs[kept], return_index=True, return_counts=True)
                     first = at[kept][place]
                     spans = zip(words.starts[first].tolist(), words.ends[first + size - 1].tolist())
-                    rows += [(names[s], b" ".join(texts[a:b].lower().split()).decode() if size > 1 else texts[a:b].lower().decode(), k)
-                             for (a, b), s, k in zip(spans, salts[first].tolist(), n.tolist())]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int64()))],
-                                                     names=["lang", "phrase", "f"])
+                    # only a space or a tab can stand between words of a run
+                    yield rows(names, salts[first], [b" ".join(texts[a:b].split()) if size > 1 else texts[a:b] for a, b in spans], n)
 
     return docs.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(
         F.sum("f").alias("f")).where((F.col("f") >= least) | F.col("phrase").isNull())

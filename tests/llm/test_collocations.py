@@ -63,9 +63,9 @@ def test_a_summary_keeps_every_frequent_key():
     summary = collocations.Summary(len(stream) // 30 + 1)
     for part in np.array_split(stream, 37):
         summary.add(*np.unique(part, return_counts=True))
-    summary.settle()
-    assert len(summary.keys) <= summary.capacity < len(np.unique(stream))
-    assert set(range(90_000, 90_040)) <= set(summary.keys.tolist())
+    found = summary.frequent(30)
+    assert len(found) <= summary.capacity < len(np.unique(stream))
+    assert set(range(90_000, 90_040)) <= set(found.tolist())
 
 
 def test_parts_of_long_texts_hold_the_same_runs():

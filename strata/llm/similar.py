@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.llm.components import components, stored
 from strata.llm.packed import bucket_of, pack, unpack
@@ -247,6 +248,11 @@ def _links(docs: DataFrame, sketches: DataFrame, meetings: DataFrame) -> DataFra
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_frequent: int = MAX_FREQUENT) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest id that links lead to, of each row."""
+    return _grouped(docs, doc_id, text, max_frequent).drop("key")
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, max_frequent: int = MAX_FREQUENT) -> DataFrame:
+    """The columns of :func:`similar_groups` and the key of each row's set."""
     spark = docs.sparkSession
     kind = dict(docs.dtypes)[doc_id]
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -269,23 +275,44 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = own.groupBy("label").agg(F.min("least").alias("component_id"))
     named = own.join(groups, "label").select("key", "component_id")
     # the key 0 of texts without words finds no partner
-    return rows.join(named, "key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(named, "key", "left").select("doc_id", "key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _with_keys(docs: DataFrame, text: str) -> DataFrame:
+    """The rows with the key of their set as a further column _key."""
+    def add(batches):
+        for batch in batches:
+            keys = [key for _, key, _ in _sets(batch.column(batch.schema.get_field_index(text)))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64())], names=[*batch.schema.names, "_key"])
+
+    return docs.mapInArrow(add, StructType([*docs.schema.fields, StructField("_key", LongType())]))
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group, that with the smallest id, with all its columns.
 
-    Rows with a null id all stay. Of rows that repeat an id and its text one stays.
+    Rows with a null id all stay. Where an id is repeated, each text counts on its own:
+    it goes if a copy of it stays, and of equal ones one stays.
+
+    Few rows need a decision. Their ids are marked in ``FILTER_BITS`` bits, sent to every
+    task; rows whose bit is not set stay where they are, and only the others are joined
+    with the decisions.
     """
-    groups = stored(similar_groups(docs, doc_id, text))
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select(
-        F.col("doc_id").alias(doc_id))
-    kept = docs.join(dropped, doc_id, "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, doc_id, "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, doc_id, "left_semi").select(docs.columns).dropDuplicates([doc_id, text]))
+    groups = stored(_grouped(docs, doc_id, text)).where("doc_id is not null")
+    decided = groups.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_set")).agg(
+        (F.min("component_id") < F.col("_id")).alias("_goes"), F.count("*").alias("_rows")).where("_goes or _rows > 1")
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    marks = decided.groupBy(F.shiftright(slot("_id"), 6).alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot("_id") % 64).cast("int"))).alias("_bits"))
+    marked = docs.join(F.broadcast(stored(marks)), F.shiftright(slot(doc_id), 6) == F.col("_word"), "left")
+    is_marked = F.coalesce(F.col("_bits"), F.lit(0)).bitwiseAND(
+        F.call_function("shiftleft", F.lit(1).cast("long"), (slot(doc_id) % 64).cast("int"))) != 0
+    chosen = _with_keys(marked.where(is_marked).select(docs.columns), text)
+    chosen = chosen.join(decided, (F.col(doc_id) == F.col("_id")) & (F.col("_key") == F.col("_set")), "left").where(
+        ~F.coalesce("_goes", F.lit(False)))
+    once = chosen.where("_rows > 1").select(*docs.columns, "_key").dropDuplicates([doc_id, "_key"]).select(docs.columns)
+    return marked.where(~is_marked).select(docs.columns).unionByName(
+        chosen.where("_rows is null").select(docs.columns)).unionByName(once)
 
 
 def near_copies(spark: SparkSession, table_root: str) -> DataFrame:

@@ -79,6 +79,12 @@ def test_keeps_one_of_each_group(spark):
     assert similar.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_two_texts_keeps_the_one_without_a_copy(spark):
+    rows = [(2, "a b c d e f"), (5, "a b c d e f"), (5, "other words"), (5, "other words"), (7, "third")]
+    kept = similar.keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(2, "a b c d e f"), (5, "other words"), (7, "third")]
+
+
 def test_sketches_differ_in_no_more_bits_than_sets_in_tokens():
     pick = np.random.default_rng(3)
     for size, own in ((1, 0), (40, 5), (300, 40), (5000, 2000)):

@@ -6,7 +6,8 @@ words, trained from a small labelled table, finds more of the same kinds in
 other spellings. It labels all words of a batch with Viterbi's algorithm in
 numpy. Words without a digit, @ or + lie outside of any find, except for signs that
 stand alone between the parts of a number, as in "212 - 555 - 0199"; the chains are
-the runs of all other words.
+the runs of all other words. Words before a long number tell a telephone number from the
+number of an order or a book.
 
 Positions count characters. A null text counts as empty. Patterns take time
 linear in the text, also for long runs of digits or letters.
@@ -15,6 +16,7 @@ linear in the text, also for long runs of digits or letters.
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -87,7 +89,15 @@ TELLING = np.isin(np.arange(256), list(b"0123456789@+"))
 #: Bytes between the telling words of a chain: white space, - / . ( ) and the longer dashes.
 BETWEEN = SPACES | np.isin(np.arange(256), [*b"-/.()", 0xE2, 0x80, *range(0x90, 0x96)])
 _CLASSES = [list(b"0123456789"), list(b"@"), list(b"."), list(b"-"), list(b"+"), list(b"()"), list(b"/=\"_%$#")]
-N_FEATURES = 21
+#: Words that say before a number that it names a thing, or that someone can be called there.
+THINGS = set("isbn issn ean sku doi order tracking invoice receipt ticket serial part item article account customer member patent case "
+             "reference ref id price total sum amount population about bestellung rechnung konto preis commande facture compte prix pedido "
+             "factura cuenta precio".split())
+CALLS = set("call phone telephone tel ring dial mobile cell fax reach sms text whatsapp contact hotline anrufen anruf telefon handy "
+            "appelez appeler telephonez mobil llame llamar telefono movil".split())
+#: Words before a number that are looked at.
+AHEAD = 6
+N_FEATURES = 24
 
 
 def runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -102,8 +112,26 @@ def runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(sizes.sum()) + np.repeat(begins - first, sizes), first
 
 
+def _cues(words: Words, which: np.ndarray, first: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """Whether the nearest telling word before a chain with a long number names a thing, or a call."""
+    cues = np.zeros((len(which), 2), bool)
+    ends = np.append(first[1:], len(which))
+    for a, b in zip(first.tolist(), ends.tolist()):
+        if not long[a:b].any():
+            continue
+        word = int(which[a])
+        start = int(words.bounds[np.searchsorted(words.bounds, word, side="right") - 1])
+        for k in range(word - 1, max(start, word - AHEAD) - 1, -1):
+            said = words.data[words.starts[k]: words.ends[k]][:40].tobytes().decode(errors="replace").lower()
+            said = re.sub(r"[^a-z]", "", unicodedata.normalize("NFKD", said))
+            if said in THINGS or said in CALLS:
+                cues[a:b] = said in THINGS, said in CALLS
+                break
+    return cues
+
+
 def shapes(words: Words, which: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """0/1 features of the shapes of the words of chains, and of the numbers that neighbouring words make up."""
+    """0/1 features of the shapes of the words of chains, of the numbers that neighbouring words make up, and of what is said before."""
     starts, ends = words.starts[which], words.ends[which]
     n = []
     for signs in _CLASSES:
@@ -119,7 +147,11 @@ def shapes(words: Words, which: np.ndarray, first: np.ndarray) -> np.ndarray:
     new[first] = True
     group = np.cumsum(new) - 1
     together = np.bincount(group, weights=digits)[group]
+    long = number & (together >= 10)
+    thing, call = _cues(words, which, first, long).T
+    signs = np.bincount(group, weights=plus + brackets)[group] > 0
     return np.stack([
+        long & thing, long & call, long & ~thing & ~call & ~signs & (digits >= 9),
         np.ones(len(which)), digits == 0, ats == 1, (ats == 1) & (dots > 0) & (letters > 1),
         (letters > 2 * digits + 2) & (digits > 0),
         bare & (digits > 0) & (digits <= 2), bare & (digits >= 3) & (digits <= 4), bare & (digits > 4) & (digits <= 8),
@@ -231,12 +263,18 @@ _YEARS = re.compile(r"(?:(?:1[0-9]|20)[0-9]{2}[^0-9]*+)+")
 
 def _joined(text: str, kind: str, parts: list[tuple[int, int]]) -> list[Span]:
     """The finds among neighbouring parts of a text that cover the most parts; of those, the fewest finds."""
+    digits = [0]
+    for start, end in parts:
+        digits.append(digits[-1] + sum(c in "0123456789" for c in text[start:end]))
+    least = {"card": 14, "phone": 10}.get(kind, 0)
     best: list[tuple[int, int, int, Span | None]] = [(0, 0, 0, None)]  # parts covered, minus finds, parts before the last find, it
     for last in range(1, len(parts) + 1):
         choice = (*best[-1][:2], last - 1, None)
         for first in range(last - 1, max(-1, last - 1 - (1 if kind == "email" else _MOST_PARTS)), -1):
+            if kind != "email" and digits[last] - digits[first] > _MOST_PARTS:
+                break
             covered, finds = best[first][0] + last - first, best[first][1] - 1
-            if (covered, finds) <= choice[:2]:
+            if digits[last] - digits[first] < least or (covered, finds) <= choice[:2]:
                 continue
             start, end = parts[first][0], parts[last - 1][1]
             found = text[start:end]
@@ -246,7 +284,8 @@ def _joined(text: str, kind: str, parts: list[tuple[int, int]]) -> list[Span]:
             several = last - first > 1
             # card numbers in groups look like telephone numbers until their digits are checked
             own = "card" if several and kind == "phone" and not set("+(") & set(found) and _valid("card", found) else kind
-            if start < end and _valid(own, found) and (own != "email" or "@" in found[1:-1]) and not (several and _YEARS.fullmatch(found)):
+            if start < end and _valid(own, found) and (own != "email" or "@" in found[1:-1]) and not (
+                    several and _YEARS.fullmatch(found) or kind != "email" and any(c in found for c in ",;:!?")):
                 choice = (covered, finds, first, Span(start, own, end))
         best.append(choice)
     out, at = [], len(parts)

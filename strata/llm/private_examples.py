@@ -52,6 +52,29 @@ Choose from 1 - 2 - 3 - 4 - 5 - 6 - 7 - 8 - 9 - 10 - 11 - 12 - 13 - 14 - 15 - 16
 sizes 12 / 14 / 18 / 21 / 25 / 29 / 33 / 40 / 41 / 44 are sold
 Rooms 101 - 250 / 300 - 420 cost 80 - 120 euros.
 mix 250 g of flour (type 550) with 2 eggs
+The book has ISBN 978-0-306-40615-7 and costs 30 euros.
+ISBN: 0-306-40615-2, second edition
+Your order no 2022-4471-9035 was sent.
+order 4471903522 has shipped, call {phone:212-555-0188} with questions
+Tracking number 9400110200881234 says delivered.
+tracking 3344556677
+The total price was 1234500000 pesos.
+Invoice 2021-0034-1187 is due in May.
+rows 11 13 15 17 19 21 23 are empty
+the numbers 45 46 47 48 49 50 were drawn
+account 3000412277 , customer 1200450078
+Serial no. 5566-7788-9900 is on the back.
+about 1 400 000 000 people live there
+Bestellung 7788990011 und Rechnung 2020-1122-3344
+la commande 5544332211 et le compte 1122334455
+The sum 9007199254740993 does not fit.
+0123456789 is a row of digits
+see 20230415123000 in the log, or 1681561800
+call {phone:2125550188} or text {phone:646-555-0122} now
+Telefon {phone:030-5550-1299}, Fax {phone:030/55501298}
+llame al {phone:600-555-0155}
+{phone:212-555-0143}
+{phone:(212) 555-0166} rings all day
 a + b = c @ noon ### 5% off
 http://www.example.com/en/671?page=2
 He said that it was fine. Nothing else happened there.

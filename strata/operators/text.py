@@ -8,6 +8,8 @@ dropped, everything else kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,31 +84,34 @@ def approx_distinct_words(lines: DataFrame, col: str = "line", sep: str = " ",
         F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("distinct_words"))
 
 
-def pair_counts(sets: DataFrame, ids: str, rows: int = 256, tile: int = 2048) -> DataFrame:
-    """``(a, b, n)`` with ``a < b``: number of rows whose array of distinct bigints ``ids``
-    holds both.
+def pair_counts(sets: DataFrame, key: str, ids: str, n_rows: int, share: int = 1 << 18, tile: int = 2048) -> DataFrame:
+    """``(a, b, n)`` with ``a < b``: number of rows whose array of distinct small ints ``ids`` holds both.
 
-    A few rows at a time become a matrix of rows and ids, and its product with
-    itself counts all their pairs at once. So a row of thousands of ids does not
-    become millions of rows. Short and long rows are counted apart, and wide
-    products are cut into tiles, which bounds the memory.
+    Rows are dealt by the unique ``key`` into shares of about ``share`` rows, and pairs by
+    ranges of ``tile`` ids. A task counts the pairs of one share and two ranges in a
+    matrix, to which it adds products of matrices of rows and ids. So a row of
+    thousands of ids does not become millions of rows, and each pair leaves a share once.
     """
-    def count(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, i, j = np.zeros((tile, tile), np.int32), 0, 0
         for batch in batches:
-            lists = batch.column(0)
-            order = np.argsort(lists.value_lengths().to_numpy(zero_copy_only=False), kind="stable")
-            for at in range(0, len(order), rows):
-                part = lists.take(pa.array(order[at: at + rows]))
+            i, j = batch.column("i")[0].as_py(), batch.column("j")[0].as_py()
+            for at in range(0, batch.num_rows, 256):
+                part = batch.column("ids").slice(at, 256)
                 found, column = np.unique(part.flatten().to_numpy(), return_inverse=True)
                 held = np.zeros((len(part), len(found)), np.float32)
                 held[np.repeat(np.arange(len(part)), part.value_lengths().to_numpy()), column] = 1
-                for i in range(0, len(found), tile):
-                    for j in range(i, len(found), tile):
-                        shared = held[:, i: i + tile].T @ held[:, j: j + tile]
-                        a, b = np.nonzero(np.triu(shared, 1) if i == j else shared)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(found[i + a]), pa.array(found[j + b]), pa.array(shared[a, b].astype(np.int64))],
-                            names=["a", "b", "n"])
-
-    return sets.where(F.size(ids) > 1).select(ids).mapInArrow(count, "a bigint, b bigint, n bigint") \
-        .groupBy("a", "b").agg(F.sum("n").alias("n"))
+                left, right = found // tile == i, found // tile == j
+                total[np.ix_(found[left] % tile, found[right] % tile)] += (held[:, left].T @ held[:, right]).astype(np.int32)
+        a, b = np.nonzero(np.triu(total, 1) if i == j else total)
+        yield pa.RecordBatch.from_arrays([pa.array((i * tile + a).astype(np.int32)), pa.array((j * tile + b).astype(np.int32)),
+                                          pa.array(total[a, b].astype(np.int64))], names=["a", "b", "n"])
+
+    range_of = lambda x: F.floor(x / F.lit(tile)).cast("int")
+    ranges = F.array_distinct(F.transform(ids, range_of))
+    dealt = sets.where(F.size(ids) > 1).select(
+        F.pmod(F.xxhash64(key), F.lit(1 + n_rows // share)).alias("share"), F.col(ids).alias("ids"), ranges.alias("ranges"))
+    firsts = dealt.select("*", F.explode("ranges").alias("i"))
+    tiles = firsts.select("*", F.explode(F.filter("ranges", lambda j: j >= F.col("i"))).alias("j"))
+    own = tiles.select("share", "i", "j", F.filter("ids", lambda x: range_of(x).isin(F.col("i"), F.col("j"))).alias("ids"))
+    return own.groupBy("share", "i", "j").applyInArrow(count, "a int, b int, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))

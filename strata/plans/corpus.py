@@ -7,7 +7,7 @@ and punctuation stay in the token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import base_name, byte_length_bucket, initial_bucket, split_fields, tokens
@@ -501,10 +501,10 @@ def associated_words(lines: DataFrame, output: str, least: int = 5, per: int = 1
     total = sets.agg(F.count(F.lit(1))).first()[0]
     counts = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("f"))
     often = stage(counts.where((F.col("f") >= least) & (F.col("f") * per >= total))
-                  .withColumn("id", F.monotonically_increasing_id()), output)
+                  .withColumn("id", F.row_number().over(Window.orderBy("word")) - 1), output)
     kept = sets.select("at", F.explode("words").alias("word")).join(F.broadcast(often), "word") \
         .groupBy("at").agg(F.collect_list("id").alias("ids"))
-    pairs = T.pair_counts(kept, "ids").where((F.col("n") >= least) & (F.col("n") * per >= total))
+    pairs = T.pair_counts(kept, "at", "ids", total).where((F.col("n") >= least) & (F.col("n") * per >= total))
     side = lambda key: F.broadcast(often.select(F.col("id").alias(key), F.struct("word", "f").alias(f"_{key}")))
     named = pairs.join(side("a"), "a").join(side("b"), "b")
     wide = lambda c: F.col(c).cast("decimal(19,0)")

@@ -138,15 +138,15 @@ def test_phrases_overlap_but_never_cross_lines_or_tokens(spark):
     assert corpus.find_phrases(lines, phrases.limit(0)).count() == 0
 
 
-def test_pairs_are_counted_across_blocks_and_tiles(spark):
+def test_pairs_are_counted_across_shares_and_tiles(spark):
     rng = random.Random(5)
     sets = [rng.sample(range(40), rng.choice([0, 1, 3, 30])) for _ in range(50)]
     want = {}
     for s in sets:
         for pair in combinations(sorted(s), 2):
             want[pair] = want.get(pair, 0) + 1
-    df = spark.createDataFrame([(s,) for s in sets], "ids array<long>")
-    assert {(r.a, r.b): r.n for r in pair_counts(df, "ids", rows=7, tile=9).collect()} == want
+    df = spark.createDataFrame(list(enumerate(sets)), "at long, ids array<int>")
+    assert {(r.a, r.b): r.n for r in pair_counts(df, "at", "ids", 50, share=20, tile=9).collect()} == want
 
 
 def test_write_audit_matches_a_loop(spark):

@@ -25,3 +25,15 @@ def pack(bucket: np.ndarray, *arrays: np.ndarray) -> pa.RecordBatch:
 
 def unpack(table: pa.Table, column: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """64-bit numbers as compressed bytes, which are few where most numbers are small."""
+    planes = np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def expand(squeezed: bytes) -> np.ndarray:
+    n = int.from_bytes(squeezed[:8], "little")
+    planes = np.frombuffer(pa.decompress(squeezed[8:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()

@@ -41,9 +41,11 @@ _POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first n powers of an odd number modulo 2**64, kept between calls."""
-    if len(_POWERS.get(base, ())) < n:
-        _POWERS[base] = _powers(base, max(n, CHUNK_BYTES + 1))
+    """The first n powers of an odd number modulo 2**64; those that a usual chunk needs are kept between calls."""
+    if n > 2 * CHUNK_BYTES:
+        return _powers(base, n)
+    if base not in _POWERS:
+        _POWERS[base] = _powers(base, 2 * CHUNK_BYTES)
     return _POWERS[base][:n]
 
 
@@ -79,8 +81,11 @@ class Words:
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of `size` word hashes, one for each start position."""
-    starts = np.arange(max(0, len(hashes) - size + 1))
-    return _range_hashes(hashes | np.uint64(1), starts, starts + size)
+    n = max(0, len(hashes) - size + 1)
+    sums = np.zeros(n, dtype=np.uint64)
+    for k in range(size if n else 0):
+        sums += (hashes[k: k + n] | np.uint64(1)) * np.uint64(pow(_MULTIPLIER, k, 1 << 64))
+    return mix(sums)
 
 
 def slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES,
@@ -133,6 +138,17 @@ def parts(texts: pa.Array, is_word: np.ndarray, more: int, chunk_bytes: int = CH
         yield first, words, len(words.starts)
 
 
+def word_hashes(texts: pa.Array, is_word: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words of each text, and the hashes of all words one after another. Long texts are hashed in parts."""
+    counts = np.zeros(len(texts), np.int64)
+    hashes = [np.zeros(0, np.uint64)]
+    for first, words, _ in parts(texts, is_word, 0):
+        own = words.counts()
+        counts[first: first + len(own)] += own
+        hashes.append(words.hashes(fold_case))
+    return counts, np.concatenate(hashes)
+
+
 def _next(data: np.ndarray, at: int, wanted: np.ndarray) -> int:
     """Place of the next byte of a class, or the end."""
     step = 64

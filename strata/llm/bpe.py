@@ -9,7 +9,7 @@ in order, in time linear in the text.
 
 The vocabulary file is read on Spark's driver and broadcast, so executors need
 no copy. It must describe a byte-level BPE without normaliser. Whole texts are
-encoded; a null text counts as empty and has no ids.
+encoded; a null text counts as empty and has no ids. Repeated rows are encoded each.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUNS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 #: Encoded words, and checked pairs, in each of the two generations that a worker keeps.
 KEPT = 150_000
+#: Characters of the longest word that is kept, so that text without white space cannot fill the memory.
+LONGEST_KEPT = 100
 LONG_TEXT = 1 << 22
 
 
@@ -54,6 +56,8 @@ class _Kept(dict):
         value = self.older.get(key)
         if value is None:
             value = self.work_out(key)
+        if len(key) > LONGEST_KEPT:
+            return value
         if len(self) >= KEPT:
             self.older = dict(self)
             self.clear()
@@ -172,7 +176,9 @@ ROWS = 256
 
 
 def encode(docs: DataFrame, vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Replace the text column by its packed ids; all other columns stay."""
+    """Replace the text column by its packed ids; all other columns stay, but for one with the new name."""
+    docs = docs.select([c for c in docs.columns if c == text or c != ids])
+
     def run(batches):
         bpe = _ready(vocabulary)
         for batch in batches:
@@ -185,7 +191,9 @@ def encode(docs: DataFrame, vocabulary, text: str = "text", ids: str = "ids") ->
 
 
 def decode(encoded: DataFrame, vocabulary, ids: str = "ids", text: str = "text") -> DataFrame:
-    """Replace packed ids by their text; all other columns stay."""
+    """Replace packed ids by their text; all other columns stay, but for one with the new name."""
+    encoded = encoded.select([c for c in encoded.columns if c == ids or c != text])
+
     def run(batches):
         bpe = _ready(vocabulary)
         for batch in batches:

@@ -8,10 +8,10 @@ or far from every centroid, are rejected. How far is too far follows from how
 near the labelled texts are to the centroids of their own language. A short text
 has few n-grams in common with any centroid, so less is asked of it.
 
-The labelled rows are bounded: about ``sample_rows`` of them, spread evenly
-over the languages and chosen by hash, are vectorised on the executors and
+The labelled rows are bounded: at most about ``sample_rows`` of them, spread evenly
+over the languages and chosen by a hash of their text, are vectorised on the executors and
 clustered on Spark's driver. The model is a few hundred kilobytes. Prediction
-reads whole texts and never shuffles them.
+reads whole texts, long ones in parts, and never shuffles them.
 
 A null text or one without letters is ``und`` with score 0. Labelled rows
 without a language or without letters teach nothing; without any usable
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.words import slices
+from strata.llm.words import CHUNK_BYTES, next_of, slices
 
 COLUMNS = 4096
 SAMPLE_ROWS = 2000
@@ -46,6 +46,7 @@ _OUTPUT = "lang_pred string, score double, accepted boolean"
 
 #: Letters of ASCII in lower case; every other ASCII byte counts as a gap.
 _FOLD = np.array([b if b >= 0x80 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 0 for b in range(256)], dtype=np.uint32)
+_LETTERS = (_FOLD > 0) & (_FOLD < 0x80)
 
 
 def _counts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -66,12 +67,26 @@ def _counts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out.reshape(n, COLUMNS)
 
 
+def _whole_counts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Like :func:`_counts`, but a long text is cut at gaps into parts whose counts are added up."""
+    if len(rows) > 2 or len(data) <= CHUNK_BYTES:
+        return _counts(data, rows)
+    total, at = np.zeros((1, COLUMNS), dtype=np.float32), 0
+    while at < len(data):
+        end = next_of(data, at + CHUNK_BYTES, _FOLD == 0)
+        total += _counts(data[at:end], np.array([0, end - at]))
+        at = end
+    return total
+
+
 def _has_letter(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Whether each text has a letter of any script."""
     found = np.zeros(len(rows) - 1, dtype=bool)
-    folded = _FOLD[data]
-    at = np.flatnonzero((folded > 0) & (folded < 0x80))
-    found[np.searchsorted(rows, at, side="right") - 1] = True
+    letters = _LETTERS[data]
+    if len(found) == 1:
+        found[0] = letters.any()
+    else:
+        found[np.searchsorted(rows, np.flatnonzero(letters), side="right") - 1] = True
     for k in np.flatnonzero(~found & (np.diff(rows) > 0)):
         found[k] = any(map(str.isalpha, data[rows[k]: rows[k + 1]].tobytes().decode()))
     return found
@@ -102,7 +117,7 @@ class Model:
             accepted = np.zeros(len(rows) - 1, dtype=bool)
             known = _has_letter(data, rows)
             if len(self.languages) and known.any():
-                counts = _counts(data, rows)
+                counts = _whole_counts(data, rows)
                 cosines = _unit(counts * self.weights) @ self.centroids.T
                 nearest[known] = np.argmax(cosines[known], axis=1)
                 score[known] = np.clip(cosines[known].max(axis=1), 0, 1)
@@ -131,20 +146,22 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     share = sample_rows / max(1, len(sizes))
-    row = F.pmod(F.xxhash64("row"), F.lit(1 << 30))
+    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     chosen = F.lit(False)
     for name, n in sizes.items():
-        chosen |= (F.col("lang") == name) & (row < int(min(1, share / n) * (1 << 30)))
+        chosen |= (F.col("lang") == name) & (chance < int(min(1, share / n) * (1 << 30)))
 
     def vectorise(batches):
         for batch in batches:
             for first, data, at in slices(batch.column("text"), max_rows=512):
-                counts = np.minimum(_counts(data, at), np.iinfo(np.uint16).max)
+                counts = np.minimum(_whole_counts(data, at), np.iinfo(np.uint16).max)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("lang").slice(first, len(counts)), pa.array([x.tobytes() for x in counts.astype(np.uint16)])],
                     names=["lang", "counts"])
 
-    sample = rows.withColumn("row", F.monotonically_increasing_id()).where(chosen).mapInArrow(vectorise, "lang string, counts binary").toArrow()
+    # copies count once, and the order is that of the rows' values, so how the table is stored changes nothing
+    sample = rows.where(chosen).distinct().mapInArrow(vectorise, "lang string, counts binary").toArrow().sort_by(
+        [("lang", "ascending"), ("counts", "ascending")])
     names = np.array(sample["lang"].to_pylist(), dtype=object)
     counts = np.array([np.frombuffer(x, np.uint16) for x in sample["counts"].to_pylist()], np.float32).reshape(-1, COLUMNS)
     names, counts = names[counts.any(axis=1)], counts[counts.any(axis=1)]
@@ -192,4 +209,4 @@ def language_report(spark: SparkSession, table_root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = train(docs.where(~held_out))
     return identify(spark, docs, model).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "accepted")

@@ -123,11 +123,14 @@ def assign(records: DataFrame, slot_map: DataFrame) -> DataFrame:
         *records.columns, "shard", (F.col("first") + F.col("place")).alias("slot"))
 
 
-def shard_layout(spark: SparkSession, table_root: str) -> DataFrame:
-    """The shard, of 24 with near equal bytes, and the place in it of each document."""
+def shard_layout(spark: SparkSession, table_root: str, map_folder: str | None = None) -> DataFrame:
+    """The shard, of 24 with near equal bytes, and the place in it of each document.
+
+    With the folder of an earlier map, that map is edited, so few documents move.
+    """
     records = with_slots(spark.read.parquet(f"{table_root}/documents.parquet"))
     loads = slot_loads(records)
-    slot_map = update_map(spark, new_work_dir(spark, "shard-map"), loads, 24)
+    slot_map = update_map(spark, map_folder or new_work_dir(spark, "shard-map"), loads, 24)
     return assign(records, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

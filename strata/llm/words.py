@@ -73,7 +73,17 @@ class Words:
     bounds: np.ndarray
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
-        return _range_hashes((_FOLDED_CODES if fold_case else _BYTE_CODES)[self.data], self.starts, self.ends)
+        """The hash of each word, worked out for a bounded number of bytes at a time."""
+        codes = _FOLDED_CODES if fold_case else _BYTE_CODES
+        out = np.empty(len(self.starts), dtype=np.uint64)
+        first = 0
+        while first < len(out):
+            begin = self.starts[first]
+            last = int(np.searchsorted(self.starts, begin + CHUNK_BYTES))
+            part = codes[self.data[begin: self.ends[last - 1]]]
+            out[first:last] = _range_hashes(part, self.starts[first:last] - begin, self.ends[first:last] - begin)
+            first = last
+        return out
 
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -127,10 +137,10 @@ def parts(texts: pa.Array, is_word: np.ndarray, more: int, chunk_bytes: int = CH
     for first, data, rows in slices(texts, chunk_bytes):
         at = 0
         while len(rows) == 2 and len(data) - at > chunk_bytes:
-            cut = _next(data, at + chunk_bytes, ~is_word)
+            cut = next_of(data, at + chunk_bytes, ~is_word)
             end = cut
             for _ in range(more):
-                end = _next(data, _next(data, end, is_word), ~is_word)
+                end = next_of(data, next_of(data, end, is_word), ~is_word)
             words = split(data[at:end], np.array([0, end - at]), is_word)
             yield first, words, int(np.searchsorted(words.starts, cut - at))
             at = cut
@@ -149,7 +159,7 @@ def word_hashes(texts: pa.Array, is_word: np.ndarray, fold_case: bool = False) -
     return counts, np.concatenate(hashes)
 
 
-def _next(data: np.ndarray, at: int, wanted: np.ndarray) -> int:
+def next_of(data: np.ndarray, at: int, wanted: np.ndarray) -> int:
     """Place of the next byte of a class, or the end."""
     step = 64
     while at < len(data):

@@ -3,6 +3,7 @@
 import os
 import random
 import struct
+from hashlib import sha256
 
 import pytest
 from tokenizers import Tokenizer
@@ -58,3 +59,17 @@ def test_columns_pass_through(spark):
     assert {(r.doc_id, r.text, r.ids2) for r in bpe.decode(packed, vocabulary).collect()} == {
         (1, "", "n"), (1, "two words", None), (None, "", "x")}
     assert bpe.encode(docs.limit(0), vocabulary).count() == 0
+    clash = bpe.encode(docs.withColumnRenamed("ids2", "ids"), vocabulary)
+    assert clash.columns == ["doc_id", "ids"] and dict(clash.dtypes)["ids"] == "binary"
+
+
+def test_report_has_the_librarys_digests(spark, theirs, tmp_path):
+    texts = [*ODD, None, "two  words", "two  words", "東京" * 3000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = bpe.token_report(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        expected = theirs.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        decoded = theirs.decode(expected, skip_special_tokens=False)
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
+            len(expected), sha256(struct.pack(f"<{len(expected)}I", *expected)).hexdigest(), sha256(decoded.encode()).hexdigest())

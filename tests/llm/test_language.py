@@ -1,5 +1,6 @@
 """Held-out accuracy and odd rows of language identification."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,19 @@ def test_rejects_a_language_left_out_of_training(spark, sf001, unknown):
     assert language.keep_known(spark, others, model).count() == 0
 
 
+def test_model_depends_on_rows_not_on_their_files(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    one, other = language.train(docs), language.train(docs.repartition(5, "source"))
+    assert one.languages == other.languages and np.allclose(one.centroids, other.centroids)
+
+
+def test_long_texts_count_like_their_parts(monkeypatch):
+    text = np.frombuffer("Wörter, and more words; 東京 x ".encode() * 50, np.uint8)
+    whole = language._counts(text, np.array([0, len(text)]))
+    monkeypatch.setattr(language, "CHUNK_BYTES", 37)
+    assert (language._whole_counts(text, np.array([0, len(text)])) == whole).all()
+
+
 def test_without_labelled_rows_nothing_is_known(spark):
     model = language.train(spark.createDataFrame([(None, "en"), ("x", None), ("123", "en")], "text string, lang string"))
     row = language.identify(spark, spark.createDataFrame([(1, "some text")], "doc_id long, text string"), model).first()

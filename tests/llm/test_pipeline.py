@@ -18,6 +18,13 @@ def test_stages_keep_columns_and_drop_only_what_they_should(spark, request, tabl
     assert first.count() >= sizes[0] > sizes[1] > sizes[2] == sizes[3] > 0.5 * first.count()
 
 
+def test_empty_table_passes_all_stages(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf001)
+    assert docs.count() == 0
+
+
 def test_run_returns_ids(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001).collect()
-    assert rows and all(len(r.ids) == 4 * r.n_tokens > 0 for r in rows)
+    assert rows and all(len(r.ids) == 4 * r.n_tokens > 0 and r.text for r in rows)

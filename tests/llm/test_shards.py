@@ -20,6 +20,13 @@ def test_layout_is_gapless_and_even(spark, sf001):
     assert max(sizes.values()) <= 1.02 * min(sizes.values())
 
 
+def test_layout_edits_an_earlier_map(spark, sf001, tmp_path):
+    folder = str(tmp_path / "map")
+    before = {r.doc_id: r.shard for r in shards.shard_layout(spark, sf001, folder).collect()}
+    after = {r.doc_id: r.shard for r in shards.shard_layout(spark, sf001, folder).collect()}
+    assert shards.latest_version(spark, folder) == 2 and before == after
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, 3), (1, None, 3), (None, "é", 4), (2, "", 5), (1, "b", 5)], "doc_id long, text string, size int")
     records = shards.with_slots(docs)

@@ -4,7 +4,7 @@
 2. copies: one document of each group of near copies stays.
 3. benchmark: documents that hold passages of the benchmark go.
 4. private: personal data is masked in the texts.
-5. tokens: texts become token ids.
+5. tokens: texts become token ids, and the text is what these ids decode to.
 
 Each stage takes (spark, docs, folder of the tables) and works on all that the
 stage before it kept. All but the last return the columns of their input.
@@ -38,10 +38,10 @@ def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' columns with the text replaced by ids (packed) and their number."""
+    """The documents with their ids (packed), the number of ids, and the text decoded from them."""
     vocabulary = bpe.load(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
-    ids = bpe.encode(docs.select("doc_id", "text", "lang", "source"), vocabulary)
-    return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    encoded = bpe.encode(docs, vocabulary).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    return bpe.decode(encoded.withColumn("text", F.col("ids")), vocabulary, ids="text")
 
 
 STAGES = [

@@ -9,8 +9,9 @@ version folder, never over the table being read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import epoch_millis, salted_row_key, utc_date
@@ -22,6 +23,8 @@ from strata.sources.sinks import dataset_copy as copy_dataset
 from strata.sources.sinks import delimited_line, read_text
 
 ACCOUNT_COLUMNS = ["account_id", "info_account", "info_passwd", "updated_at"]
+#: Periods of one login up to which all are compared with one another.
+FEW_PERIODS = 1000
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
@@ -119,8 +122,8 @@ def daily_account_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return daily_live_counts(table(spark, root, "accounts", ["account_id"]), _changes(spark, root))
 
 
-def account_feed(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """Starting rows and changes of all accounts as one ordered feed.
+def account_feed(target: DataFrame, changes: DataFrame, values: Sequence[str] = ACCOUNT_COLUMNS[1:]) -> DataFrame:
+    """Starting rows and changes of all accounts as one ordered feed with the listed values.
 
     ``_place`` is the change's ``change_seq``, and lower than all of them for a
     starting row; ``_slot`` cuts it into ranges of about a million changes. Rows are
@@ -132,8 +135,8 @@ def account_feed(target: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("change_seq").alias("_place"))
     start = target.select("account_id", F.lit(None).cast("bigint").alias("change_seq"), F.lit("upsert").alias("op"),
                           "info_account", "info_passwd", "updated_at", F.lit(-(1 << 63)).alias("_place"))
-    return start.unionByName(feed).withColumn("_slot", F.shiftright("_place", 20)) \
-        .repartition("account_id", "_slot").distinct()
+    return start.unionByName(feed).select("account_id", "change_seq", "op", *values, "_place") \
+        .withColumn("_slot", F.shiftright("_place", 20)).repartition("account_id", "_slot").distinct()
 
 
 def version_history(target: DataFrame, changes: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def account_history(spark: SparkSession, root: str) -> DataFrame:
 def login_periods(target: DataFrame, changes: DataFrame) -> DataFrame:
     """``(login, account_id, from_seq, to_seq)``: unbroken periods in which an account holds
     a login. A change that repeats the login breaks none; a null login is none."""
-    feed = account_feed(target, changes).select(
+    feed = account_feed(target, changes, ["info_account"]).select(
         "account_id", "_slot", "_place", "change_seq", F.when(F.col("op") == F.lit("upsert"), F.col("info_account")).alias("login"))
     held = along_keys(feed, ["account_id"], "_slot", ["_place"], previous=["login"])
     turns = held.where(~F.col("login").eqNullSafe(F.col("previous_login"))).select(*feed.columns)
@@ -163,20 +166,40 @@ def login_periods(target: DataFrame, changes: DataFrame) -> DataFrame:
         "login", "account_id", F.col("change_seq").alias("from_seq"), F.col("following_change_seq").alias("to_seq"))
 
 
-def overlaps(periods: DataFrame, first_seq: int, last_seq: int) -> DataFrame:
+def overlaps(periods: DataFrame, first_seq: int, last_seq: int, few: int = FEW_PERIODS) -> DataFrame:
     """Pairs of accounts that hold a login at the same time, from :func:`login_periods`.
 
+    The periods of a login are compared with one another, which for up to ``few`` of them
+    costs less than avoiding it would. Those of a busier login meet in blocks of time.
+    """
+    # One login at most for every ``few`` periods, so these can be sent to every task.
+    busy = F.broadcast(periods.groupBy("login").count().where(F.col("count") > few).select("login"))
+    # Both sides have the same columns, so the periods are shuffled once.
+    rest = periods.join(busy, "login", "left_anti")
+    a, b = rest.alias("a"), rest.alias("b")
+    met = a.join(b, (F.col("a.login") == F.col("b.login")) & _begins_later() & (
+        F.col("a.to_seq").isNull() | F.col("b.from_seq").isNull() | (F.col("b.from_seq") < F.col("a.to_seq"))))
+    return _shared_time(met).unionByName(_shared_time(_met_in_blocks(periods.join(busy, "login"), first_seq, last_seq)))
+
+
+def _begins_later() -> Column:
+    """Whether period b, of another account, begins after period a; of equal beginnings the larger account's is later."""
+    begin = lambda side: F.struct(F.coalesce(f"{side}.from_seq", F.lit(-(1 << 63))), f"{side}.account_id")
+    return (begin("a") < begin("b")) & (F.col("a.account_id") != F.col("b.account_id"))
+
+
+def _met_in_blocks(periods: DataFrame, first_seq: int, last_seq: int) -> DataFrame:
+    """Overlapping periods (a, b) of each login, without comparing those that do not overlap.
+
     Of two overlapping periods, one begins within the other. A period is cut into
     the few blocks that exactly cover it, each 2^k changes long and starting at a
     multiple of that; a beginning lies in one block of each length. So the two meet
     in one block, and periods of the same login that do not overlap never do.
     """
-    shared = periods.groupBy("login").agg(F.min("account_id").alias("_low"), F.max("account_id").alias("_high")) \
-        .where(F.col("_low") < F.col("_high")).select("login")
     # The starting state is moment 0; a period that still lasts ends after the last change.
     begin = F.coalesce(F.col("from_seq") - F.lit(first_seq) + 1, F.lit(0))
     end = F.coalesce(F.col("to_seq") - F.lit(first_seq) + 1, F.lit(last_seq - first_seq + 2))
-    held = periods.join(shared, "login").withColumn("begin", begin).withColumn("end", end)
+    held = periods.withColumn("begin", begin).withColumn("end", end)
     cover, blocks = [], []
     for k in range((last_seq - first_seq + 2).bit_length() + 1):
         # Blocks of this length that lie in the period without being part of a longer one that does.
@@ -185,12 +208,13 @@ def overlaps(periods: DataFrame, first_seq: int, last_seq: int) -> DataFrame:
         cover += [F.when((low < high) & (low % 2 == 1), block(low)),
                   F.when((low < high) & (high % 2 == 1), block(high - 1))]
         blocks.append(block(F.shiftright("begin", k)))
-    longer = held.select("login", "account_id", "begin", "from_seq", "to_seq", "end", F.explode(F.array_compact(F.array(*cover))).alias("block"))
-    later = held.select("login", "account_id", "begin", "from_seq", "to_seq", "end", F.explode(F.array(*blocks)).alias("block"))
-    a, b = longer.alias("a"), later.alias("b")
-    met = a.join(b, (F.col("a.login") == F.col("b.login")) & (F.col("a.block") == F.col("b.block"))
-                 & (F.struct("a.begin", "a.account_id") < F.struct("b.begin", "b.account_id"))
-                 & (F.col("a.account_id") != F.col("b.account_id")))
+    a = held.select(*periods.columns, F.explode(F.array_compact(F.array(*cover))).alias("block")).alias("a")
+    b = held.select(*periods.columns, F.explode(F.array(*blocks)).alias("block")).alias("b")
+    return a.join(b, (F.col("a.login") == F.col("b.login")) & (F.col("a.block") == F.col("b.block")) & _begins_later())
+
+
+def _shared_time(met: DataFrame) -> DataFrame:
+    """The accounts of overlapping periods (a, b) and the changes between which both hold the login."""
     return met.select(
         F.col("a.login").alias("login"), F.least("a.account_id", "b.account_id").alias("account_a"),
         F.greatest("a.account_id", "b.account_id").alias("account_b"), F.col("b.from_seq").alias("from_seq"),

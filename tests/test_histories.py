@@ -20,6 +20,22 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def shuffled_rows(df):
+    """Rows written by the shuffles of a collected frame."""
+    plans, total = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        else:
+            total += plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return total
+
+
 def test_neighbours_and_sums_cross_slots(spark):
     rng = random.Random(3)
     data = [(rng.choice("aab"), at, rng.choice([None, 1, 2])) for at in rng.sample(range(400), 200)]
@@ -112,6 +128,29 @@ def test_login_conflicts_match_a_replay(spark):
     assert rows(got) == sorted(want, key=repr) and want
 
 
+def test_few_and_many_periods_of_a_login_give_the_same_conflicts(spark):
+    _, changes, target, df = feed(spark, ["a", "b", "c", None], seed=4, n=90)
+    periods = accounts.login_periods(target, df).cache()
+    last = max(c[0] for c in changes)
+    compared, mixed, in_blocks = (rows(accounts.overlaps(periods, 0, last, few)) for few in (1000, 20, 0))
+    assert compared == mixed == in_blocks and compared
+
+
+def test_periods_are_not_multiplied_to_find_overlaps(spark):
+    """Each of 2000 made-up logins has 5 periods, of which neighbours overlap."""
+    periods = spark.range(10_000).selectExpr(
+        "concat('u', id % 2000) AS login", "id AS account_id", "id AS from_seq", "id + 3000 AS to_seq")
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")  # as if the periods were too many to send them to every task
+    try:
+        joined = accounts.overlaps(periods, 0, 13_000)
+        assert len(joined.collect()) == 4 * 2000
+    finally:
+        spark.conf.set(size, before)
+    assert 0 < shuffled_rows(joined) <= 3 * 10_000
+
+
 def test_field_changes_compare_with_the_export_before(spark):
     def line(inner, status, last):
         return "\t".join([inner, "7", "", "", "", "", "", "", "", "", status, "", "", last])

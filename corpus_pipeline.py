@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, decontaminate, language, private, similar
+from strata.llm.components import stored
 from strata.session import new_work_dir
 
 
@@ -41,7 +42,8 @@ def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their ids (packed), the number of ids, and the text decoded from them."""
     vocabulary = bpe.load(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     encoded = bpe.encode(docs, vocabulary).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
-    return bpe.decode(encoded.withColumn("text", F.col("ids")), vocabulary, ids="text")
+    # stored, since a task that both encodes and decodes holds two Python workers with a vocabulary each
+    return bpe.decode(stored(encoded).withColumn("text", F.col("ids")), vocabulary, ids="text")
 
 
 STAGES = [

@@ -368,6 +368,10 @@ def _masked(text: str | None, found: list[Span]) -> str | None:
     return "".join([*out, text[at:]])
 
 
+#: Rows that are masked at a time.
+ROWS = 256
+
+
 def mask(spark: SparkSession, docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     """The documents with personal data replaced by <EMAIL>, <IP>, <CARD> or <PHONE>; all columns stay."""
     shared = spark.sparkContext.broadcast(tagger)
@@ -375,8 +379,10 @@ def mask(spark: SparkSession, docs: DataFrame, tagger: Tagger, text: str = "text
     def run(batches):
         for batch in batches:
             k = batch.schema.get_field_index(text)
-            texts = [_masked(t, found) for t, _, found in _finds(shared.value, batch.column(k))]
-            yield batch.set_column(k, batch.schema.field(k), pa.array(texts, batch.column(k).type))
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                texts = [_masked(t, found) for t, _, found in _finds(shared.value, part.column(k))]
+                yield part.set_column(k, part.schema.field(k), pa.array(texts, part.column(k).type))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that are expanded to numpy arrays at a time.
-CHUNK_BYTES = 2 << 20
+#: Bytes of text that are expanded to numpy arrays at a time. The arrays take some forty times as much, in each worker.
+CHUNK_BYTES = 1 << 19
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Everything but white space belongs to a word.

@@ -28,3 +28,10 @@ def test_empty_table_passes_all_stages(spark, sf001):
 def test_run_returns_ids(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001).collect()
     assert rows and all(len(r.ids) == 4 * r.n_tokens > 0 and r.text for r in rows)
+
+
+def test_no_task_encodes_and_decodes(spark, sf001):
+    """Each would keep a Python worker with a vocabulary of its own in memory."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    plan = corpus_pipeline.as_tokens(spark, docs, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1

@@ -1,5 +1,7 @@
 """Hashes of words do not depend on how a text is cut into parts."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,3 +25,15 @@ def test_windows_are_equal_only_for_equal_runs():
     found = words.window_hashes(hashes, 3)
     assert found[0] == found[3] and len(set(found.tolist())) == 5
     assert len(words.window_hashes(hashes, 9)) == 0
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array(["several words " * 300] * 2000)
+    tracemalloc.start()
+    try:
+        for _, found in words.chunks(texts, words.NOT_SPACE):
+            found.hashes()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 << 20
